@@ -78,7 +78,7 @@ def parse_ymd_date(c: Column | str) -> Column:
     text = trim_white_space(c)
     return F.when(
         text.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-        F.try_to_date(text, F.lit("yyyy-M-d")),
+        F.try_to_date(text, "yyyy-M-d"),
     )
 
 

@@ -11,10 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.operators import maintenance, posting, quality, reports, requests, security
 from millrace.operators import production_report as pr
-from millrace.operators import reports
-from millrace.session import apply_settings
+from millrace.plans import access, catalog
+from millrace.session import apply_settings, work_path
+from millrace.sources import generate, io
 from millrace.tables import Tables, read_table, read_tables
 
 # A Wednesday inside the stored order history, so that the daily, weekly and
@@ -22,6 +25,14 @@ from millrace.tables import Tables, read_table, read_tables
 DEFAULT_AS_OF = dt.date(2025, 3, 12)
 # Typed-in bounds of the custom report, as a user would enter them.
 DEFAULT_CUSTOM_RANGE = (" 2025-1-1", "2025-03-31 ")
+# Date given to purchases recorded from typed-in requests.
+DEFAULT_PURCHASE_DATE = dt.date(2026, 7, 1)
+# Backup time of the snapshot jobs.
+DEFAULT_SNAPSHOT_AT = dt.datetime(2026, 7, 1, 8, 15, 0)
+# Demonstration key for phone encryption; made up, pass a real key in use.
+DEMO_PHONE_KEY = "millrace-demo-key"
+# Seed of the synthetic order generator.
+DEFAULT_SEED = 20260101
 
 
 def _tables(spark: SparkSession, path: str) -> Tables:
@@ -123,3 +134,201 @@ def production_report_ci(
 
 def daily_production_history(spark: SparkSession, path: str) -> DataFrame:
     return pr.daily_production_history(_tables(spark, path))
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a job's result once and return it read back, so that the plan
+    behind it is not run a second time by the caller's action."""
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _write_changed(spark: SparkSession, t: Tables, names: tuple[str, ...], job: str) -> str:
+    root = work_path(spark, job)
+    io.write_tables(spark, {n: t[n] for n in names}, root)
+    return root
+
+
+def check_columns(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_columns(_tables(spark, path))
+
+
+def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_primary_keys(_tables(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_foreign_keys(_tables(spark, path))
+
+
+def _delete_all(spark: SparkSession, path: str, table: str, key: str, op, changed: tuple[str, ...]) -> DataFrame:
+    t = _tables(spark, path)
+    new, outcomes = op(t, t[table].select(key))
+    outcomes = _written(spark, outcomes, f"delete_{table}_outcomes")
+    _write_changed(spark, new, changed, f"delete_{table}")
+    return outcomes
+
+
+def delete_suppliers(spark: SparkSession, path: str) -> DataFrame:
+    return _delete_all(spark, path, "suppliers", "supplier_id", maintenance.delete_suppliers, ("suppliers", "materials"))
+
+
+def delete_products(spark: SparkSession, path: str) -> DataFrame:
+    return _delete_all(spark, path, "products", "product_id", maintenance.delete_products, ("products", "bom"))
+
+
+def delete_materials(spark: SparkSession, path: str) -> DataFrame:
+    return _delete_all(spark, path, "materials", "material_id", maintenance.delete_materials, ("materials", "bom"))
+
+
+def delete_plants(spark: SparkSession, path: str) -> DataFrame:
+    return _delete_all(spark, path, "plants", "plant_id", maintenance.delete_plants, ("plants",))
+
+
+def seed_bulk_append(spark: SparkSession, path: str) -> DataFrame:
+    """Append every distinct stored order to an empty orders table."""
+    t = _tables(spark, path)
+    empty = t.production_orders.limit(0)
+    new, outcomes = quality.seed_bulk_append(t.with_tables(production_orders=empty), t.production_orders)
+    outcomes = _written(spark, outcomes, "seed_bulk_append_outcomes")
+    _write_changed(spark, new, ("production_orders",), "seed_bulk_append")
+    return outcomes
+
+
+def generate_orders(spark: SparkSession, path: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """As many synthetic orders as the stored orders table has rows, unless ``n`` is given."""
+    t = _tables(spark, path)
+    if n is None:
+        n = t.production_orders.count()
+    return generate.generate_orders(spark, t.products, t.plants, n, seed)
+
+
+def register_sql(spark: SparkSession, path: str) -> DataFrame:
+    return catalog.register_sql(spark, _tables(spark, path))
+
+
+def encrypt_supplier_phones(spark: SparkSession, path: str, key: str = DEMO_PHONE_KEY) -> DataFrame:
+    t = _tables(spark, path)
+    return _written(spark, security.encrypt_supplier_phones(t.suppliers, key), "suppliers_encrypted")
+
+
+def publish_role_datasets(spark: SparkSession, path: str) -> DataFrame:
+    """Write one extract per role and readable dataset; list their columns."""
+    t = _tables(spark, path)
+    report_range = tuple(pr.parse_report_date(x) for x in DEFAULT_CUSTOM_RANGE)
+    root = work_path(spark, "role_datasets")
+    listed = []
+    for role in access.ROLES:
+        for dataset, df in access.role_datasets(t, role, report_range).items():
+            target = f"{root}/{role}/{dataset}"
+            df.write.mode("overwrite").parquet(target)
+            for column in spark.read.parquet(target).columns:
+                listed.append((role, dataset, column))
+    return spark.createDataFrame(listed, "role string, dataset string, column_name string")
+
+
+def screen_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Screen every role, action, table and column; write allowed and denied apart."""
+    t = _tables(spark, path)
+    allowed, denied = access.screen_changes(access.table_column_requests(spark, t))
+    root = work_path(spark, "screened_changes")
+    allowed.write.mode("overwrite").parquet(f"{root}/allowed")
+    denied.write.mode("overwrite").parquet(f"{root}/denied")
+    return (
+        spark.read.parquet(f"{root}/allowed")
+        .withColumn("allowed", F.lit(True))
+        .unionByName(spark.read.parquet(f"{root}/denied").withColumn("allowed", F.lit(False)))
+    )
+
+
+def load_tables(spark: SparkSession, path: str) -> DataFrame:
+    apply_settings(spark)
+    return io.load_tables(spark, path, work_path(spark, "loaded_tables"))
+
+
+def snapshot_export(spark: SparkSession, path: str, at: dt.datetime = DEFAULT_SNAPSHOT_AT) -> DataFrame:
+    return io.snapshot_export(_tables(spark, path), work_path(spark, "snapshots"), at)
+
+
+def restore_snapshot(spark: SparkSession, path: str, at: dt.datetime = DEFAULT_SNAPSHOT_AT) -> DataFrame:
+    """Export a snapshot of the tables, then restore the latest complete one."""
+    root = work_path(spark, "snapshots")
+    io.snapshot_export(_tables(spark, path), root, at)
+    _, counts = io.restore_snapshot(spark, root)
+    return counts
+
+
+def write_clustered_tables(spark: SparkSession, path: str) -> DataFrame:
+    return io.write_clustered(_tables(spark, path), work_path(spark, "clustered"))
+
+
+def create_orders_from_requests(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    new, outcomes = requests.create_orders(t, read_table(spark, path, "order_requests"))
+    outcomes = _written(spark, outcomes, "order_request_outcomes")
+    _write_changed(spark, new, ("production_orders",), "created_orders")
+    return outcomes
+
+
+def record_purchases_from_requests(
+    spark: SparkSession, path: str, as_of: dt.date = DEFAULT_PURCHASE_DATE
+) -> DataFrame:
+    t = _tables(spark, path)
+    new, outcomes = requests.record_purchases(t, read_table(spark, path, "purchase_requests"), as_of)
+    outcomes = _written(spark, outcomes, "purchase_request_outcomes")
+    _write_changed(spark, new, ("purchases", "materials"), "recorded_purchases")
+    return outcomes
+
+
+def adjust_stock_from_requests(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    new, outcomes = requests.adjust_stock(t, read_table(spark, path, "stock_adjustments"))
+    outcomes = _written(spark, outcomes, "adjustment_outcomes")
+    _write_changed(spark, new, ("materials",), "adjusted_materials")
+    return outcomes
+
+
+def cost_lookup_from_requests(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    return requests.cost_lookup(t, read_table(spark, path, "id_requests"))
+
+
+def complete_orders_from_requests(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    new, outcomes = posting.complete_orders(t, read_table(spark, path, "id_requests"))
+    outcomes = _written(spark, outcomes, "completion_outcomes")
+    _write_changed(spark, new, ("production_orders", "products", "materials"), "completed_orders")
+    return outcomes
+
+
+def post_status_events(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    new, _ = posting.post_status_events(t, read_table(spark, path, "status_events"))
+    root = _write_changed(spark, new, ("production_orders", "products", "materials"), "posted_status_events")
+    return posting.stock_levels(_reread(spark, root, new))
+
+
+def _reread(spark: SparkSession, root: str, t: Tables) -> Tables:
+    return t.with_tables(
+        products=read_table(spark, root, "products"),
+        materials=read_table(spark, root, "materials"),
+        production_orders=read_table(spark, root, "production_orders"),
+    )
+
+
+def merge_status_events(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    merged = posting.merge_latest_status(t, read_table(spark, path, "status_events"))
+    return _written(spark, merged, "merged_orders")
+
+
+def stock_movement_ledger(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    ledger, _ = posting.movement_ledger(
+        t,
+        read_table(spark, path, "status_events"),
+        read_table(spark, path, "purchase_requests"),
+        read_table(spark, path, "stock_adjustments"),
+    )
+    return _written(spark, ledger, "stock_ledger")

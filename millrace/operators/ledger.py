@@ -95,6 +95,55 @@ def _fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"_row": pdf["_row"].to_numpy(), "_k_after": after})
 
 
+def _round_half_away_cents(cents: int) -> int:
+    """Whole number nearest to ``cents / 100``, halves away from zero."""
+    if cents >= 0:
+        return (cents + 50) // 100
+    return -((-cents + 50) // 100)
+
+
+def _fold_items(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fold one item's movements in order, one by one, in whole cents."""
+    pdf = pdf.sort_values("_pos", kind="stable")
+    balance = int(pdf["_opening"].iloc[0])
+    after = np.empty(len(pdf), dtype=np.int64)
+    for i, cents in enumerate(pdf["_cents"].to_numpy()):
+        balance = _round_half_away_cents(balance * 100 + int(cents))
+        after[i] = balance
+    return pd.DataFrame({"_row": pdf["_row"].to_numpy(), "balance_after": after})
+
+
+def _fold_small(
+    prepared: DataFrame, openings: DataFrame, keys: list[str], order: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """All movements fit in one chunk: fold each item directly.  No group
+    can hold more rows than the whole input, which is at most one chunk."""
+    opening_of = openings.select(*keys, F.col("opening").cast("bigint").alias("_opening"))
+    staged = (
+        prepared.withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .withColumn("_cents", (F.col("delta") * 100).cast("bigint"))
+        .checkpoint(eager=True)
+    )
+    folded = (
+        staged.join(opening_of, keys, "left")
+        .fillna(0, subset=["_opening"])
+        .select(*keys, "_row", "_pos", "_cents", "_opening")
+        .groupBy(*keys)
+        .applyInPandas(
+            _fold_items,
+            T.StructType([T.StructField("_row", T.LongType()), T.StructField("balance_after", T.LongType())]),
+        )
+    )
+    rows = staged.join(folded, "_row").withColumn("balance_after", F.col("balance_after").cast("int"))
+    rows = rows.checkpoint(eager=True)
+    closing = rows.groupBy(*keys).agg(F.max_by("balance_after", F.struct(*order)).alias("_close"))
+    balances = openings.join(closing, keys, "left").select(
+        *keys, F.coalesce(F.col("_close"), F.col("opening")).cast("int").alias("balance")
+    )
+    return rows.drop("_row", "_pos", "_cents", "_tie", "_a"), balances
+
+
 def fold_balances(
     movements: DataFrame,
     openings: DataFrame,
@@ -118,7 +167,9 @@ def fold_balances(
         "_a", F.when(tie, delta - F.lit(0.5)).otherwise(F.round(delta, 0)).cast("bigint")
     )
     total = prepared.count()
-    chunks = max(1, -(-total // max(1, chunk_rows)))
+    if total <= chunk_rows:
+        return _fold_small(prepared, openings, keys, order)
+    chunks = -(-total // max(1, chunk_rows))
     # Range partitioning splits a hot item over many chunks; the checkpoint
     # fixes chunk and row ids so that later jobs and retries agree on them.
     staged = (

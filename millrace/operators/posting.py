@@ -20,6 +20,7 @@ from millrace.functions import normalize_status
 from millrace.operators.ledger import CHUNK_ROWS, fold_balances
 from millrace.operators.requests import id_requests_of
 from millrace.schema import COMPLETED
+from millrace.session import cut_lineage
 from millrace.tables import Tables
 
 
@@ -159,7 +160,7 @@ def post_status_events(t: Tables, events: DataFrame, chunk_rows: int = CHUNK_ROW
 
     Returns the new tables and the completions that posted stock.
     """
-    completions = completion_transitions(t, events)
+    completions = cut_lineage(completion_transitions(t, events))
     posted = post_completions(t, completions, chunk_rows)
     return posted.with_tables(production_orders=merge_latest_status(t, events)), completions
 
@@ -203,6 +204,7 @@ def complete_orders(t: Tables, raw: DataFrame, chunk_rows: int = CHUNK_ROWS) ->
             .otherwise(F.lit("unchanged")),
         )
     )
+    judged = cut_lineage(judged)
     completions = judged.filter((F.col("outcome") == "applied") & F.col("stored_status").isNotNull()).select(
         "seq", "event_ts", "order_id", "product_id", "quantity"
     )

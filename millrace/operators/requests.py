@@ -18,6 +18,7 @@ from millrace.functions import parse_amount, parse_signed, parse_unsigned, parse
 from millrace.operators.keys import max_key, next_keys
 from millrace.operators.reports import unit_material_cost
 from millrace.schema import PENDING
+from millrace.session import cut_lineage
 from millrace.tables import Tables
 
 CREATED_MESSAGE = "Successfully created order for Product ID: "
@@ -74,10 +75,10 @@ def judge_order_requests(t: Tables, raw: DataFrame) -> DataFrame:
 
 def create_orders(t: Tables, raw: DataFrame, last_order_id: int | None = None) -> tuple[Tables, DataFrame]:
     """Turn order requests into new Pending orders; one outcome per request."""
-    judged = judge_order_requests(t, raw)
+    judged = cut_lineage(judge_order_requests(t, raw))
     if last_order_id is None:
         last_order_id = max_key(t.production_orders, "order_id")
-    accepted = next_keys(judged.filter(F.size("reasons") == 0), "seq", last_order_id, "order_id")
+    accepted = cut_lineage(next_keys(judged.filter(F.size("reasons") == 0), "seq", last_order_id, "order_id"))
     created = accepted.select(
         "order_id", "product_id", "plant_id", "quantity", "start_date", F.lit(PENDING).alias("status")
     )
@@ -154,10 +155,12 @@ def record_purchases(
     its purchase and its stock or neither.  ``as_of`` may be a column, such
     as the date of each request's event time.
     """
-    judged = judge_purchase_requests(t, raw)
+    judged = cut_lineage(judge_purchase_requests(t, raw))
     if last_purchase_id is None:
         last_purchase_id = max_key(t.purchases, "purchase_id")
-    accepted = next_keys(judged.filter(F.size("reasons") == 0), "seq", last_purchase_id, "purchase_id")
+    accepted = cut_lineage(
+        next_keys(judged.filter(F.size("reasons") == 0), "seq", last_purchase_id, "purchase_id")
+    )
     purchase_date = as_of if isinstance(as_of, Column) else F.lit(as_of)
     new_purchases = accepted.select(
         "purchase_id",
