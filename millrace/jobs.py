@@ -332,3 +332,72 @@ def stock_movement_ledger(spark: SparkSession, path: str) -> DataFrame:
         read_table(spark, path, "stock_adjustments"),
     )
     return _written(spark, ledger, "stock_ledger")
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return work_path(spark, name)
+
+
+def stream_completions(spark: SparkSession, path: str) -> DataFrame:
+    """Completions from the status feed read as a stream, into a Parquet sink."""
+    from millrace.streaming import completions, feeds
+
+    t = _tables(spark, path)
+    root = _stream_root(spark, "stream_completions")
+    completions.run_completions(
+        spark, t, feeds.feed_stream(spark, path, "status_events"), f"{root}/out", f"{root}/checkpoint"
+    )
+    return completions.completions_table(spark, f"{root}/out")
+
+
+def stream_order_intake(spark: SparkSession, path: str) -> DataFrame:
+    from millrace.streaming import feeds, intake
+
+    t = _tables(spark, path)
+    root = _stream_root(spark, "stream_order_intake")
+    outcomes, _ = intake.run_order_intake(spark, t, feeds.feed_stream(spark, path, "order_requests"), root)
+    return outcomes
+
+
+def stream_purchase_intake(spark: SparkSession, path: str) -> DataFrame:
+    from millrace.streaming import feeds, intake
+
+    t = _tables(spark, path)
+    root = _stream_root(spark, "stream_purchase_intake")
+    outcomes, _ = intake.run_purchase_intake(spark, t, feeds.feed_stream(spark, path, "purchase_requests"), root)
+    return outcomes
+
+
+def stream_adjustment_intake(spark: SparkSession, path: str) -> DataFrame:
+    from millrace.streaming import feeds, intake
+
+    t = _tables(spark, path)
+    root = _stream_root(spark, "stream_adjustment_intake")
+    outcomes, _ = intake.run_adjustment_intake(spark, t, feeds.feed_stream(spark, path, "stock_adjustments"), root)
+    return outcomes
+
+
+def stream_completion_requests(spark: SparkSession, path: str) -> DataFrame:
+    from millrace.streaming import feeds, intake
+
+    t = _tables(spark, path)
+    root = _stream_root(spark, "stream_completion_requests")
+    outcomes, _ = intake.run_completion_requests(spark, t, feeds.feed_stream(spark, path, "id_requests"), root)
+    return outcomes
+
+
+def stream_stock_levels(spark: SparkSession, path: str) -> DataFrame:
+    """Balances kept current from the three feeds read as streams."""
+    from millrace.streaming import feeds, stock
+
+    t = _tables(spark, path)
+    job = stock.StockStream(spark, t, _stream_root(spark, "stream_stock_levels"))
+    job.run(
+        stock.unified_feed(
+            feeds.feed_stream(spark, path, "status_events"),
+            feeds.feed_stream(spark, path, "purchase_requests"),
+            feeds.feed_stream(spark, path, "stock_adjustments"),
+        )
+    )
+    balances, _, _ = job.drain()
+    return balances
