@@ -56,8 +56,9 @@ def assert_same_rows(actual, expected, fold=None, context=""):
     a = normalized(actual, fold)
     e = normalized(expected, fold)
     if a != e:
-        missing = [r for r in e if r not in set(a)][:5]
-        extra = [r for r in a if r not in set(e)][:5]
+        a_set, e_set = set(a), set(e)
+        missing = [r for r in e if r not in a_set][:5]
+        extra = [r for r in a if r not in e_set][:5]
         raise AssertionError(
             f"{context}: {len(a)} rows vs {len(e)} expected; missing {missing}; unexpected {extra}"
         )
