@@ -339,15 +339,12 @@ def _stream_root(spark: SparkSession, name: str) -> str:
 
 
 def stream_completions(spark: SparkSession, path: str) -> DataFrame:
-    """Completions from the status feed read as a stream, into a Parquet sink."""
+    """Completions from the status feed read as a stream."""
     from millrace.streaming import completions, feeds
 
     t = _tables(spark, path)
-    root = _stream_root(spark, "stream_completions")
-    completions.run_completions(
-        spark, t, feeds.feed_stream(spark, path, "status_events"), f"{root}/out", f"{root}/checkpoint"
-    )
-    return completions.completions_table(spark, f"{root}/out")
+    job = completions.CompletionStream(spark, t, _stream_root(spark, "stream_completions"))
+    return job.run(feeds.feed_stream(spark, path, "status_events")).select("seq", "order_id", "product_id", "quantity")
 
 
 def stream_order_intake(spark: SparkSession, path: str) -> DataFrame:

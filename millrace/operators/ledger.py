@@ -25,8 +25,6 @@ The fold is split so that no item, however hot, is processed by one task:
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -46,40 +44,52 @@ def _is_tie(delta: Column) -> Column:
     return (magnitude - F.floor(magnitude)) == F.lit(0.5)
 
 
-def _fold_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Carry the count of rounded-up ties through one item's chunks."""
-    pdf = pdf.sort_values("_chunk", kind="stable")
-    k = 0
-    blocked = False
-    k_in: list[float] = []
-    modes: list[str] = []
-    for ties, lo, hi, a_in, exact in zip(
-        pdf["_ties"].to_numpy(),
-        pdf["_tau_min"].to_numpy(),
-        pdf["_tau_max"].to_numpy(),
-        pdf["_a_in"].to_numpy(),
-        pdf["_k_exact"].to_numpy(),
-    ):
-        if blocked:
-            k_in.append(np.nan)
-            modes.append(_BLOCKED)
-            continue
-        k_in.append(k)
-        if ties == 0 or k < lo - a_in:
-            modes.append(_NONE)
-        elif k >= hi - a_in:
-            modes.append(_ALL)
-            k += int(ties)
-        elif not pd.isna(exact):
-            modes.append(_EXACT)
-            k = int(exact)
-        else:
-            modes.append(_PENDING)
-            blocked = True
-    out = pdf.drop(columns=["_ties", "_tau_min", "_tau_max", "_k_exact"]).copy()
-    out["_k_in"] = pd.array([None if math.isnan(v) else int(v) for v in np.asarray(k_in, dtype=float)], dtype="Int64")
-    out["_mode"] = modes
-    return out
+def _fold_chunk_partition(keys: list[str]):
+    """``mapInPandas`` function over chunk summaries sorted by item and
+    chunk: carry the count of rounded-up ties through each item's chunks."""
+
+    def fold(batches):
+        current = None
+        k = 0
+        blocked = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            starts = _key_changes(pdf, keys)
+            starts[0] = tuple(pdf[c].iloc[0] for c in keys) != current
+            ties = pdf["_ties"].to_numpy()
+            lo = pdf["_tau_min"].to_numpy()
+            hi = pdf["_tau_max"].to_numpy()
+            a_in = pdf["_a_in"].to_numpy()
+            exact = pdf["_k_exact"].to_numpy()
+            k_in: list = []
+            modes: list[str] = []
+            for i in range(len(pdf)):
+                if starts[i]:
+                    k, blocked = 0, False
+                if blocked:
+                    k_in.append(None)
+                    modes.append(_BLOCKED)
+                    continue
+                k_in.append(k)
+                if ties[i] == 0 or k < lo[i] - a_in[i]:
+                    modes.append(_NONE)
+                elif k >= hi[i] - a_in[i]:
+                    modes.append(_ALL)
+                    k += int(ties[i])
+                elif not pd.isna(exact[i]):
+                    modes.append(_EXACT)
+                    k = int(exact[i])
+                else:
+                    modes.append(_PENDING)
+                    blocked = True
+            current = tuple(pdf[c].iloc[-1] for c in keys)
+            out = pdf.drop(columns=["_ties", "_tau_min", "_tau_max", "_k_exact"])
+            out["_k_in"] = pd.array(k_in, dtype="Int64")
+            out["_mode"] = modes
+            yield out
+
+    return fold
 
 
 def _fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -102,46 +112,72 @@ def _round_half_away_cents(cents: int) -> int:
     return -((-cents + 50) // 100)
 
 
-def _fold_items(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one item's movements in order, one by one, in whole cents."""
-    pdf = pdf.sort_values("_pos", kind="stable")
-    balance = int(pdf["_opening"].iloc[0])
-    after = np.empty(len(pdf), dtype=np.int64)
-    for i, cents in enumerate(pdf["_cents"].to_numpy()):
-        balance = _round_half_away_cents(balance * 100 + int(cents))
-        after[i] = balance
-    return pd.DataFrame({"_row": pdf["_row"].to_numpy(), "balance_after": after})
+def _key_changes(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """True where a row starts a new item (rows are sorted by item)."""
+    change = np.zeros(len(pdf), dtype=bool)
+    for k in keys:
+        values = pdf[k].to_numpy()
+        change[1:] |= values[1:] != values[:-1]
+    return change
+
+
+def _fold_sorted_partition(keys: list[str]):
+    """``mapInPandas`` function: fold every item of a partition whose rows
+    are sorted by item and order, carrying the balance across Arrow batches."""
+
+    def fold(batches):
+        current = None
+        balance = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            starts = _key_changes(pdf, keys)
+            first_key = tuple(pdf[k].iloc[0] for k in keys)
+            starts[0] = first_key != current
+            cents = pdf["_cents"].to_numpy()
+            openings = pdf["_opening"].to_numpy()
+            after = np.empty(len(pdf), dtype=np.int64)
+            for i in range(len(pdf)):
+                if starts[i]:
+                    balance = int(openings[i])
+                balance = _round_half_away_cents(balance * 100 + int(cents[i]))
+                after[i] = balance
+            current = tuple(pdf[k].iloc[-1] for k in keys)
+            out = pdf.drop(columns=["_cents", "_opening"])
+            out["balance_after"] = after
+            yield out
+
+    return fold
 
 
 def _fold_small(
     prepared: DataFrame, openings: DataFrame, keys: list[str], order: list[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """All movements fit in one chunk: fold each item directly.  No group
-    can hold more rows than the whole input, which is at most one chunk."""
+    """All movements fit in one chunk: hash-partition them by item, sort each
+    partition by item and order, and fold each partition in one pass.  No
+    task can hold more rows than the whole input, at most one chunk."""
+    spark = prepared.sparkSession
     opening_of = openings.select(*keys, F.col("opening").cast("bigint").alias("_opening"))
+    base = prepared.drop("_tie", "_a")
     staged = (
-        prepared.withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_pos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .withColumn("_cents", (F.col("delta") * 100).cast("bigint"))
-        .checkpoint(eager=True)
-    )
-    folded = (
-        staged.join(opening_of, keys, "left")
+        base.withColumn("_cents", (F.col("delta") * 100).cast("bigint"))
+        .join(opening_of, keys, "left")
         .fillna(0, subset=["_opening"])
-        .select(*keys, "_row", "_pos", "_cents", "_opening")
-        .groupBy(*keys)
-        .applyInPandas(
-            _fold_items,
-            T.StructType([T.StructField("_row", T.LongType()), T.StructField("balance_after", T.LongType())]),
-        )
     )
-    rows = staged.join(folded, "_row").withColumn("balance_after", F.col("balance_after").cast("int"))
-    rows = rows.checkpoint(eager=True)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    schema = T.StructType(list(base.schema.fields) + [T.StructField("balance_after", T.LongType())])
+    rows = (
+        staged.repartition(parts, *keys)
+        .sortWithinPartitions(*keys, *order)
+        .mapInPandas(_fold_sorted_partition(keys), schema)
+        .withColumn("balance_after", F.col("balance_after").cast("int"))
+        .checkpoint(eager=True)
+    )
     closing = rows.groupBy(*keys).agg(F.max_by("balance_after", F.struct(*order)).alias("_close"))
     balances = openings.join(closing, keys, "left").select(
         *keys, F.coalesce(F.col("_close"), F.col("opening")).cast("int").alias("balance")
     )
-    return rows.drop("_row", "_pos", "_cents", "_tie", "_a"), balances
+    return rows, balances
 
 
 def fold_balances(
@@ -228,10 +264,13 @@ def fold_balances(
     exact_counts = spark.createDataFrame([], exact_schema)
     exact_rows = spark.createDataFrame([], row_schema)
     while True:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         plan = (
             summaries.join(exact_counts, keys + ["_chunk"], "left")
-            .groupBy(*keys)
-            .applyInPandas(_fold_chunks, plan_schema)
+            .select(*keys, "_chunk", "_sum_a", "_a_in", "_ties", "_tau_min", "_tau_max", "_k_exact")
+            .repartition(parts, *keys)
+            .sortWithinPartitions(*keys, "_chunk")
+            .mapInPandas(_fold_chunk_partition(keys), plan_schema)
             .checkpoint(eager=True)
         )
         pending = plan.filter(F.col("_mode") == _PENDING).select(*keys, "_chunk", "_k_in")

@@ -73,6 +73,42 @@ def completion_transitions(t: Tables, events: DataFrame) -> DataFrame:
     return moves.filter(entered).select("seq", "event_ts", "order_id", "product_id", "quantity")
 
 
+def transitions_after(
+    facts: DataFrame, events: DataFrame, prior: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Completions of a batch of events that continues earlier ones.
+
+    ``events`` are new events (``seq, event_ts, order_id, new_status``) of
+    known orders, each at most once; ``prior`` holds ``order_id, last_status``
+    for orders that had events before.  An order's first new event takes its
+    prior status, or its stored status if it has none.  Returns the
+    completions and ``prior`` updated with each order's latest status.
+    """
+    known = events.select("seq", "event_ts", "order_id", normalize_status("new_status").alias("new_status")).join(
+        facts, "order_id"
+    )
+    by_order = Window.partitionBy("order_id").orderBy("seq")
+    tracked = prior.withColumn("_tracked", F.lit(True))
+    moves = (
+        known.join(tracked, "order_id", "left")
+        .withColumn("_n", F.row_number().over(by_order))
+        .withColumn(
+            "old_status",
+            F.when(
+                F.col("_n") == 1,
+                F.when(F.col("_tracked"), F.col("last_status")).otherwise(F.col("stored_status")),
+            ).otherwise(F.lag("new_status").over(by_order)),
+        )
+    )
+    entered = (
+        (F.col("new_status") == COMPLETED) & F.col("old_status").isNotNull() & (F.col("old_status") != COMPLETED)
+    )
+    completions = moves.filter(entered).select("seq", "event_ts", "order_id", "product_id", "quantity")
+    latest = known.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("last_status"))
+    updated = prior.join(latest.select("order_id"), "order_id", "left_anti").unionByName(latest)
+    return completions, updated
+
+
 def merge_latest_status(t: Tables, events: DataFrame) -> DataFrame:
     """Orders (distinct rows) with the status of their latest event, NULL
     included; orders without events keep their normalized stored status."""

@@ -1,26 +1,22 @@
 """Completions read from the status feed as a stream.
 
-Each order's last applied ``seq`` and status live in Spark's state store
-(``applyInPandasWithState``), keyed by order id, so state grows with the
-orders touched and survives restarts through the query checkpoint.  An
-order's first event takes the stored status as its old status.  Events at
-or below the order's last applied seq are replays and are ignored, which
-also makes a replayed micro-batch harmless.  Each order's events are
-expected to arrive in seq order, as the feed assigns seq in arrival order.
+Each micro-batch takes the orders' last statuses committed by the previous
+micro-batch (see ``BatchStore``), finds the events that enter Completed with
+window functions over the batch, and commits the completions and the
+updated statuses together.  A replayed micro-batch reads the same earlier
+state and overwrites the same output partition, so no completion is lost or
+repeated after a restart.  Rows at or below the highest seq already seen are
+replays and are skipped; the feed delivers events in seq order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from millrace.functions import normalize_status
-from millrace.operators.posting import order_facts
-from millrace.schema import COMPLETED
+from millrace.operators.posting import order_facts, transitions_after
+from millrace.streaming.state import BatchStore
 from millrace.tables import Tables
 
 COMPLETION_SCHEMA = T.StructType(
@@ -32,68 +28,51 @@ COMPLETION_SCHEMA = T.StructType(
         T.StructField("quantity", T.IntegerType()),
     ]
 )
-ORDER_STATE_SCHEMA = T.StructType(
-    [T.StructField("last_seq", T.LongType()), T.StructField("last_status", T.StringType())]
+ORDER_STATUS_SCHEMA = T.StructType(
+    [T.StructField("order_id", T.LongType()), T.StructField("last_status", T.StringType())]
 )
 
 
-def _track_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    events = pd.concat(frames, ignore_index=True)
-    events = events.drop_duplicates(subset=["seq"]).sort_values("seq", kind="stable")
-    if state.exists:
-        last_seq, last_status = state.get
-    else:
-        last_seq, last_status = None, events["stored_status"].iloc[0]
-    emitted = []
-    for row in events.itertuples(index=False):
-        if last_seq is not None and row.seq <= last_seq:
-            continue
-        new_status = None if pd.isna(row.new_status) else row.new_status
-        old_status = None if last_status is None or pd.isna(last_status) else last_status
-        if new_status == COMPLETED and old_status is not None and old_status != COMPLETED:
-            emitted.append((row.seq, row.event_ts, row.order_id, row.product_id, row.quantity))
-        last_seq, last_status = int(row.seq), new_status
-    state.update((last_seq, last_status))
-    out = pd.DataFrame(emitted, columns=["seq", "event_ts", "order_id", "product_id", "quantity"])
-    out["product_id"] = out["product_id"].astype("Int64")
-    yield out
-
-
-def completions_stream(t: Tables, status_stream: DataFrame) -> DataFrame:
-    """Streaming completions: ``seq, event_ts, order_id, product_id, quantity``."""
-    facts = order_facts(t)
-    events = status_stream.select(
-        "seq", "event_ts", "order_id", normalize_status("new_status").alias("new_status")
-    ).join(facts, "order_id")
-    return events.groupBy("order_id").applyInPandasWithState(
-        _track_order,
-        COMPLETION_SCHEMA,
-        ORDER_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+class CompletionStream:
+    """Completion tracking with its state and outputs under ``root``."""
 
+    def __init__(self, spark: SparkSession, t: Tables, root: str):
+        self.spark = spark
+        self.facts = order_facts(t)
+        self.root = root.rstrip("/")
+        self.store = BatchStore(spark, f"{self.root}/store")
 
-def run_completions(
-    spark: SparkSession, t: Tables, status_stream: DataFrame, output: str, checkpoint: str
-) -> DataFrame:
-    """Run the completion stream over everything available into a Parquet
-    sink (exactly once across restarts), and return the sink's rows."""
-    query = (
-        completions_stream(t, status_stream)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(COMPLETION_SCHEMA).parquet(output)
+    def _prior(self, prev: int | None) -> DataFrame:
+        if prev is None:
+            return self.spark.createDataFrame([], ORDER_STATUS_SCHEMA)
+        return self.spark.read.schema(ORDER_STATUS_SCHEMA).parquet(f"{self.store._state_dir(prev)}/order_status")
 
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        prev = store.previous(batch_id)
+        s = store.read_scalars(prev, {"last_seq": None})
+        fresh = batch.dropDuplicates(["seq"])
+        if s["last_seq"] is not None:
+            fresh = fresh.filter(F.col("seq") > F.lit(s["last_seq"]))
+        fresh = fresh.persist()
+        completions, prior = transitions_after(self.facts, fresh, self._prior(prev))
+        store.write_output(batch_id, "completions", completions)
+        store.write_state(batch_id, "order_status", prior)
+        top = fresh.agg(F.max("seq")).first()[0]
+        last = s["last_seq"]
+        store.write_scalars(batch_id, {"last_seq": top if last is None else (last if top is None else max(top, last))})
+        store.commit(batch_id)
+        fresh.unpersist()
 
-def completions_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(COMPLETION_SCHEMA).parquet(output).select("seq", "order_id", "product_id", "quantity")
+    def run(self, status_stream: DataFrame) -> DataFrame:
+        query = (
+            status_stream.writeStream.foreachBatch(self.handle)
+            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        return self.completions()
 
+    def completions(self) -> DataFrame:
+        return self.store.read_output("completions", COMPLETION_SCHEMA).drop("batch_id")

@@ -19,15 +19,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions import normalize_status
 from millrace.operators.ledger import CHUNK_ROWS, fold_balances
-from millrace.operators.posting import completion_movements, order_facts, stock_levels
+from millrace.operators.posting import completion_movements, order_facts, stock_levels, transitions_after
 from millrace.operators.requests import judge_adjustments, judge_purchase_requests
-from millrace.schema import COMPLETED
 from millrace.streaming.state import BatchStore
 from millrace.tables import Tables
 
@@ -123,29 +121,7 @@ class StockStream:
 
     # -- one micro-batch --------------------------------------------------------
     def _completions(self, events: DataFrame, order_status: DataFrame) -> tuple[DataFrame, DataFrame]:
-        known = events.select("seq", "event_ts", "order_id", normalize_status("new_status").alias("new_status")).join(
-            self.facts, "order_id"
-        )
-        by_order = Window.partitionBy("order_id").orderBy("seq")
-        tracked = order_status.withColumn("_tracked", F.lit(True))
-        moves = (
-            known.join(tracked, "order_id", "left")
-            .withColumn("_n", F.row_number().over(by_order))
-            .withColumn(
-                "old_status",
-                F.when(
-                    F.col("_n") == 1,
-                    F.when(F.col("_tracked"), F.col("last_status")).otherwise(F.col("stored_status")),
-                ).otherwise(F.lag("new_status").over(by_order)),
-            )
-        )
-        entered = (
-            (F.col("new_status") == COMPLETED) & F.col("old_status").isNotNull() & (F.col("old_status") != COMPLETED)
-        )
-        completions = moves.filter(entered).select("seq", "event_ts", "order_id", "product_id", "quantity")
-        latest = known.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("last_status"))
-        updated = order_status.join(latest.select("order_id"), "order_id", "left_anti").unionByName(latest)
-        return completions, updated
+        return transitions_after(self.facts, events, order_status)
 
     def _movements(self, batch: DataFrame, order_status: DataFrame) -> tuple[DataFrame, DataFrame]:
         events = batch.filter(F.col("feed") == "status").select("seq", "event_ts", "order_id", "new_status")

@@ -39,15 +39,11 @@ def tables(spark, sf0001):
 
 def test_completions_stream_equals_batch_across_restart(spark, tables, sf0001, scratch):
     land(sf0001, scratch, "status_events", upto=2)
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     stream = lambda: feeds.feed_stream(spark, scratch, "status_events", max_files_per_trigger=1)
-    completions.run_completions(spark, tables, stream(), out, ckpt)
+    completions.CompletionStream(spark, tables, f"{scratch}/job").run(stream())
     land(sf0001, scratch, "status_events")
-    completions.run_completions(spark, tables, stream(), out, ckpt)
-    got = completions.completions_table(spark, out)
-    want = posting.completion_transitions(tables, read_table(spark, sf0001, "status_events")).select(
-        "seq", "order_id", "product_id", "quantity"
-    )
+    got = completions.CompletionStream(spark, tables, f"{scratch}/job").run(stream())
+    want = posting.completion_transitions(tables, read_table(spark, sf0001, "status_events"))
     assert_same_rows(spark_rows(got), spark_rows(want), context="completions")
 
 
