@@ -153,3 +153,52 @@ def test_completion_requests_match_model(spark, root):
     assert {r.seq: (r.order_id, r.outcome) for r in outcomes.collect()} == expected
     assert {r.product_id: r.stock_quantity for r in new.products.collect()} == stock_p
     assert {r.material_id: r.stock_quantity for r in new.materials.collect()} == stock_m
+
+
+def test_movement_ledger_matches_model(spark, root):
+    t = read_tables(spark, root)
+    orders = {r.order_id: (r.product_id, r.quantity, models.normalize(r.status)) for r in t.production_orders.collect()}
+    products = {r.product_id: r.stock_quantity for r in t.products.collect()}
+    materials = {r.material_id: r.stock_quantity for r in t.materials.collect()}
+    suppliers = {r.supplier_id for r in t.suppliers.collect()}
+    bom = defaultdict(list)
+    for r in t.bom.collect():
+        bom[r.product_id].append((r.material_id, r.quantity_required))
+    moves = []  # (item, event_ts, rank, seq, source, delta)
+    events = {r["seq"]: r for r in collect(read_table(spark, root, "status_events")) if r["order_id"] in orders}
+    status = {o: v[2] for o, v in orders.items()}
+    for seq in sorted(events):
+        e = events[seq]
+        new, old = models.normalize(e["new_status"]), status[e["order_id"]]
+        if new == "Completed" and old is not None and old != "Completed":
+            product, qty, _ = orders[e["order_id"]]
+            if product in products:
+                moves.append((("product", product), e["event_ts"], 0, seq, "completion", models.Decimal(qty)))
+            for material, need in bom.get(product, []):
+                if material in materials:
+                    moves.append((("material", material), e["event_ts"], 0, seq, "completion", -(need * qty)))
+        status[e["order_id"]] = new
+    for r in collect(read_table(spark, root, "purchase_requests")):
+        s, m = models.unsigned(r["supplier_id"]), models.unsigned(r["material_id"])
+        q, c = models.unsigned(r["quantity"], models.INT_MAX), models.amount(r["total_cost"])
+        if None not in (s, m, q, c) and s in suppliers and m in materials:
+            moves.append((("material", m), r["event_ts"], 1, r["seq"], "purchase", models.Decimal(q)))
+    for r in collect(read_table(spark, root, "stock_adjustments")):
+        m, q = models.unsigned(r["material_id"]), models.signed(r["quantity"])
+        if m is not None and q is not None and m in materials:
+            moves.append((("material", m), r["event_ts"], 2, r["seq"], "adjustment", models.Decimal(q)))
+    balance = {("product", k): v for k, v in products.items()} | {("material", k): v for k, v in materials.items()}
+    expected = {}
+    for item, ts, _, seq, source, delta in sorted(moves, key=lambda m: (m[0], m[1], m[2], m[3])):
+        balance[item] = models.round_half_away(balance[item] + delta)
+        expected[(source, seq, item)] = balance[item]
+    ledger, levels = posting.movement_ledger(
+        t,
+        read_table(spark, root, "status_events"),
+        read_table(spark, root, "purchase_requests"),
+        read_table(spark, root, "stock_adjustments"),
+        chunk_rows=4000,
+    )
+    got = {(r.source, r.source_seq, (r.item_type, r.item_id)): r.balance_after for r in ledger.collect()}
+    assert got == expected
+    assert {(r.item_type, r.item_id): r.stock_quantity for r in levels.collect()} == balance
