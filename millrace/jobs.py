@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.operators import maintenance, posting, quality, reports, requests, security
 from millrace.operators import production_report as pr
@@ -186,16 +185,6 @@ def delete_plants(spark: SparkSession, path: str) -> DataFrame:
     return _delete_all(spark, path, "plants", "plant_id", maintenance.delete_plants, ("plants",))
 
 
-def seed_bulk_append(spark: SparkSession, path: str) -> DataFrame:
-    """Append every distinct stored order to an empty orders table."""
-    t = _tables(spark, path)
-    empty = t.production_orders.limit(0)
-    new, outcomes = quality.seed_bulk_append(t.with_tables(production_orders=empty), t.production_orders)
-    outcomes = _written(spark, outcomes, "seed_bulk_append_outcomes")
-    _write_changed(spark, new, ("production_orders",), "seed_bulk_append")
-    return outcomes
-
-
 def generate_orders(spark: SparkSession, path: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """As many synthetic orders as the stored orders table has rows, unless ``n`` is given."""
     t = _tables(spark, path)
@@ -228,20 +217,6 @@ def publish_role_datasets(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(listed, "role string, dataset string, column_name string")
 
 
-def screen_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Screen every role, action, table and column; write allowed and denied apart."""
-    t = _tables(spark, path)
-    allowed, denied = access.screen_changes(access.table_column_requests(spark, t))
-    root = work_path(spark, "screened_changes")
-    allowed.write.mode("overwrite").parquet(f"{root}/allowed")
-    denied.write.mode("overwrite").parquet(f"{root}/denied")
-    return (
-        spark.read.parquet(f"{root}/allowed")
-        .withColumn("allowed", F.lit(True))
-        .unionByName(spark.read.parquet(f"{root}/denied").withColumn("allowed", F.lit(False)))
-    )
-
-
 def load_tables(spark: SparkSession, path: str) -> DataFrame:
     apply_settings(spark)
     return io.load_tables(spark, path, work_path(spark, "loaded_tables"))
@@ -251,14 +226,6 @@ def snapshot_export(spark: SparkSession, path: str, at: dt.datetime = DEFAULT_SN
     return io.snapshot_export(_tables(spark, path), work_path(spark, "snapshots"), at)
 
 
-def restore_snapshot(spark: SparkSession, path: str, at: dt.datetime = DEFAULT_SNAPSHOT_AT) -> DataFrame:
-    """Export a snapshot of the tables, then restore the latest complete one."""
-    root = work_path(spark, "snapshots")
-    io.snapshot_export(_tables(spark, path), root, at)
-    _, counts = io.restore_snapshot(spark, root)
-    return counts
-
-
 def write_clustered_tables(spark: SparkSession, path: str) -> DataFrame:
     return io.write_clustered(_tables(spark, path), work_path(spark, "clustered"))
 

@@ -21,7 +21,6 @@ NAMES = [
     "delete_materials",
     "delete_plants",
     "merge_status_events",
-    "seed_bulk_append",
 ]
 
 
@@ -56,3 +55,13 @@ def test_deletes_create_no_new_orphans(spark, sf001, op, table, key):
     assert after <= before
     deleted = outcomes.filter("outcome = 'deleted'").count()
     assert new[table].count() == t[table].count() - deleted
+
+
+def test_checked_append_matches_reference_sql(spark, data):
+    root, con = data
+    t = read_tables(spark, root)
+    _, outcomes = quality.seed_bulk_append(
+        t.with_tables(production_orders=t.production_orders.limit(0)), t.production_orders
+    )
+    expected = con.execute(reference_sql("seed_bulk_append")).fetchall()
+    assert_same_rows(spark_rows(outcomes), expected, context="seed_bulk_append")
