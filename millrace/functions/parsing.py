@@ -14,9 +14,16 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing characters with the Unicode White_Space property
-# (spaces, tabs, no-break spaces, ideographic spaces, line breaks).
-_EDGE_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
+
+
+@lru_cache(maxsize=1)
+def _white_space() -> str:
+    """Characters with the Unicode White_Space property: the space
+    separators (Zs), the line and paragraph separators (Zl, Zp), and the
+    control characters tab, line feed, vertical tab, form feed, carriage
+    return and next line."""
+    separators = [chr(c) for c in range(0x110000) if unicodedata.category(chr(c)) in ("Zs", "Zl", "Zp")]
+    return "\t\n\x0b\x0c\r\x85" + "".join(separators)
 
 
 @lru_cache(maxsize=1)
@@ -42,7 +49,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_white_space(c: Column | str) -> Column:
     """Remove Unicode white space from both ends of a string."""
-    return F.regexp_replace(_col(c), _EDGE_WHITE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_white_space()))
 
 
 def ascii_digits(c: Column | str) -> Column:

@@ -46,13 +46,21 @@ def applicable_events(t: Tables, events: DataFrame) -> DataFrame:
 
 
 def status_transitions(t: Tables, events: DataFrame) -> DataFrame:
-    """Every applicable event with ``old_status``: the stored status for an
-    order's first event, the previous event's new status after that."""
+    """Every event of a known order, once, with ``old_status``: the stored
+    status for the order's first event, the previous event's new status
+    after that.
+
+    Events are hash-partitioned by order once; dropping replays (copies
+    share order and seq), joining the order facts and the per-order window
+    all reuse that partitioning, so the feed is shuffled a single time.
+    """
     by_order = Window.partitionBy("order_id").orderBy("seq")
-    stored = order_facts(t)
     return (
-        applicable_events(t, events)
-        .join(stored, "order_id")
+        events.select("seq", "event_ts", "order_id", "new_status")
+        .repartition("order_id")
+        .dropDuplicates(["order_id", "seq"])
+        .join(order_facts(t), "order_id")
+        .withColumn("new_status", normalize_status("new_status"))
         .withColumn("_n", F.row_number().over(by_order))
         .withColumn(
             "old_status",
@@ -62,15 +70,24 @@ def status_transitions(t: Tables, events: DataFrame) -> DataFrame:
     )
 
 
+def _entered_completed() -> F.Column:
+    return (F.col("new_status") == COMPLETED) & F.col("old_status").isNotNull() & (F.col("old_status") != COMPLETED)
+
+
 def completion_transitions(t: Tables, events: DataFrame) -> DataFrame:
     """Events that enter Completed from a known, different status:
     ``seq, event_ts, order_id, product_id, quantity``.  A NULL old status
     makes the comparison unknown, so such an event posts nothing."""
-    moves = status_transitions(t, events)
-    entered = (
-        (F.col("new_status") == COMPLETED) & F.col("old_status").isNotNull() & (F.col("old_status") != COMPLETED)
-    )
-    return moves.filter(entered).select("seq", "event_ts", "order_id", "product_id", "quantity")
+    return completions_of(status_transitions(t, events))
+
+
+def completions_of(transitions: DataFrame) -> DataFrame:
+    return transitions.filter(_entered_completed()).select("seq", "event_ts", "order_id", "product_id", "quantity")
+
+
+def latest_status_of(transitions: DataFrame) -> DataFrame:
+    """``order_id, _latest``: the new status of each order's last event."""
+    return transitions.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("_latest"))
 
 
 def transitions_after(
@@ -109,14 +126,14 @@ def transitions_after(
     return completions, updated
 
 
-def merge_latest_status(t: Tables, events: DataFrame) -> DataFrame:
+def merge_latest_status(t: Tables, events: DataFrame, transitions: DataFrame | None = None) -> DataFrame:
     """Orders (distinct rows) with the status of their latest event, NULL
     included; orders without events keep their normalized stored status."""
-    latest = (
-        applicable_events(t, events)
-        .groupBy("order_id")
-        .agg(F.max_by("new_status", "seq").alias("_latest"), F.lit(True).alias("_has_event"))
-    )
+    if transitions is None:
+        latest = applicable_events(t, events).groupBy("order_id").agg(F.max_by("new_status", "seq").alias("_latest"))
+    else:
+        latest = latest_status_of(transitions)
+    latest = latest.withColumn("_has_event", F.lit(True))
     orders = t.production_orders.distinct()
     return (
         orders.join(latest, "order_id", "left")
@@ -196,9 +213,10 @@ def post_status_events(t: Tables, events: DataFrame, chunk_rows: int = CHUNK_ROW
 
     Returns the new tables and the completions that posted stock.
     """
-    completions = cut_lineage(completion_transitions(t, events))
+    transitions = cut_lineage(status_transitions(t, events))
+    completions = completions_of(transitions)
     posted = post_completions(t, completions, chunk_rows)
-    return posted.with_tables(production_orders=merge_latest_status(t, events)), completions
+    return posted.with_tables(production_orders=merge_latest_status(t, events, transitions)), completions
 
 
 def stock_levels(t: Tables) -> DataFrame:
