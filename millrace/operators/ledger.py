@@ -199,8 +199,12 @@ def fold_balances(
     checkpoint_dir(spark)
     delta = F.col("delta")
     tie = _is_tie(delta)
-    prepared = movements.withColumn("_tie", tie).withColumn(
-        "_a", F.when(tie, delta - F.lit(0.5)).otherwise(F.round(delta, 0)).cast("bigint")
+    # Written once to the checkpoint folder: the movements are counted, then
+    # folded, and their upstream joins should not run twice.
+    prepared = (
+        movements.withColumn("_tie", tie)
+        .withColumn("_a", F.when(tie, delta - F.lit(0.5)).otherwise(F.round(delta, 0)).cast("bigint"))
+        .checkpoint(eager=True)
     )
     total = prepared.count()
     if total <= chunk_rows:

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from millrace.operators.ledger import CHUNK_ROWS, fold_balances
 from millrace.operators.posting import completion_movements, order_facts, stock_levels, transitions_after
 from millrace.operators.requests import judge_adjustments, judge_purchase_requests
+from millrace.session import cut_lineage
 from millrace.streaming.state import BatchStore
 from millrace.tables import Tables
 
@@ -201,7 +202,7 @@ class StockStream:
             late_rows = fresh.filter(F.unix_micros("event_ts") < F.lit(watermark)).count()
             fresh = fresh.filter(F.unix_micros("event_ts") >= F.lit(watermark))
         movements, order_status = self._movements(fresh, self._order_status(prev))
-        pending = self._pending(prev).unionByName(movements)
+        pending = cut_lineage(self._pending(prev).unionByName(movements))
         after = {}
         for feed in FEEDS:
             seen = stats[feed]["ts"] if feed in stats else None
