@@ -1,16 +1,17 @@
 """Scans, writes and snapshots of the seven operational tables.
 
 Every writer records what it wrote in a manifest of
-``(table_name, row_count)``, written after all tables and counted from the
-written files themselves.  A folder without a manifest is incomplete and is
-never read as a table set.
+``(table_name, row_count)``, written after all tables, with each count
+observed as the rows are written.  A folder without a manifest is incomplete
+and is never read as a table set; a restore checks the counts against the
+files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,12 +43,14 @@ def has_manifest(spark: SparkSession, root: str) -> bool:
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table as Parquet under ``root``, then the manifest of the
-    row counts read back from the written files."""
+    rows written to each."""
     counts = {}
     for name, df in tables.items():
-        path = table_path(root, name)
-        df.write.mode("overwrite").parquet(path)
-        counts[name] = spark.read.schema(ALL_SCHEMAS.get(name, df.schema)).parquet(path).count()
+        # The row count is observed while the table is written, so the
+        # written files are not read a second time to count them.
+        seen = Observation(f"written_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(table_path(root, name))
+        counts[name] = int(seen.get["rows"])
     return write_manifest(spark, root, counts)
 
 
