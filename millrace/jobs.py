@@ -365,3 +365,15 @@ def stream_stock_levels(spark: SparkSession, path: str) -> DataFrame:
     )
     balances, _, _ = job.drain()
     return balances
+
+
+def bom_cost_breakdown(spark: SparkSession, path: str) -> DataFrame:
+    from millrace.operators import costing
+
+    return costing.bom_cost_breakdown(_tables(spark, path))
+
+
+def purchase_unit_price_by_month(spark: SparkSession, path: str) -> DataFrame:
+    from millrace.operators import costing
+
+    return costing.purchase_unit_price_by_month(_tables(spark, path))

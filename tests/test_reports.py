@@ -26,6 +26,8 @@ PLAIN_REPORTS = [
     "plant_monthly_output",
     "order_cycle_times",
     "daily_production_history",
+    "bom_cost_breakdown",
+    "purchase_unit_price_by_month",
 ]
 
 
