@@ -139,7 +139,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a job's result once and return it read back, so that the plan
     behind it is not run a second time by the caller's action."""
     path = work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -211,7 +211,7 @@ def publish_role_datasets(spark: SparkSession, path: str) -> DataFrame:
     for role in access.ROLES:
         for dataset, df in access.role_datasets(t, role, report_range).items():
             target = f"{root}/{role}/{dataset}"
-            df.write.mode("overwrite").parquet(target)
+            df.write.parquet(target)
             for column in spark.read.parquet(target).columns:
                 listed.append((role, dataset, column))
     return spark.createDataFrame(listed, "role string, dataset string, column_name string")

@@ -26,10 +26,10 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def write_manifest(spark: SparkSession, root: str, counts: dict[str, int]) -> DataFrame:
+def write_manifest(spark: SparkSession, root: str, counts: dict[str, int], mode: str = "errorifexists") -> DataFrame:
     rows = [(name, int(counts[name])) for name in counts]
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-    manifest.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{MANIFEST}")
+    manifest.write.mode(mode).parquet(f"{root.rstrip('/')}/{MANIFEST}")
     return read_manifest(spark, root)
 
 
@@ -41,17 +41,20 @@ def has_manifest(spark: SparkSession, root: str) -> bool:
     return fs.exists(spark, f"{root.rstrip('/')}/{MANIFEST}/_SUCCESS")
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+def write_tables(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, mode: str = "errorifexists"
+) -> DataFrame:
     """Write each table as Parquet under ``root``, then the manifest of the
-    rows written to each."""
+    rows written to each.  By default an existing table is an error, so a
+    job never replaces data it did not write."""
     counts = {}
     for name, df in tables.items():
         # The row count is observed while the table is written, so the
         # written files are not read a second time to count them.
         seen = Observation(f"written_{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(table_path(root, name))
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(table_path(root, name))
         counts[name] = int(seen.get["rows"])
-    return write_manifest(spark, root, counts)
+    return write_manifest(spark, root, counts, mode)
 
 
 def clean_tables(t: Tables) -> Tables:
@@ -94,8 +97,11 @@ def snapshot_export(t: Tables, root: str, at: dt.datetime) -> DataFrame:
         manifest = read_manifest(spark, folder)
     else:
         created = not fs.exists(spark, folder)
+        # A folder without a manifest is what an earlier, failed export of
+        # this same snapshot left behind; its tables are written again.
+        mode = "errorifexists" if created else "overwrite"
         try:
-            manifest = write_tables(spark, dict(t.items()), folder)
+            manifest = write_tables(spark, dict(t.items()), folder, mode)
         except Exception:
             if created:
                 fs.delete_tree(spark, folder)
@@ -146,15 +152,13 @@ def write_clustered(t: Tables, dest: str, partitions: int | None = None) -> Data
         t.production_orders.withColumn("start_month", F.date_format("start_date", "yyyy-MM"))
         .repartitionByRange(n, "start_month", "status", "start_date")
         .sortWithinPartitions("start_month", "status", "start_date")
-        .write.mode("overwrite")
-        .partitionBy("start_month")
+        .write.partitionBy("start_month")
         .parquet(orders_path)
     )
     (
         t.materials.repartitionByRange(n, "supplier_id", "material_name")
         .sortWithinPartitions("supplier_id", "material_name")
-        .write.mode("overwrite")
-        .parquet(materials_path)
+        .write.parquet(materials_path)
     )
     orders = read_clustered_orders(spark, dest)
     order_stats = orders.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("start_month").alias("months")).first()

@@ -27,6 +27,7 @@ from millrace.operators.ledger import CHUNK_ROWS, fold_balances
 from millrace.operators.posting import completion_movements, order_facts, stock_levels, transitions_after
 from millrace.operators.requests import judge_adjustments, judge_purchase_requests
 from millrace.session import cut_lineage
+from millrace.sources import fs
 from millrace.streaming.state import BatchStore
 from millrace.tables import Tables
 
@@ -242,14 +243,18 @@ class StockStream:
 
     def drain(self) -> tuple[DataFrame, DataFrame, int]:
         """Apply every movement still held; returns final balances, the
-        whole ledger and the number of rows dropped as late."""
+        whole ledger and the number of rows dropped as late.
+
+        The result is kept per last committed batch, so draining again
+        without new data reads it back; a drain that failed half way is
+        written again."""
         last = self.store.latest()
         s = self._scalars(last)
-        held = self._pending(last)
-        ledger_tail, balances = self._apply(held, self._balances(last))
-        path = f"{self.root}/final"
-        ledger_tail.write.mode("overwrite").parquet(f"{path}/ledger_tail")
-        balances.write.mode("overwrite").parquet(f"{path}/balances")
+        path = f"{self.root}/final/{-1 if last is None else last:012d}"
+        if not fs.exists(self.spark, f"{path}/balances/_SUCCESS"):
+            ledger_tail, balances = self._apply(self._pending(last), self._balances(last))
+            ledger_tail.write.mode("overwrite").parquet(f"{path}/ledger_tail")
+            balances.write.mode("overwrite").parquet(f"{path}/balances")
         ledger = (
             self.store.read_output("ledger", LEDGER_SCHEMA)
             .drop("batch_id")
