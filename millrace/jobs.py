@@ -203,13 +203,23 @@ def encrypt_supplier_phones(spark: SparkSession, path: str, key: str = DEMO_PHON
 
 
 def publish_role_datasets(spark: SparkSession, path: str) -> DataFrame:
-    """Write one extract per role and readable dataset; list their columns."""
+    """Write one extract per role and readable dataset; list their columns.
+
+    A dataset readable by several roles is computed once, written once, and
+    each role's extract is the granted columns of that copy."""
     t = _tables(spark, path)
     report_range = tuple(pr.parse_report_date(x) for x in DEFAULT_CUSTOM_RANGE)
     root = work_path(spark, "role_datasets")
+    full = {}
+    for role in access.ROLES:
+        for dataset in access.READ_GRANTS[role]:
+            if dataset not in full:
+                target = f"{root}/_full/{dataset}"
+                access.dataset(t, dataset, report_range).write.parquet(target)
+                full[dataset] = spark.read.parquet(target)
     listed = []
     for role in access.ROLES:
-        for dataset, df in access.role_datasets(t, role, report_range).items():
+        for dataset, df in access.role_datasets(t, role, report_range, sources=full).items():
             target = f"{root}/{role}/{dataset}"
             df.write.parquet(target)
             for column in spark.read.parquet(target).columns:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import production_report as pr
@@ -74,7 +74,8 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
-def _dataset(t: Tables, name: str, report_range) -> DataFrame:
+def dataset(t: Tables, name: str, report_range=None) -> DataFrame:
+    """A readable dataset with all its columns: a table or a report."""
     if name in TABLE_NAMES:
         return t[name]
     if name == "report_custom":
@@ -83,13 +84,18 @@ def _dataset(t: Tables, name: str, report_range) -> DataFrame:
     return REPORTS[name](t)
 
 
-def role_datasets(t: Tables, role: str, report_range=None) -> dict[str, DataFrame]:
-    """Every dataset ``role`` may read, restricted to its granted columns."""
+def role_datasets(
+    t: Tables, role: str, report_range=None, sources: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Every dataset ``role`` may read, restricted to its granted columns.
+
+    ``sources`` may hold datasets already computed (for example written
+    once and shared by all roles); the rest are built from ``t``."""
     out = {}
     for name, columns in READ_GRANTS[role].items():
         if name == "report_custom" and report_range is None:
             continue
-        df = _dataset(t, name, report_range)
+        df = sources[name] if sources and name in sources else dataset(t, name, report_range)
         out[name] = df.select(*columns) if columns else df
     return out
 
@@ -119,14 +125,3 @@ def screen_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     denied = changes.join(F.broadcast(grants), keys, "left_anti")
     return allowed, denied
 
-
-def table_column_requests(spark: SparkSession, t: Tables) -> DataFrame:
-    """Every role, action, table and column of the given tables, as requests."""
-    rows = [
-        (role, action, name, column)
-        for role in ROLES
-        for action in ACTIONS
-        for name, df in t.items()
-        for column in df.columns
-    ]
-    return spark.createDataFrame(rows, "role string, action string, object_name string, column_name string")

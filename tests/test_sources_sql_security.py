@@ -65,7 +65,11 @@ def test_roles_get_only_granted_columns(t):
 
 
 def test_screen_changes(spark, t):
-    allowed, denied = access.screen_changes(access.table_column_requests(spark, t))
+    requests = spark.createDataFrame(
+        [(r, a, n, c) for r in access.ROLES for a in access.ACTIONS for n, df in t.items() for c in df.columns],
+        "role string, action string, object_name string, column_name string",
+    )
+    allowed, denied = access.screen_changes(requests)
     ok = {tuple(r) for r in allowed.collect()}
     no = {tuple(r) for r in denied.collect()}
     assert ("warehouse_staff", "update", "materials", "stock_quantity") in ok
