@@ -81,3 +81,21 @@ def test_fold_matches_one_by_one(spark, halves, opening, chunk_rows):
     exp_rows, exp_bal = expected({1: opening, 9: 5}, moves)
     assert rows == exp_rows
     assert bal == exp_bal
+
+
+@pytest.mark.parametrize("chunk_rows", [5, 1000])
+def test_items_spanning_arrow_batches(spark, chunk_rows):
+    """Balances carry over when an item's rows arrive in several Arrow
+    batches of one partition."""
+    rng = random.Random(11)
+    openings = {i: rng.randint(-5, 50) for i in range(1, 6)}
+    moves = [(rng.randint(1, 5), seq, Decimal(rng.randint(-40, 40)) * Decimal("0.25")) for seq in range(1, 300)]
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows, bal = run_fold(spark, openings, moves, chunk_rows)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    exp_rows, exp_bal = expected(openings, moves)
+    assert rows == exp_rows
+    assert bal == exp_bal
