@@ -25,8 +25,11 @@ The fold is split so that no item, however hot, is processed by one task:
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +42,12 @@ CHUNK_ROWS = 1_000_000
 _NONE, _ALL, _EXACT, _PENDING, _BLOCKED = "none", "all", "exact", "pending", "blocked"
 
 
+def ship_task_code() -> None:
+    """Send this package's functions to Python workers by value, so that
+    executors run the fold without having the package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
+
 def _is_tie(delta: Column) -> Column:
     magnitude = F.abs(delta)
     return (magnitude - F.floor(magnitude)) == F.lit(0.5)
@@ -197,6 +206,7 @@ def fold_balances(
     """
     spark = movements.sparkSession
     checkpoint_dir(spark)
+    ship_task_code()
     delta = F.col("delta")
     tie = _is_tie(delta)
     # Written once to the checkpoint folder: the movements are counted, then
