@@ -48,3 +48,16 @@ def material_requirement(orders: DataFrame, bom: DataFrame) -> DataFrame:
     return lines.groupBy("material_id").agg(
         F.sum(F.col("quantity_required") * F.col("units")).cast("decimal(38,2)").alias("requirement")
     )
+
+
+def active_orders(orders: DataFrame) -> DataFrame:
+    """Distinct In Progress and Completed orders: those that use material."""
+    from millrace.functions import is_active_status
+
+    return orders.filter(is_active_status("status")).distinct()
+
+
+def orders_in_range(orders: DataFrame, start, end) -> DataFrame:
+    """Distinct orders starting from ``start`` to ``end``, both included; a
+    reversed range is empty.  The bare-column range reaches the Parquet scan."""
+    return orders.filter(F.col("start_date").between(F.lit(start), F.lit(end))).distinct()

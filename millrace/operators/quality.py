@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.keys import max_key, next_keys
 from millrace.schema import FOREIGN_KEYS, TABLE_SPECS
 from millrace.tables import Tables
 
@@ -103,42 +104,83 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     return _union(frames).distinct()
 
 
-def seed_bulk_append(t: Tables, batch: DataFrame) -> tuple[Tables, DataFrame]:
-    """Append a batch of orders to an empty orders table, enforcing keys and
-    constraints.
-
-    Each distinct batch row gets reason codes, in this order: ``not_null``,
-    ``too_long``, ``repeated_key`` (another distinct row has its order_id),
-    ``unknown_product`` and ``unknown_plant`` (a non-NULL id with no parent).
-    Rows without reasons are appended unchanged; no stock moves.  Returns the
-    new tables and one outcome row per distinct batch row.
+def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
+    """Rows in the table's declared column order and types.
+
+    A column the rows omit gets its declared default (stock 0, status
+    Pending) or NULL; a column present with an explicit NULL keeps it.
+    Columns outside the table, such as a request's ``seq``, are kept after
+    the declared ones."""
+    spec = TABLE_SPECS[table]
+    cols = []
+    for f in spec.schema.fields:
+        if f.name in rows.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(spec.defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    extra = [c for c in rows.columns if c not in spec.schema.names]
+    return rows.select(*cols, *extra)
+
+
+def _parent_reason(parent: str) -> str:
+    return "unknown_" + (parent[:-1] if parent.endswith("s") else parent)
+
+
+def bulk_append(
+    t: Tables, table: str, rows: DataFrame, order_key: str = "seq"
+) -> tuple[Tables, DataFrame]:
+    """Append a multi-row batch to ``table``, enforcing its declared rules.
+
+    Omitted columns get their defaults; an omitted single-column key is
+    assigned in ``order_key`` order above the table's highest key.  Each
+    distinct row then gets reason codes, in this order: ``not_null`` (a
+    required column is NULL), ``too_long`` (a string over its limit),
+    ``repeated_key`` (another batch row or a stored row has its key), and
+    ``unknown_<parent>`` per declared reference, in declared order (a
+    non-NULL value with no parent row).  Rows without reasons are appended
+    unchanged; nothing else changes, so no stock moves.  Returns the new
+    tables and one outcome row per distinct batch row: the key columns,
+    ``outcome`` (appended or rejected) and ``reasons``.
     """
-    rows = batch.distinct()
-    key_counts = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
-    products = t.products.select("product_id").distinct().withColumn("known_product", F.lit(True))
-    plants = t.plants.select("plant_id").distinct().withColumn("known_plant", F.lit(True))
-    checked = (
-        rows.join(key_counts, "order_id", "left")
-        .join(products, "product_id", "left")
-        .join(F.broadcast(plants), "plant_id", "left")
-    )
-    reasons = F.array_compact(
-        F.array(
-            F.when(
-                F.col("order_id").isNull() | F.col("quantity").isNull() | F.col("start_date").isNull(),
-                F.lit("not_null"),
-            ),
-            F.when(F.length("status") > TABLE_SPECS["production_orders"].max_length["status"], F.lit("too_long")),
-            F.when(F.col("copies") > 1, F.lit("repeated_key")),
-            F.when(F.col("product_id").isNotNull() & F.col("known_product").isNull(), F.lit("unknown_product")),
-            F.when(F.col("plant_id").isNotNull() & F.col("known_plant").isNull(), F.lit("unknown_plant")),
+    spec = TABLE_SPECS[table]
+    key = list(spec.key)
+    filled = apply_defaults(rows, table)
+    if len(key) == 1 and key[0] not in rows.columns and order_key in rows.columns:
+        filled = next_keys(filled.drop(key[0]), order_key, max_key(t[table], key[0]), key[0]).select(*filled.columns)
+    batch = filled.select(*spec.schema.names).distinct()
+    in_batch = batch.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
+    stored = t[table].select(*key).distinct().withColumn("_stored", F.lit(True))
+    checked = batch.join(in_batch, key, "left").join(stored, key, "left")
+    checks = [
+        (reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required]), "not_null"),
+        (
+            reduce(lambda a, b: a | b, [F.length(c) > n for c, n in spec.max_length.items()], F.lit(False)),
+            "too_long",
+        ),
+        ((F.col("_copies") > 1) | F.col("_stored").isNotNull(), "repeated_key"),
+    ]
+    for i, fk in enumerate(fk for fk in FOREIGN_KEYS if fk.child == table):
+        flag = f"_parent_{i}"
+        parents = (
+            t[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).filter(F.col(fk.column).isNotNull()).distinct()
         )
+        checked = checked.join(parents.withColumn(flag, F.lit(True)), fk.column, "left")
+        checks.append((F.col(fk.column).isNotNull() & F.col(flag).isNull(), _parent_reason(fk.parent)))
+    judged = checked.withColumn(
+        "reasons", F.array_compact(F.array(*[F.when(bad, F.lit(code)) for bad, code in checks]))
     )
-    judged = checked.withColumn("reasons", reasons)
-    appended = judged.filter(F.size("reasons") == 0).select(*t.production_orders.columns)
+    appended = judged.filter(F.size("reasons") == 0).select(*spec.schema.names)
     outcomes = judged.select(
-        "order_id",
+        *key,
         F.when(F.size("reasons") == 0, F.lit("appended")).otherwise(F.lit("rejected")).alias("outcome"),
         "reasons",
     )
-    return t.with_tables(production_orders=appended), outcomes
+    return t.with_tables(**{table: t[table].unionByName(appended)}), outcomes
+
+
+def seed_bulk_append(t: Tables, batch: DataFrame) -> tuple[Tables, DataFrame]:
+    """Append a batch of orders to the (typically empty) orders table of ``t``
+    with ``bulk_append``: reasons ``not_null``, ``too_long``,
+    ``repeated_key``, ``unknown_product`` and ``unknown_plant``; status is
+    kept as given, NULL included, and no stock moves."""
+    return bulk_append(t, "production_orders", batch)

@@ -8,7 +8,7 @@ exist.  Operators read these declarations instead of repeating them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -107,6 +107,8 @@ class TableSpec:
     key: tuple[str, ...]
     required: tuple[str, ...]
     max_length: dict[str, int]
+    # Values given to a column that an insert omits (an explicit NULL stays NULL).
+    defaults: dict[str, object] = field(default_factory=dict)
 
 
 # The seven operational tables, in the order they are loaded and exported.
@@ -127,6 +129,7 @@ TABLE_SPECS: dict[str, TableSpec] = {
             ("product_id",),
             ("product_id", "product_name", "unit_price", "stock_quantity"),
             {"product_name": 100},
+            {"stock_quantity": 0},
         ),
         TableSpec(
             "materials",
@@ -134,6 +137,7 @@ TABLE_SPECS: dict[str, TableSpec] = {
             ("material_id",),
             ("material_id", "material_name", "unit", "unit_cost", "stock_quantity"),
             {"material_name": 100, "unit": 20},
+            {"stock_quantity": 0},
         ),
         TableSpec(
             "bom",
@@ -155,6 +159,7 @@ TABLE_SPECS: dict[str, TableSpec] = {
             ("order_id",),
             ("order_id", "quantity", "start_date"),
             {"status": 50},
+            {"status": "Pending"},
         ),
     )
 }

@@ -158,3 +158,68 @@ def test_cost_lookup_tells_unknown_from_free(spark, t):
     raw = id_requests(spark, [(1, "cost_lookup", "3"), (2, "cost_lookup", "42"), (3, "cost_lookup", "x1"), (4, "complete_order", "3")])
     got = rows(requests.cost_lookup(t, raw), "seq", "product_id", "material_cost", "outcome")
     assert got == [(1, 3, D("0.00"), "found"), (2, 42, None, "not_found"), (3, None, None, "rejected")]
+
+
+def test_defaults_fill_omitted_columns_only(spark):
+    from millrace.operators.quality import apply_defaults
+
+    rows = spark.createDataFrame([(9, "Vise", D("30.00"))], "product_id bigint, product_name string, unit_price decimal(10,2)")
+    got = apply_defaults(rows, "products").first()
+    assert got.stock_quantity == 0 and got.description is None
+    explicit = spark.createDataFrame([(9, 1, 1, 5, AS_OF, None)], ALL_SCHEMAS["production_orders"])
+    assert apply_defaults(explicit, "production_orders").first().status is None
+    omitted = explicit.drop("status")
+    assert apply_defaults(omitted, "production_orders").first().status == "Pending"
+
+
+def test_bulk_append_assigns_keys_and_checks_rules(spark, t):
+    from millrace.operators.quality import bulk_append
+
+    rows = spark.createDataFrame(
+        [
+            (1, "Clamp", "piece", D("3.00"), 1),
+            (2, "Rivet", "piece", D("0.10"), 99),  # unknown supplier
+            (3, None, "kg", D("1.00"), None),  # missing name
+            (4, "Tape", "x" * 21, D("1.00"), 2),  # unit too long
+        ],
+        "seq bigint, material_name string, unit string, unit_cost decimal(10,2), supplier_id bigint",
+    )
+    new, outcomes = bulk_append(t, "materials", rows)
+    got = {r.material_id: (r.outcome, list(r.reasons)) for r in outcomes.collect()}
+    assert got == {
+        5: ("appended", []),
+        6: ("rejected", ["unknown_supplier"]),
+        7: ("rejected", ["not_null"]),
+        8: ("rejected", ["too_long"]),
+    }
+    added = {r.material_id: r.stock_quantity for r in new.materials.collect()}
+    assert added[5] == 0 and 6 not in added and len(added) == 5
+
+
+def test_bulk_append_refuses_stored_and_repeated_keys(spark, t):
+    from millrace.operators.quality import bulk_append
+
+    rows = spark.createDataFrame(
+        [(1, 2, D("1.00")), (3, 4, D("2.00")), (3, 4, D("3.00")), (4, 2, D("1.00")), (9, 1, D("1.00"))],
+        ALL_SCHEMAS["bom"],
+    )
+    _, outcomes = bulk_append(t, "bom", rows)
+    got = sorted((r.product_id, r.material_id, r.outcome, tuple(r.reasons)) for r in outcomes.collect())
+    assert got == [
+        (1, 2, "appended", ()),
+        (3, 4, "rejected", ("repeated_key",)),
+        (3, 4, "rejected", ("repeated_key",)),
+        (4, 2, "appended", ()),
+        (9, 1, "rejected", ("unknown_product",)),
+    ]
+    _, outcomes = bulk_append(t, "bom", spark.createDataFrame([(1, 1, D("5.00"))], ALL_SCHEMAS["bom"]))
+    assert [tuple(r.reasons) for r in outcomes.collect()] == [("repeated_key",)]
+
+
+def test_active_orders_and_date_ranges(t):
+    from millrace.operators.orders import active_orders, orders_in_range
+
+    assert sorted(r.order_id for r in active_orders(t.production_orders).collect()) == [1, 2, 4, 5]
+    picked = orders_in_range(t.production_orders, dt.date(2026, 3, 1), dt.date(2026, 3, 3))
+    assert sorted(r.order_id for r in picked.collect()) == [1, 4, 7]
+    assert orders_in_range(t.production_orders, dt.date(2026, 3, 3), dt.date(2026, 3, 1)).count() == 0
