@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import normalize_status
+from millrace.functions import is_active_status, normalize_status
 
 
 def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
@@ -52,8 +52,6 @@ def material_requirement(orders: DataFrame, bom: DataFrame) -> DataFrame:
 
 def active_orders(orders: DataFrame) -> DataFrame:
     """Distinct In Progress and Completed orders: those that use material."""
-    from millrace.functions import is_active_status
-
     return orders.filter(is_active_status("status")).distinct()
 
 
