@@ -9,6 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.schema import ALL_SCHEMAS, TABLE_NAMES
 
@@ -40,12 +42,48 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table or feed with its declared schema; nothing is inferred."""
-    reader = spark.read.schema(ALL_SCHEMAS[name]).format(fmt)
+    """Read one table or feed with its declared schema; nothing is inferred.
+
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``
+    with a header line, one record per line so that files split across
+    tasks).  CSV has no binary type, so binary columns are read as base64
+    text and decoded; white space in values is kept."""
+    schema = ALL_SCHEMAS[name]
     if fmt == "csv":
-        reader = reader.option("header", "true")
-        return reader.load(f"{root.rstrip('/')}/{name}.csv")
-    return reader.load(table_path(root, name))
+        as_text = T.StructType(
+            [
+                T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.BinaryType) else f.dataType, True)
+                for f in schema.fields
+            ]
+        )
+        raw = (
+            spark.read.schema(as_text)
+            .option("header", "true")
+            .option("enforceSchema", "false")
+            .csv(f"{root.rstrip('/')}/{name}.csv")
+        )
+        return raw.select(
+            *[
+                F.unbase64(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.BinaryType) else F.col(f.name)
+                for f in schema.fields
+            ]
+        )
+    return spark.read.schema(schema).format(fmt).load(table_path(root, name))
+
+
+def write_csv_table(df: DataFrame, root: str, name: str) -> None:
+    """Write a table as ``<name>.csv`` with a header, binary columns as base64."""
+    cols = [
+        F.base64(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.BinaryType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    (
+        df.select(*cols)
+        .write.option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(f"{root.rstrip('/')}/{name}.csv")
+    )
 
 
 def read_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> Tables:

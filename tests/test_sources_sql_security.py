@@ -161,3 +161,19 @@ def test_merging_events_twice_changes_nothing(spark, t, sf0001):
     once = posting.merge_latest_status(t, events)
     twice = posting.merge_latest_status(t.with_tables(production_orders=once), events)
     assert_same_rows(spark_rows(twice), spark_rows(once), context="merge")
+
+
+def test_csv_tables_load_like_parquet(spark, t, scratch):
+    from millrace.operators import security
+    from millrace.tables import write_csv_table
+
+    csv_root = f"{scratch}/csv"
+    source = t.with_tables(suppliers=security.encrypt_supplier_phones(t.suppliers, "made-up test key"))
+    for name, df in source.items():
+        write_csv_table(df, csv_root, name)
+    back = {n: read_table(spark, csv_root, n, "csv") for n, _ in source.items()}
+    for name, df in source.items():
+        assert back[name].schema == df.schema
+        assert_same_rows(spark_rows(back[name]), spark_rows(df), context=name)
+    counts = {r.table_name: r.row_count for r in io.load_tables(spark, csv_root, f"{scratch}/loaded", "csv").collect()}
+    assert counts["suppliers"] == t.suppliers.distinct().count()
