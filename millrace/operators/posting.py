@@ -27,19 +27,22 @@ from millrace.tables import Tables
 def order_facts(t: Tables) -> DataFrame:
     """One row per order: product, quantity and normalized stored status.
 
-    Rows sharing an order_id are copies, so one row per order_id is the
-    distinct rows."""
-    return t.production_orders.dropDuplicates(["order_id"]).select(
-        "order_id", "product_id", "quantity", normalize_status("status").alias("stored_status")
+    Rows sharing an order_id are copies, so the distinct rows of these
+    columns are one per order; a distinct over all of them runs as a hash
+    aggregate, where keeping one row per order_id would sort."""
+    return (
+        t.production_orders.select("order_id", "product_id", "quantity", "status")
+        .distinct()
+        .select("order_id", "product_id", "quantity", normalize_status("status").alias("stored_status"))
     )
 
 
 def applicable_events(t: Tables, events: DataFrame) -> DataFrame:
-    """Events once each (replays share a seq), for known orders only, with
-    ``new_status`` in its standard spelling."""
+    """Events once each (replays are exact copies sharing a seq), for known
+    orders only, with ``new_status`` in its standard spelling."""
     known = t.production_orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     return (
-        events.dropDuplicates(["seq"])
+        events.distinct()
         .join(known, "order_id", "left_semi")
         .withColumn("new_status", normalize_status("new_status"))
     )
@@ -50,15 +53,15 @@ def status_transitions(t: Tables, events: DataFrame) -> DataFrame:
     status for the order's first event, the previous event's new status
     after that.
 
-    Events are hash-partitioned by order once; dropping replays (copies
-    share order and seq), joining the order facts and the per-order window
-    all reuse that partitioning, so the feed is shuffled a single time.
+    Events are hash-partitioned by order once; dropping replays (exact
+    copies), joining the order facts and the per-order window all reuse that
+    partitioning, so the feed is shuffled a single time.
     """
     by_order = Window.partitionBy("order_id").orderBy("seq")
     return (
         events.select("seq", "event_ts", "order_id", "new_status")
         .repartition("order_id")
-        .dropDuplicates(["order_id", "seq"])
+        .distinct()
         .join(order_facts(t), "order_id")
         .withColumn("new_status", normalize_status("new_status"))
         .withColumn("_n", F.row_number().over(by_order))

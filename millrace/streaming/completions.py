@@ -51,7 +51,7 @@ class CompletionStream:
         store = self.store
         prev = store.previous(batch_id)
         s = store.read_scalars(prev, {"last_seq": None})
-        fresh = batch.dropDuplicates(["seq"])
+        fresh = batch.distinct()
         if s["last_seq"] is not None:
             fresh = fresh.filter(F.col("seq") > F.lit(s["last_seq"]))
         fresh = fresh.persist()

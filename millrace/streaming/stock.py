@@ -186,7 +186,7 @@ class StockStream:
         batch = batch.persist()
         fresh_parts = []
         for feed in FEEDS:
-            part = batch.filter(F.col("feed") == feed).dropDuplicates(["seq"])
+            part = batch.filter(F.col("feed") == feed).distinct()
             last = s[f"last_seq_{feed}"]
             if last is not None:
                 part = part.filter(F.col("seq") > F.lit(last))
