@@ -23,18 +23,24 @@ def fold_key(key: bytes | str, size: int = 16) -> bytes:
     return bytes(folded)
 
 
-def encrypt_phone(phone: F.Column, key: bytes | str) -> F.Column:
-    """ECB/PKCS ciphertext of the UTF-8 bytes of ``phone``; NULL stays NULL."""
+# Cipher modes with their padding: ECB with PKCS#7 padding matches ciphertexts
+# made by the source database; GCM is authenticated and gives a different
+# ciphertext each time, for data that no other system has to match.
+PADDING = {"ECB": "PKCS", "GCM": "NONE"}
+
+
+def encrypt_phone(phone: F.Column, key: bytes | str, mode: str = "ECB") -> F.Column:
+    """Ciphertext of the UTF-8 bytes of ``phone``; NULL stays NULL."""
     working = F.lit(fold_key(key))
-    return F.aes_encrypt(phone.cast("binary"), working, F.lit("ECB"), F.lit("PKCS"))
+    return F.aes_encrypt(phone.cast("binary"), working, F.lit(mode), F.lit(PADDING[mode]))
 
 
-def encrypt_supplier_phones(suppliers: DataFrame, key: bytes | str) -> DataFrame:
+def encrypt_supplier_phones(suppliers: DataFrame, key: bytes | str, mode: str = "ECB") -> DataFrame:
     """Suppliers with ``encrypted_phone`` filled from ``phone_number`` as stored."""
-    return suppliers.withColumn("encrypted_phone", encrypt_phone(F.col("phone_number"), key)).select(
+    return suppliers.withColumn("encrypted_phone", encrypt_phone(F.col("phone_number"), key, mode)).select(
         "supplier_id", "supplier_name", "address", "phone_number", "encrypted_phone"
     )
 
 
-def decrypt_phone(cipher: F.Column, key: bytes | str) -> F.Column:
-    return F.aes_decrypt(cipher, F.lit(fold_key(key)), F.lit("ECB"), F.lit("PKCS")).cast("string")
+def decrypt_phone(cipher: F.Column, key: bytes | str, mode: str = "ECB") -> F.Column:
+    return F.aes_decrypt(cipher, F.lit(fold_key(key)), F.lit(mode), F.lit(PADDING[mode])).cast("string")

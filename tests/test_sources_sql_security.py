@@ -177,3 +177,13 @@ def test_csv_tables_load_like_parquet(spark, t, scratch):
         assert_same_rows(spark_rows(back[name]), spark_rows(df), context=name)
     counts = {r.table_name: r.row_count for r in io.load_tables(spark, csv_root, f"{scratch}/loaded", "csv").collect()}
     assert counts["suppliers"] == t.suppliers.distinct().count()
+
+
+def test_gcm_round_trip_differs_per_encryption(spark, t):
+    key = "made-up test key"
+    enc = security.encrypt_supplier_phones(t.suppliers, key, "GCM")
+    rows = enc.select("phone_number", "encrypted_phone", security.decrypt_phone(F.col("encrypted_phone"), key, "GCM").alias("back")).collect()
+    assert all(r.back == r.phone_number for r in rows)
+    again = {r.supplier_id: bytes(r.encrypted_phone) for r in security.encrypt_supplier_phones(t.suppliers, key, "GCM").collect() if r.encrypted_phone}
+    first = {r.supplier_id: bytes(r.encrypted_phone) for r in enc.collect() if r.encrypted_phone}
+    assert first and all(first[k] != again[k] for k in first)
