@@ -280,7 +280,8 @@ def complete_orders(t: Tables, raw: DataFrame, chunk_rows: int = CHUNK_ROWS) ->
 SOURCE_RANK = {"completion": 0, "purchase": 1, "adjustment": 2}
 
 
-def _source_rank() -> F.Column:
+def source_rank() -> F.Column:
+    """Rank of a movement's ``source`` among movements at the same time."""
     return (
         F.when(F.col("source") == "completion", F.lit(SOURCE_RANK["completion"]))
         .when(F.col("source") == "purchase", F.lit(SOURCE_RANK["purchase"]))
@@ -343,7 +344,7 @@ def movement_ledger(
     material.  Per item, movements go by event time, then source
     (completion, purchase, adjustment), then seq."""
     movements = ledger_movements(t, completion_transitions(t, events), purchase_requests, adjustments).withColumn(
-        "_source_rank", _source_rank()
+        "_source_rank", source_rank()
     )
     openings = stock_levels(t).withColumnRenamed("stock_quantity", "opening")
     rows, balances = fold_balances(

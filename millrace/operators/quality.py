@@ -17,9 +17,6 @@ from millrace.operators.keys import max_key, next_keys
 from millrace.schema import FOREIGN_KEYS, TABLE_SPECS
 from millrace.tables import Tables
 
-VIOLATION_COLUMNS = ("table_name", "row_key", "column_name", "rule")
-
-
 def row_key(table: str) -> Column:
     """A row's key in decimal digits; bom's two parts joined by a comma.
     NULL when a key part is NULL."""

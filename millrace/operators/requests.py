@@ -32,10 +32,6 @@ def _known(table: DataFrame, key: str, flag: str) -> DataFrame:
     return table.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
-def _empty_reasons() -> Column:
-    return F.array().cast("array<string>")
-
-
 def validate_order_requests(raw: DataFrame) -> DataFrame:
     """Typed order requests with ``format_reasons`` for malformed fields."""
     typed = raw.select(

@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.ledger import CHUNK_ROWS, fold_balances
-from millrace.operators.posting import completion_movements, order_facts, stock_levels, transitions_after
+from millrace.operators.posting import (
+    completion_movements,
+    order_facts,
+    source_rank,
+    stock_levels,
+    transitions_after,
+)
 from millrace.operators.requests import judge_adjustments, judge_purchase_requests
 from millrace.session import cut_lineage
 from millrace.sources import fs
@@ -32,8 +38,6 @@ from millrace.streaming.state import BatchStore
 from millrace.tables import Tables
 
 FEEDS = ("status", "purchase", "adjustment")
-SOURCE_OF_FEED = {"status": "completion", "purchase": "purchase", "adjustment": "adjustment"}
-SOURCE_RANK = {"completion": 0, "purchase": 1, "adjustment": 2}
 
 MOVEMENT_SCHEMA = T.StructType(
     [
@@ -75,14 +79,6 @@ def unified_feed(status: DataFrame, purchases: DataFrame, adjustments: DataFrame
     )
 
 
-def _source_rank(col: str = "source") -> F.Column:
-    return (
-        F.when(F.col(col) == "completion", F.lit(0))
-        .when(F.col(col) == "purchase", F.lit(1))
-        .otherwise(F.lit(2))
-    )
-
-
 @dataclass
 class StockStream:
     """A running stock-level job: its folder, tables and lateness allowance."""
@@ -162,7 +158,7 @@ class StockStream:
     def _apply(self, ready: DataFrame, balances: DataFrame) -> tuple[DataFrame, DataFrame]:
         openings = balances.select("item_type", "item_id", F.col("stock_quantity").alias("opening"))
         rows, new_balances = fold_balances(
-            ready.withColumn("_source_rank", _source_rank()),
+            ready.withColumn("_source_rank", source_rank()),
             openings,
             ["item_type", "item_id"],
             ["event_ts", "_source_rank", "source_seq"],
