@@ -13,12 +13,13 @@ events for unknown orders; both are dropped before anything is applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import normalize_status
 from millrace.operators.ledger import CHUNK_ROWS, fold_balances
 from millrace.operators.requests import id_requests_of
+from millrace.operators.sequences import with_previous
 from millrace.schema import COMPLETED
 from millrace.session import cut_lineage
 from millrace.tables import Tables
@@ -48,29 +49,30 @@ def applicable_events(t: Tables, events: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(t: Tables, events: DataFrame) -> DataFrame:
+def status_transitions(t: Tables, events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every event of a known order, once, with ``old_status``: the stored
     status for the order's first event, the previous event's new status
     after that.
 
     Events are hash-partitioned by order once; dropping replays (exact
     copies), joining the order facts and the per-order window all reuse that
-    partitioning, so the feed is shuffled a single time.
+    partitioning, so the feed is shuffled a single time.  A feed larger than
+    one chunk takes the previous status with ``with_previous`` instead, so
+    that an order with a very long history is split over several tasks.
     """
-    by_order = Window.partitionBy("order_id").orderBy("seq")
-    return (
+    known = (
         events.select("seq", "event_ts", "order_id", "new_status")
         .repartition("order_id")
         .distinct()
         .join(order_facts(t), "order_id")
         .withColumn("new_status", normalize_status("new_status"))
-        .withColumn("_n", F.row_number().over(by_order))
-        .withColumn(
-            "old_status",
-            F.when(F.col("_n") == 1, F.col("stored_status")).otherwise(F.lag("new_status").over(by_order)),
-        )
-        .drop("_n")
     )
+    ordered = with_previous(
+        known, ["order_id"], ["seq"], "new_status", "_previous", "_first", chunk_rows, total=events.count()
+    )
+    return ordered.withColumn(
+        "old_status", F.when(F.col("_first"), F.col("stored_status")).otherwise(F.col("_previous"))
+    ).drop("_previous", "_first")
 
 
 def _entered_completed() -> F.Column:
@@ -94,7 +96,7 @@ def latest_status_of(transitions: DataFrame) -> DataFrame:
 
 
 def transitions_after(
-    facts: DataFrame, events: DataFrame, prior: DataFrame
+    facts: DataFrame, events: DataFrame, prior: DataFrame, chunk_rows: int = CHUNK_ROWS
 ) -> tuple[DataFrame, DataFrame]:
     """Completions of a batch of events that continues earlier ones.
 
@@ -107,23 +109,25 @@ def transitions_after(
     known = events.select("seq", "event_ts", "order_id", normalize_status("new_status").alias("new_status")).join(
         facts, "order_id"
     )
-    by_order = Window.partitionBy("order_id").orderBy("seq")
     tracked = prior.withColumn("_tracked", F.lit(True))
-    moves = (
-        known.join(tracked, "order_id", "left")
-        .withColumn("_n", F.row_number().over(by_order))
-        .withColumn(
-            "old_status",
-            F.when(
-                F.col("_n") == 1,
-                F.when(F.col("_tracked"), F.col("last_status")).otherwise(F.col("stored_status")),
-            ).otherwise(F.lag("new_status").over(by_order)),
-        )
+    ordered = with_previous(
+        known.join(tracked, "order_id", "left"),
+        ["order_id"],
+        ["seq"],
+        "new_status",
+        "_previous",
+        "_first",
+        chunk_rows,
+        total=events.count(),
     )
-    entered = (
-        (F.col("new_status") == COMPLETED) & F.col("old_status").isNotNull() & (F.col("old_status") != COMPLETED)
+    moves = ordered.withColumn(
+        "old_status",
+        F.when(
+            F.col("_first"),
+            F.when(F.col("_tracked"), F.col("last_status")).otherwise(F.col("stored_status")),
+        ).otherwise(F.col("_previous")),
     )
-    completions = moves.filter(entered).select("seq", "event_ts", "order_id", "product_id", "quantity")
+    completions = completions_of(moves)
     latest = known.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("last_status"))
     updated = prior.join(latest.select("order_id"), "order_id", "left_anti").unionByName(latest)
     return completions, updated
@@ -216,7 +220,7 @@ def post_status_events(t: Tables, events: DataFrame, chunk_rows: int = CHUNK_ROW
 
     Returns the new tables and the completions that posted stock.
     """
-    transitions = cut_lineage(status_transitions(t, events))
+    transitions = cut_lineage(status_transitions(t, events, chunk_rows))
     completions = completions_of(transitions)
     posted = post_completions(t, completions, chunk_rows)
     return posted.with_tables(production_orders=merge_latest_status(t, events, transitions)), completions
@@ -343,7 +347,8 @@ def movement_ledger(
     final ``item_type, item_id, stock_quantity`` of every product and
     material.  Per item, movements go by event time, then source
     (completion, purchase, adjustment), then seq."""
-    movements = ledger_movements(t, completion_transitions(t, events), purchase_requests, adjustments).withColumn(
+    completions = completions_of(status_transitions(t, events, chunk_rows))
+    movements = ledger_movements(t, completions, purchase_requests, adjustments).withColumn(
         "_source_rank", source_rank()
     )
     openings = stock_levels(t).withColumnRenamed("stock_quantity", "opening")

@@ -119,7 +119,7 @@ class StockStream:
 
     # -- one micro-batch --------------------------------------------------------
     def _completions(self, events: DataFrame, order_status: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return transitions_after(self.facts, events, order_status)
+        return transitions_after(self.facts, events, order_status, self.chunk_rows)
 
     def _movements(self, batch: DataFrame, order_status: DataFrame) -> tuple[DataFrame, DataFrame]:
         events = batch.filter(F.col("feed") == "status").select("seq", "event_ts", "order_id", "new_status")
