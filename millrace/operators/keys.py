@@ -2,10 +2,10 @@
 
 A ``row_number()`` over the whole table runs in one task, and
 ``monotonically_increasing_id`` depends on partitioning.  Instead, rows are
-cut into buckets by their (unique) ordering key, numbered inside each
-bucket, and shifted by the running total of the bucket sizes.  Only the
-bucket sizes -- one row per bucket -- are ever combined in one place, and
-the result does not depend on how the input is partitioned.
+range-partitioned into buckets by their (unique) ordering key, numbered
+inside each bucket, and shifted by the running total of the bucket sizes.
+Only the bucket sizes -- one row per bucket -- are ever combined in one
+place, and the result does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -13,19 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_dir
+
 # Rows per bucket that one task numbers comfortably.
 TARGET_BUCKET_ROWS = 2_000_000
 
 
 def rank_by(df: DataFrame, key: str, rank_col: str = "rank", target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Add ``rank_col``: 1 for the row with the smallest ``key``, 2 for the
-    next, and so on.  ``key`` must be unique and not NULL."""
-    stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
+    next, and so on.  ``key`` must be unique and not NULL.
+
+    Rows are range-partitioned by ``key`` into buckets of about
+    ``target_rows`` (the sampled bounds balance the buckets whatever the key
+    distribution), numbered within each bucket, and shifted by the running
+    total of the bucket sizes."""
+    total = df.count()
+    if total == 0:
         return df.withColumn(rank_col, F.lit(None).cast("bigint"))
-    buckets = max(1, -(-stats["n"] // target_rows))
-    width = max(1, -(-(stats["hi"] - stats["lo"] + 1) // buckets))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(key) - F.lit(stats["lo"])) / F.lit(width)).cast("bigint"))
+    checkpoint_dir(df.sparkSession)
+    buckets = max(1, -(-total // target_rows))
+    # The checkpoint fixes each row's bucket for the jobs below.
+    bucketed = (
+        df.repartitionByRange(buckets, F.col(key)).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
+    )
     sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # The bucket table has at most ``buckets`` rows, so one window over it is cheap.
     offsets = sizes.select(

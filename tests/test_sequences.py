@@ -27,3 +27,14 @@ def test_previous_value_with_a_hot_key(spark, chunk_rows):
         expected[seq] = (last.get(key), key not in last)
         last[key] = value
     assert got == expected
+
+
+@pytest.mark.parametrize("target_rows", [3, 50, 10_000])
+def test_ranks_follow_the_key_for_clustered_keys(spark, target_rows):
+    from millrace.operators.keys import rank_by
+
+    # Keys clustered at both ends of a wide range.
+    keys = list(range(1, 60)) + [10**12 + k for k in range(40)] + [5 * 10**11]
+    df = spark.createDataFrame([(k,) for k in keys], "seq bigint").repartition(7)
+    got = {r.seq: r.rank for r in rank_by(df, "seq", "rank", target_rows).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
