@@ -9,6 +9,7 @@ combination instead of one per order; the grouping by names happens last.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -112,8 +113,6 @@ def report_monthly(t: Tables, as_of: dt.date) -> Report:
 def parse_report_date(text: str) -> dt.date:
     """A typed-in report bound: trimmed, year-month-day with four year digits
     and one or two month and day digits, and a real calendar date."""
-    import re
-
     cleaned = text.strip()
     match = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", cleaned)
     if not match:
@@ -137,5 +136,5 @@ def daily_production_history(t: Tables) -> DataFrame:
 
 def production_report_ci(t: Tables, start: dt.date, end: dt.date) -> DataFrame:
     """The report with product and plant names grouped ignoring case and
-    accents (``UNICODE_CI_AI``), as the source database compared them."""
+    accents (``UNICODE_CI_AI``), as the operational database compared them."""
     return production_report(t, start, end, collation="UNICODE_CI_AI")

@@ -1,7 +1,7 @@
 """Encryption of supplier phone numbers.
 
 The phone is encrypted with AES-128 in ECB mode with PKCS#7 padding, as the
-source database's ``AES_ENCRYPT`` does with its default settings.  That
+operational database's AES encryption does with its default settings.  That
 function folds a key of any length into 16 bytes by XOR-ing byte ``i`` into
 position ``i mod 16``; the same fold is applied here, once, on the driver,
 since the key is a parameter and not data.  Encryption itself runs in the
@@ -24,7 +24,7 @@ def fold_key(key: bytes | str, size: int = 16) -> bytes:
 
 
 # Cipher modes with their padding: ECB with PKCS#7 padding matches ciphertexts
-# made by the source database; GCM is authenticated and gives a different
+# made by the operational database; GCM is authenticated and gives a different
 # ciphertext each time, for data that no other system has to match.
 PADDING = {"ECB": "PKCS", "GCM": "NONE"}
 

@@ -39,7 +39,9 @@ def tables(spark, sf0001):
 
 def test_completions_stream_equals_batch_across_restart(spark, tables, sf0001, scratch):
     land(sf0001, scratch, "status_events", upto=2)
-    stream = lambda: feeds.feed_stream(spark, scratch, "status_events", max_files_per_trigger=1)
+    def stream():
+        return feeds.feed_stream(spark, scratch, "status_events", max_files_per_trigger=1)
+
     completions.CompletionStream(spark, tables, f"{scratch}/job").run(stream())
     land(sf0001, scratch, "status_events")
     got = completions.CompletionStream(spark, tables, f"{scratch}/job").run(stream())
@@ -49,7 +51,9 @@ def test_completions_stream_equals_batch_across_restart(spark, tables, sf0001, s
 
 def test_order_intake_equals_batch(spark, tables, sf0001, scratch):
     land(sf0001, scratch, "order_requests", upto=1)
-    stream = lambda: feeds.feed_stream(spark, scratch, "order_requests", max_files_per_trigger=1)
+    def stream():
+        return feeds.feed_stream(spark, scratch, "order_requests", max_files_per_trigger=1)
+
     intake.run_order_intake(spark, tables, stream(), f"{scratch}/job")
     land(sf0001, scratch, "order_requests")
     got, orders = intake.run_order_intake(spark, tables, stream(), f"{scratch}/job")
@@ -62,7 +66,9 @@ def test_order_intake_equals_batch(spark, tables, sf0001, scratch):
 
 def test_purchase_intake_equals_batch(spark, tables, sf0001, scratch):
     land(sf0001, scratch, "purchase_requests", upto=3)
-    stream = lambda: feeds.feed_stream(spark, scratch, "purchase_requests", max_files_per_trigger=1)
+    def stream():
+        return feeds.feed_stream(spark, scratch, "purchase_requests", max_files_per_trigger=1)
+
     intake.run_purchase_intake(spark, tables, stream(), f"{scratch}/job")
     land(sf0001, scratch, "purchase_requests")
     got, after = intake.run_purchase_intake(spark, tables, stream(), f"{scratch}/job")
@@ -84,7 +90,9 @@ def test_adjustment_intake_equals_batch(spark, tables, sf0001, scratch):
 
 def test_completion_requests_equal_batch(spark, tables, sf0001, scratch):
     land(sf0001, scratch, "id_requests", upto=2)
-    stream = lambda: feeds.feed_stream(spark, scratch, "id_requests", max_files_per_trigger=1)
+    def stream():
+        return feeds.feed_stream(spark, scratch, "id_requests", max_files_per_trigger=1)
+
     intake.run_completion_requests(spark, tables, stream(), f"{scratch}/job")
     land(sf0001, scratch, "id_requests")
     got, after = intake.run_completion_requests(spark, tables, stream(), f"{scratch}/job")
