@@ -104,7 +104,7 @@ def transitions_after(
     known orders, each at most once; ``prior`` holds ``order_id, last_status``
     for orders that had events before.  An order's first new event takes its
     prior status, or its stored status if it has none.  Returns the
-    completions and ``prior`` updated with each order's latest status.
+    completions and ``order_id, last_status`` of the orders the batch changed.
     """
     known = events.select("seq", "event_ts", "order_id", normalize_status("new_status").alias("new_status")).join(
         facts, "order_id"
@@ -129,8 +129,7 @@ def transitions_after(
     )
     completions = completions_of(moves)
     latest = known.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("last_status"))
-    updated = prior.join(latest.select("order_id"), "order_id", "left_anti").unionByName(latest)
-    return completions, updated
+    return completions, latest
 
 
 def merge_latest_status(t: Tables, events: DataFrame, transitions: DataFrame | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Completions read from the status feed as a stream.
 
-Each micro-batch takes the orders' last statuses committed by the previous
-micro-batch (see ``BatchStore``), finds the events that enter Completed with
-window functions over the batch, and commits the completions and the
-updated statuses together.  A replayed micro-batch reads the same earlier
+Each micro-batch takes the orders' last statuses committed by earlier
+micro-batches (see ``KeyedState``), finds the events that enter Completed
+with window functions over the batch, and commits the completions and the
+statuses of the orders it touched together.  A replayed micro-batch reads the same earlier
 state and overwrites the same output partition, so no completion is lost or
 repeated after a restart.  Rows at or below the highest seq already seen are
 replays and are skipped; the feed delivers events in seq order.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.posting import order_facts, transitions_after
-from millrace.streaming.state import BatchStore
+from millrace.streaming.state import BatchStore, KeyedState
 from millrace.tables import Tables
 
 COMPLETION_SCHEMA = T.StructType(
@@ -36,16 +36,12 @@ ORDER_STATUS_SCHEMA = T.StructType(
 class CompletionStream:
     """Completion tracking with its state and outputs under ``root``."""
 
-    def __init__(self, spark: SparkSession, t: Tables, root: str):
+    def __init__(self, spark: SparkSession, t: Tables, root: str, compact_every: int = 20):
         self.spark = spark
         self.facts = order_facts(t)
         self.root = root.rstrip("/")
         self.store = BatchStore(spark, f"{self.root}/store")
-
-    def _prior(self, prev: int | None) -> DataFrame:
-        if prev is None:
-            return self.spark.createDataFrame([], ORDER_STATUS_SCHEMA)
-        return self.spark.read.schema(ORDER_STATUS_SCHEMA).parquet(f"{self.store._state_dir(prev)}/order_status")
+        self.statuses = KeyedState(self.store, "order_status", ORDER_STATUS_SCHEMA, "order_id", compact_every)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
@@ -55,9 +51,9 @@ class CompletionStream:
         if s["last_seq"] is not None:
             fresh = fresh.filter(F.col("seq") > F.lit(s["last_seq"]))
         fresh = fresh.persist()
-        completions, prior = transitions_after(self.facts, fresh, self._prior(prev))
+        completions, changed = transitions_after(self.facts, fresh, self.statuses.read(batch_id))
         store.write_output(batch_id, "completions", completions)
-        store.write_state(batch_id, "order_status", prior)
+        self.statuses.write(batch_id, changed)
         top = fresh.agg(F.max("seq")).first()[0]
         last = s["last_seq"]
         store.write_scalars(batch_id, {"last_seq": top if last is None else (last if top is None else max(top, last))})

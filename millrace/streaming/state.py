@@ -80,3 +80,57 @@ class BatchStore:
             return dict(defaults)
         row = self.read_state(batch_id, "scalars").first()
         return {k: (row[k] if k in row.asDict() else v) for k, v in defaults.items()}
+
+
+class KeyedState:
+    """Latest value per key, kept as each micro-batch's changes plus a
+    compacted base every ``compact_every`` batches.
+
+    A micro-batch writes only the keys it changed, so its write is
+    proportional to the batch rather than to all keys ever seen; reading
+    takes the latest committed base and the committed changes after it.
+    """
+
+    def __init__(self, store: BatchStore, name: str, schema: T.StructType, key: str, compact_every: int = 20):
+        self.store = store
+        self.name = name
+        self.schema = schema
+        self.key = key
+        self.compact_every = compact_every
+
+    def _bases(self, before: int) -> list[int]:
+        out = []
+        for batch_id in self.store.committed():
+            if batch_id < before and fs.exists(self.store.spark, f"{self.store._state_dir(batch_id)}/{self.name}_base/_SUCCESS"):
+                out.append(batch_id)
+        return out
+
+    def read(self, before: int) -> DataFrame:
+        """The latest value of every key as of the committed batches before ``before``."""
+        spark = self.store.spark
+        bases = self._bases(before)
+        since = bases[-1] if bases else -1
+        parts = []
+        if bases:
+            base = spark.read.schema(self.schema).parquet(f"{self.store._state_dir(since)}/{self.name}_base")
+            parts.append(base.withColumn("batch_id", F.lit(since).cast("bigint")))
+        changes = self.store.read_output(f"{self.name}_changes", self.schema, before=before).filter(
+            F.col("batch_id") > F.lit(since)
+        )
+        parts.append(changes)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        values = [c for c in self.schema.names if c != self.key]
+        latest = rows.groupBy(self.key).agg(
+            *[F.max_by(F.col(c), F.col("batch_id")).alias(c) for c in values]
+        )
+        return latest.select(*self.schema.names)
+
+    def write(self, batch_id: int, changed: DataFrame) -> None:
+        """Record the batch's changed keys; every ``compact_every`` batches
+        also write the compacted base, before the batch commits."""
+        self.store.write_output(batch_id, f"{self.name}_changes", changed.select(*self.schema.names))
+        if (batch_id + 1) % self.compact_every == 0:
+            current = self.read(batch_id)
+            mine = self.store.read_batch_output(f"{self.name}_changes", self.schema, batch_id)
+            base = current.join(mine.select(self.key), self.key, "left_anti").unionByName(mine)
+            self.store.write_state(batch_id, f"{self.name}_base", base)

@@ -10,8 +10,10 @@ Spark does for several inputs -- has passed it; a row that arrives below the
 watermark is late, is dropped and counted.  When the stream has
 delivered everything, ``drain`` applies the movements still held.
 
-State lives in the job's own folder, one committed snapshot per micro-batch
-(see ``BatchStore``), so a replayed batch recomputes the same result.
+State lives in the job's own folder: balances and held movements as one
+committed snapshot per micro-batch (see ``BatchStore``), order statuses as
+each batch's changes with periodic compaction (see ``KeyedState``), so a
+replayed batch recomputes the same result.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from millrace.operators.posting import (
 from millrace.operators.requests import judge_adjustments, judge_purchase_requests
 from millrace.session import cut_lineage
 from millrace.sources import fs
-from millrace.streaming.state import BatchStore
+from millrace.streaming.state import BatchStore, KeyedState
 from millrace.tables import Tables
 
 FEEDS = ("status", "purchase", "adjustment")
@@ -89,9 +91,12 @@ class StockStream:
     allowance: dt.timedelta = dt.timedelta(days=3)
     chunk_rows: int = CHUNK_ROWS
 
+    compact_every: int = 20
+
     def __post_init__(self) -> None:
         self.store = BatchStore(self.spark, f"{self.root}/store")
         self.facts = order_facts(self.tables)
+        self.statuses = KeyedState(self.store, "order_status", ORDER_STATUS_SCHEMA, "order_id", self.compact_every)
 
     # -- state -----------------------------------------------------------------
     def _scalars(self, prev: int | None) -> dict:
@@ -112,11 +117,6 @@ class StockStream:
             return self.spark.createDataFrame([], MOVEMENT_SCHEMA)
         return self.spark.read.schema(MOVEMENT_SCHEMA).parquet(f"{self.store._state_dir(prev)}/pending")
 
-    def _order_status(self, prev: int | None) -> DataFrame:
-        if prev is None:
-            return self.spark.createDataFrame([], ORDER_STATUS_SCHEMA)
-        return self.spark.read.schema(ORDER_STATUS_SCHEMA).parquet(f"{self.store._state_dir(prev)}/order_status")
-
     # -- one micro-batch --------------------------------------------------------
     def _completions(self, events: DataFrame, order_status: DataFrame) -> tuple[DataFrame, DataFrame]:
         return transitions_after(self.facts, events, order_status, self.chunk_rows)
@@ -198,7 +198,7 @@ class StockStream:
         if watermark is not None:
             late_rows = fresh.filter(F.unix_micros("event_ts") < F.lit(watermark)).count()
             fresh = fresh.filter(F.unix_micros("event_ts") >= F.lit(watermark))
-        movements, order_status = self._movements(fresh, self._order_status(prev))
+        movements, changed_statuses = self._movements(fresh, self.statuses.read(batch_id))
         pending = cut_lineage(self._pending(prev).unionByName(movements))
         after = {}
         for feed in FEEDS:
@@ -216,7 +216,7 @@ class StockStream:
             held = pending
         store.write_state(batch_id, "balances", balances)
         store.write_state(batch_id, "pending", held)
-        store.write_state(batch_id, "order_status", order_status)
+        self.statuses.write(batch_id, changed_statuses)
         scalars = {"late_rows": int(s["late_rows"] or 0) + late_rows}
         for feed in FEEDS:
             last = s[f"last_seq_{feed}"]

@@ -37,14 +37,16 @@ def tables(spark, sf0001):
     return read_tables(spark, sf0001)
 
 
-def test_completions_stream_equals_batch_across_restart(spark, tables, sf0001, scratch):
-    land(sf0001, scratch, "status_events", upto=2)
+@pytest.mark.parametrize("compact_every", [1, 3])
+def test_completions_stream_equals_batch_across_restart(spark, tables, sf0001, scratch, compact_every):
+    land(sf0001, scratch, "status_events", pieces=6, upto=2)
+
     def stream():
         return feeds.feed_stream(spark, scratch, "status_events", max_files_per_trigger=1)
 
-    completions.CompletionStream(spark, tables, f"{scratch}/job").run(stream())
-    land(sf0001, scratch, "status_events")
-    got = completions.CompletionStream(spark, tables, f"{scratch}/job").run(stream())
+    completions.CompletionStream(spark, tables, f"{scratch}/job", compact_every).run(stream())
+    land(sf0001, scratch, "status_events", pieces=6)
+    got = completions.CompletionStream(spark, tables, f"{scratch}/job", compact_every).run(stream())
     want = posting.completion_transitions(tables, read_table(spark, sf0001, "status_events"))
     assert_same_rows(spark_rows(got), spark_rows(want), context="completions")
 
@@ -107,7 +109,7 @@ def test_stock_levels_stream_equals_ledger(spark, tables, sf0001, scratch):
         land(sf0001, scratch, name, upto=2)
 
     def run():
-        job = stock.StockStream(spark, tables, f"{scratch}/job")
+        job = stock.StockStream(spark, tables, f"{scratch}/job", compact_every=2)
         job.run(
             stock.unified_feed(
                 feeds.feed_stream(spark, scratch, "status_events", 1),
