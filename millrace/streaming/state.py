@@ -88,15 +88,25 @@ class KeyedState:
 
     A micro-batch writes only the keys it changed, so its write is
     proportional to the batch rather than to all keys ever seen; reading
-    takes the latest committed base and the committed changes after it.
+    takes the latest committed base (or ``initial`` before the first one)
+    and the committed changes after it.
     """
 
-    def __init__(self, store: BatchStore, name: str, schema: T.StructType, key: str, compact_every: int = 20):
+    def __init__(
+        self,
+        store: BatchStore,
+        name: str,
+        schema: T.StructType,
+        key: str | list[str],
+        compact_every: int = 20,
+        initial: DataFrame | None = None,
+    ):
         self.store = store
         self.name = name
         self.schema = schema
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.compact_every = compact_every
+        self.initial = initial
 
     def _bases(self, before: int) -> list[int]:
         out = []
@@ -114,15 +124,16 @@ class KeyedState:
         if bases:
             base = spark.read.schema(self.schema).parquet(f"{self.store._state_dir(since)}/{self.name}_base")
             parts.append(base.withColumn("batch_id", F.lit(since).cast("bigint")))
-        changes = self.store.read_output(f"{self.name}_changes", self.schema, before=before).filter(
-            F.col("batch_id") > F.lit(since)
+        elif self.initial is not None:
+            parts.append(self.initial.select(*self.schema.names).withColumn("batch_id", F.lit(-1).cast("bigint")))
+        parts.append(
+            self.store.read_output(f"{self.name}_changes", self.schema, before=before).filter(
+                F.col("batch_id") > F.lit(since)
+            )
         )
-        parts.append(changes)
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        values = [c for c in self.schema.names if c != self.key]
-        latest = rows.groupBy(self.key).agg(
-            *[F.max_by(F.col(c), F.col("batch_id")).alias(c) for c in values]
-        )
+        values = [c for c in self.schema.names if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(*[F.max_by(F.col(c), F.col("batch_id")).alias(c) for c in values])
         return latest.select(*self.schema.names)
 
     def write(self, batch_id: int, changed: DataFrame) -> None:
@@ -132,5 +143,5 @@ class KeyedState:
         if (batch_id + 1) % self.compact_every == 0:
             current = self.read(batch_id)
             mine = self.store.read_batch_output(f"{self.name}_changes", self.schema, batch_id)
-            base = current.join(mine.select(self.key), self.key, "left_anti").unionByName(mine)
+            base = current.join(mine.select(*self.keys), self.keys, "left_anti").unionByName(mine)
             self.store.write_state(batch_id, f"{self.name}_base", base)

@@ -10,9 +10,9 @@ Spark does for several inputs -- has passed it; a row that arrives below the
 watermark is late, is dropped and counted.  When the stream has
 delivered everything, ``drain`` applies the movements still held.
 
-State lives in the job's own folder: balances and held movements as one
-committed snapshot per micro-batch (see ``BatchStore``), order statuses as
-each batch's changes with periodic compaction (see ``KeyedState``), so a
+State lives in the job's own folder: held movements as one committed
+snapshot per micro-batch (see ``BatchStore``), balances and order statuses
+as each batch's changes with periodic compaction (see ``KeyedState``), so a
 replayed batch recomputes the same result.
 """
 
@@ -52,6 +52,13 @@ MOVEMENT_SCHEMA = T.StructType(
     ]
 )
 LEDGER_SCHEMA = T.StructType(list(MOVEMENT_SCHEMA.fields) + [T.StructField("balance_after", T.IntegerType())])
+BALANCE_SCHEMA = T.StructType(
+    [
+        T.StructField("item_type", T.StringType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("stock_quantity", T.IntegerType()),
+    ]
+)
 ORDER_STATUS_SCHEMA = T.StructType(
     [T.StructField("order_id", T.LongType()), T.StructField("last_status", T.StringType())]
 )
@@ -97,6 +104,14 @@ class StockStream:
         self.store = BatchStore(self.spark, f"{self.root}/store")
         self.facts = order_facts(self.tables)
         self.statuses = KeyedState(self.store, "order_status", ORDER_STATUS_SCHEMA, "order_id", self.compact_every)
+        self.balances = KeyedState(
+            self.store,
+            "balances",
+            BALANCE_SCHEMA,
+            ["item_type", "item_id"],
+            self.compact_every,
+            initial=stock_levels(self.tables),
+        )
 
     # -- state -----------------------------------------------------------------
     def _scalars(self, prev: int | None) -> dict:
@@ -107,11 +122,6 @@ class StockStream:
         }
         return self.store.read_scalars(prev, defaults)
 
-    def _balances(self, prev: int | None) -> DataFrame:
-        if prev is None:
-            return stock_levels(self.tables)
-        return self.store.read_state(prev, "balances")
-
     def _pending(self, prev: int | None) -> DataFrame:
         if prev is None:
             return self.spark.createDataFrame([], MOVEMENT_SCHEMA)
@@ -205,16 +215,16 @@ class StockStream:
             seen = stats[feed]["ts"] if feed in stats else None
             known = before[feed]
             after[feed] = seen if known is None else (known if seen is None else max(known, seen))
-        balances = self._balances(prev)
         cutoff = self._watermark(after)
         if cutoff is not None:
             ready = pending.filter(F.unix_micros("event_ts") < F.lit(cutoff))
             held = pending.filter(F.unix_micros("event_ts") >= F.lit(cutoff))
-            ledger, balances = self._apply(ready, balances)
+            ledger, balances = self._apply(ready, self.balances.read(batch_id))
             store.write_output(batch_id, "ledger", ledger)
+            moved = ready.select("item_type", "item_id").distinct()
+            self.balances.write(batch_id, balances.join(moved, ["item_type", "item_id"], "left_semi"))
         else:
             held = pending
-        store.write_state(batch_id, "balances", balances)
         store.write_state(batch_id, "pending", held)
         self.statuses.write(batch_id, changed_statuses)
         scalars = {"late_rows": int(s["late_rows"] or 0) + late_rows}
@@ -248,7 +258,8 @@ class StockStream:
         s = self._scalars(last)
         path = f"{self.root}/final/{-1 if last is None else last:012d}"
         if not fs.exists(self.spark, f"{path}/balances/_SUCCESS"):
-            ledger_tail, balances = self._apply(self._pending(last), self._balances(last))
+            current = self.balances.read(-1 if last is None else last + 1)
+            ledger_tail, balances = self._apply(self._pending(last), current)
             ledger_tail.write.mode("overwrite").parquet(f"{path}/ledger_tail")
             balances.write.mode("overwrite").parquet(f"{path}/balances")
         ledger = (
