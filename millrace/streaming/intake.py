@@ -1,9 +1,9 @@
 """Typed-in requests processed continuously with ``foreachBatch``.
 
 Each micro-batch is checked and applied exactly like the batch job over the
-same rows, starting from the state the previous micro-batch committed: the
+same rows, starting from the state earlier micro-batches committed: the
 last key handed out, the highest seq seen, and for completions the orders
-already requested and the current stock.  Requests arrive in seq order, so
+already requested and the current stock (kept as each batch's changes).  Requests arrive in seq order, so
 a row at or below the highest seq seen is a replay and is skipped, and new
 keys keep increasing with seq.
 """
@@ -20,7 +20,7 @@ from millrace.operators import requests
 from millrace.operators.keys import max_key
 from millrace.operators.posting import complete_orders
 from millrace.schema import COMPLETED
-from millrace.streaming.state import BatchStore
+from millrace.streaming.state import BatchStore, KeyedState
 from millrace.tables import Tables
 
 ORDER_OUTCOMES = T.StructType(
@@ -168,20 +168,36 @@ def run_adjustment_intake(spark: SparkSession, t: Tables, stream: DataFrame, roo
     return outcomes, t.with_tables(materials=requests.add_material_stock(t.materials, deltas))
 
 
+def _stock_changed(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    """Rows of ``after`` whose stock differs from ``before``."""
+    old = before.select(key, F.col("stock_quantity").alias("_old"))
+    return (
+        after.join(old, key, "left")
+        .filter(~F.col("stock_quantity").eqNullSafe(F.col("_old")))
+        .select(*after.columns)
+    )
+
+
 def run_completion_requests(
-    spark: SparkSession, t: Tables, stream: DataFrame, root: str, chunk_rows: int | None = None
+    spark: SparkSession,
+    t: Tables,
+    stream: DataFrame,
+    root: str,
+    chunk_rows: int | None = None,
+    compact_every: int = 20,
 ) -> tuple[DataFrame, Tables]:
     """Complete streamed order-completion requests and post stock, in seq
     order across micro-batches.  Each batch starts from the stock and the
-    set of requested orders committed by the previous one."""
+    set of requested orders committed by earlier ones; it records only the
+    products and materials whose stock it changed."""
     store = BatchStore(spark, f"{root}/store")
     orders = t.production_orders.distinct()
     requested_schema = T.StructType([T.StructField("order_id", T.LongType())])
+    products = KeyedState(store, "products", t.products.schema, "product_id", compact_every, initial=t.products)
+    materials = KeyedState(store, "materials", t.materials.schema, "material_id", compact_every, initial=t.materials)
 
-    def current(prev: int | None) -> Tables:
-        if prev is None:
-            return t.with_tables(production_orders=orders)
-        done = store.read_output("requested", requested_schema, before=prev + 1).select("order_id").distinct()
+    def current(before: int) -> Tables:
+        done = store.read_output("requested", requested_schema, before=before).select("order_id").distinct()
         done = done.withColumn("_done", F.lit(True))
         marked = (
             orders.join(done, "order_id", "left")
@@ -189,16 +205,14 @@ def run_completion_requests(
             .select(*orders.columns)
         )
         return t.with_tables(
-            production_orders=marked,
-            products=store.read_state(prev, "products"),
-            materials=store.read_state(prev, "materials"),
+            production_orders=marked, products=products.read(before), materials=materials.read(before)
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev = store.previous(batch_id)
         s = store.read_scalars(prev, {"last_seq": None})
         fresh = _fresh(batch.filter(F.col("request_type") == "complete_order"), s["last_seq"]).persist()
-        before = current(prev)
+        before = current(batch_id)
         kwargs = {"chunk_rows": chunk_rows} if chunk_rows else {}
         after, outcomes = complete_orders(before, fresh, **kwargs)
         store.write_output(batch_id, "outcomes", outcomes)
@@ -207,14 +221,13 @@ def run_completion_requests(
             "requested",
             outcomes.filter(F.col("outcome").isin("applied", "unchanged")).select("order_id").distinct(),
         )
-        store.write_state(batch_id, "products", after.products)
-        store.write_state(batch_id, "materials", after.materials)
+        products.write(batch_id, _stock_changed(after.products, before.products, "product_id"))
+        materials.write(batch_id, _stock_changed(after.materials, before.materials, "material_id"))
         store.write_scalars(batch_id, {"last_seq": _max_seq(fresh, s["last_seq"])})
         store.commit(batch_id)
         fresh.unpersist()
 
     _run(stream, f"{root}/checkpoint", handle)
     outcomes = store.read_output("outcomes", COMPLETION_OUTCOMES).drop("batch_id")
-    final = current(store.latest())
-    return outcomes, final
-
+    last = store.latest()
+    return outcomes, current(-1 if last is None else last + 1)
