@@ -38,17 +38,6 @@ def order_facts(t: Tables) -> DataFrame:
     )
 
 
-def applicable_events(t: Tables, events: DataFrame) -> DataFrame:
-    """Events once each (replays are exact copies sharing a seq), for known
-    orders only, with ``new_status`` in its standard spelling."""
-    known = t.production_orders.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-    return (
-        events.distinct()
-        .join(known, "order_id", "left_semi")
-        .withColumn("new_status", normalize_status("new_status"))
-    )
-
-
 def status_transitions(t: Tables, events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every event of a known order, once, with ``old_status``: the stored
     status for the order's first event, the previous event's new status
@@ -136,7 +125,12 @@ def merge_latest_status(t: Tables, events: DataFrame, transitions: DataFrame | N
     """Orders (distinct rows) with the status of their latest event, NULL
     included; orders without events keep their normalized stored status."""
     if transitions is None:
-        latest = applicable_events(t, events).groupBy("order_id").agg(F.max_by("new_status", "seq").alias("_latest"))
+        # Replayed copies do not change the status at the highest seq, and
+        # the left join from the orders drops unknown orders, so one
+        # partially aggregated shuffle of the feed is enough.
+        latest = events.groupBy("order_id").agg(
+            F.max_by(normalize_status("new_status"), F.col("seq")).alias("_latest")
+        )
     else:
         latest = latest_status_of(transitions)
     latest = latest.withColumn("_has_event", F.lit(True))
