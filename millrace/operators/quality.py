@@ -82,14 +82,18 @@ def check_primary_keys(t: Tables) -> DataFrame:
 def check_foreign_keys(t: Tables) -> DataFrame:
     """References to missing parent rows; NULL references are not orphans.
 
-    An anti join per reference; adaptive execution splits a child key that
-    holds a large share of the rows across tasks.
+    The orphan values are found first, from the distinct referenced values
+    (aggregated before the shuffle), and the child rows holding them are then
+    picked with a semi join; when the orphan values are few, adaptive
+    execution broadcasts them after measuring, so the large child table is
+    not shuffled.
     """
     frames = []
     for fk in FOREIGN_KEYS:
         parent = t[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).filter(F.col(fk.column).isNotNull())
         child = t[fk.child].filter(F.col(fk.column).isNotNull())
-        orphans = child.join(parent, fk.column, "left_anti")
+        orphan_values = child.select(fk.column).distinct().join(parent, fk.column, "left_anti")
+        orphans = child.join(orphan_values, fk.column, "left_semi")
         frames.append(
             orphans.select(
                 F.lit(fk.child).alias("table_name"),
