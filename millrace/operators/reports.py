@@ -300,17 +300,19 @@ def order_cycle_times(t: Tables, status_events: DataFrame) -> DataFrame:
     """Hours from an order's first status event to its first completion.
 
     Replayed copies of an event change neither minimum, so the feed is not
-    de-duplicated; events of unknown orders are dropped by a semi join.
+    de-duplicated.  Events are reduced to one row per order before the semi
+    join that drops unknown orders, so the raw feed is shuffled only after
+    map-side aggregation.
     """
     known = t.production_orders.select("order_id")
     per_order = (
-        status_events.join(known, "order_id", "left_semi")
-        .groupBy("order_id")
+        status_events.groupBy("order_id")
         .agg(
             F.min("event_ts").alias("first_event_ts"),
             F.min(F.when(is_completed_status("new_status"), F.col("event_ts"))).alias("completed_ts"),
         )
         .filter(F.col("completed_ts").isNotNull())
+        .join(known, "order_id", "left_semi")
     )
     seconds = F.unix_micros("completed_ts") - F.unix_micros("first_event_ts")
     return per_order.select(
