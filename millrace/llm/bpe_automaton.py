@@ -32,7 +32,7 @@ from millrace.llm.sharing import share, shared_value
 # How byte-level tokenizers split a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A Python worker remembers the encodings of this many different words.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 250_000
 CACHE_WORD_CHARS = 64
 END = 1 << 60
 
@@ -111,7 +111,7 @@ class Automaton:
                 if start:
                     present = known.get((state, token))
                     if present is None:
-                        if len(known) >= 2 * CACHE_WORDS:
+                        if len(known) >= CACHE_WORDS:
                             known.clear()
                         present = known[state, token] = self.has_arc(state, token)
                     if not present:
@@ -153,9 +153,10 @@ class Automaton:
 
         return encode
 
-    def decode(self, packed: bytes) -> str:
-        ids = np.frombuffer(packed, "<u4").tolist()
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+
+def spell(packed: bytes, labels: dict[int, bytes]) -> str:
+    """The text of packed ids: the labels of their arcs, one after another."""
+    return b"".join(map(labels.__getitem__, token_ids(packed))).decode("utf-8", "replace")
 
 
 def load_automaton(path: str) -> Automaton:
@@ -175,12 +176,14 @@ class Codec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.shared = share(spark, load_automaton(path))
+        automaton = load_automaton(path)
+        self.automaton = share(spark, automaton)
+        self.labels = share(spark, automaton.labels)
 
     def encode(self, text: Column) -> Column:
         """Token ids as binary: little-endian unsigned 32-bit integers. Null
         and empty texts give no ids; special tokens in a text keep their id."""
-        shared = self.shared
+        shared = self.automaton
 
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encode = shared_value(shared).encoder()
@@ -191,11 +194,12 @@ class Codec:
 
     def decode(self, ids: Column) -> Column:
         """The text that packed ids spell; null gives an empty text."""
-        shared = self.shared
+        shared = self.labels
 
         def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            labels = shared_value(shared)
             for packed in batches:
-                yield packed.map(shared_value(shared).decode)
+                yield packed.map(lambda ids: spell(ids, labels))
 
         return F.pandas_udf(decoded, "string")(F.coalesce(ids, F.lit(b"")))
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe_automaton, language, mixing, piece_counts, quality, toxicity
+from millrace.llm import bpe_automaton, chunks, jaccard, language, mixing, piece_counts, quality, toxicity, vectors
 
 # Documents with more tokens do not fit the usual context window.
 TOKEN_LIMIT = 4096
@@ -28,6 +28,22 @@ def id_remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate texts that each document belongs to."""
+    return jaccard.near_duplicates(read(spark, folder, "documents"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of each document that an earlier document has."""
+    spans = chunks.repeated_spans(read(spark, folder, "documents"))
+    return spans.withColumnRenamed("first_key", "first_doc_id")
+
+
+def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate embeddings that each vector belongs to."""
+    return vectors.near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
 def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources, by
     name, weigh 1, 2, 3 in turn."""
