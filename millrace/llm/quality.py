@@ -28,6 +28,8 @@ WINDOW = 5
 # Share of a group's rows that the estimate rests on, and concentration steps.
 H_SHARE = 0.75
 STEPS = 4
+# Estimates of up to this many groups are broadcast (about 200 bytes each).
+BROADCAST_GROUPS = 20_000
 # Chance that a regular (normally distributed) text lies beyond the cut-off.
 TAIL = 1e-6
 # Least standard deviation of each statistic. Many groups have no spread at
@@ -159,13 +161,19 @@ def counted(df: DataFrame, key: str, text: str, groups: list[str]) -> DataFrame:
     )
 
 
-def with_distance(rows: DataFrame, model: DataFrame) -> DataFrame:
+def by_group(rows: DataFrame, table: DataFrame, groups: int) -> DataFrame:
+    """Join a table of one row per group. It is broadcast where the number of
+    groups is known to be small, so that large groups are not gathered."""
+    return rows.join(F.broadcast(table) if groups <= BROADCAST_GROUPS else table, "groups")
+
+
+def with_distance(rows: DataFrame, model: DataFrame, groups: int) -> DataFrame:
     """Add ``d2``, each row's squared distance from its group's estimate."""
     names = list(FLOORS)
     x = [F.col(n) for n in names]
     mean = [F.col(f"m{i}") for i in range(len(names))]
     cov = {(i, j): F.col(f"c{i}{j}") for i in range(len(names)) for j in range(i + 1)}
-    return rows.join(model, "groups").withColumn("d2", squared_distance(x, mean, cov)).select(*rows.columns, "d2")
+    return by_group(rows, model, groups).withColumn("d2", squared_distance(x, mean, cov)).select(*rows.columns, "d2")
 
 
 def estimate(rows: DataFrame, correction: float) -> DataFrame:
@@ -179,10 +187,10 @@ def estimate(rows: DataFrame, correction: float) -> DataFrame:
     return rows.groupBy("groups").agg(*aggregates)
 
 
-def closest(rows: DataFrame) -> DataFrame:
+def closest(rows: DataFrame, groups: int) -> DataFrame:
     """The H_SHARE of each group's rows with the smallest ``d2``."""
     limits = rows.groupBy("groups").agg(F.percentile_approx("d2", H_SHARE, 1000).alias("limit"))
-    return rows.join(limits, "groups").where("d2 <= limit").drop("limit")
+    return by_group(rows, limits, groups).where("d2 <= limit").drop("limit")
 
 
 def judge(df: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -212,10 +220,13 @@ def judge(df: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[
             for j in range(i + 1)
         ],
     )
+    model = cut_lineage(model)
+    size = model.count()
     for _ in range(STEPS):
-        model = cut_lineage(estimate(closest(with_distance(regular, model)), spread_correction(H_SHARE)))
+        near = closest(with_distance(regular, model, size), size)
+        model = cut_lineage(estimate(near, spread_correction(H_SHARE)))
     # Groups without any regular text have no estimate and nothing to judge.
-    judged = with_distance(rows.where("not base_failed"), model).unionByName(
+    judged = with_distance(rows.where("not base_failed"), model, size).unionByName(
         rows.where("base_failed").withColumn("d2", F.lit(None).cast("double"))
     )
     return judged.select(
