@@ -32,7 +32,7 @@ def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """Starts and ends of the chunks of a slice of texts."""
     rolling = np.zeros(len(data), np.uint16)
     gear = GEAR[data]
-    for age in range(16):
+    for age in range(min(16, len(data))):
         rolling[age:] += gear[: len(data) - age] << np.uint16(age)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:] = rolling < 65536 // CHUNK_BYTES
