@@ -12,9 +12,7 @@ from millrace.functions.values import (
     is_active_status,
     is_completed_status,
     is_open_status,
-    key_text,
     normalize_status,
-    round_half_away,
     status_key,
 )
 
@@ -23,13 +21,11 @@ __all__ = [
     "is_active_status",
     "is_completed_status",
     "is_open_status",
-    "key_text",
     "normalize_status",
     "parse_amount",
     "parse_signed",
     "parse_unsigned",
     "parse_ymd_date",
-    "round_half_away",
     "status_key",
     "trim_white_space",
 ]

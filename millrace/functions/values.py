@@ -46,13 +46,3 @@ def is_open_status(c: Column | str) -> Column:
 
 def is_completed_status(c: Column | str) -> Column:
     return status_key(c) == COMPLETED.lower()
-
-
-def round_half_away(c: Column | str, places: int = 0) -> Column:
-    """Round half away from zero (``round``; ``bround`` would round to even)."""
-    return F.round(_col(c), places)
-
-
-def key_text(*cols: str) -> Column:
-    """Key of a row in decimal digits; parts of a composite key joined by a comma."""
-    return F.concat_ws(",", *[F.col(c).cast("string") for c in cols])

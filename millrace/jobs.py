@@ -11,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators import maintenance, posting, quality, reports, requests, security
 from millrace.operators import production_report as pr
 from millrace.plans import access, catalog
 from millrace.session import apply_settings, work_path
 from millrace.sources import generate, io
+from millrace.streaming.sequenced import deliver
 from millrace.tables import Tables, read_table, read_tables
 
 # A Wednesday inside the stored order history, so that the daily, weekly and
@@ -104,22 +106,48 @@ def order_cycle_times(spark: SparkSession, path: str) -> DataFrame:
     return reports.order_cycle_times(t, read_table(spark, path, "status_events"))
 
 
-def report_daily(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return pr.report_daily(_tables(spark, path), as_of).production
+def _write_report(spark: SparkSession, report: pr.Report, job: str, destination: str | None) -> DataFrame:
+    """Write ``production`` and the ``stock_summary`` that ends every period
+    report below ``destination``, and return the former in report order."""
+    root = destination or work_path(spark, job)
+    report.production.write.parquet(f"{root}/production")
+    report.stock.write.parquet(f"{root}/stock_summary")
+    return spark.read.parquet(f"{root}/production").orderBy("product_name", "plant_name", F.asc_nulls_last("status"))
 
 
-def report_weekly(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return pr.report_weekly(_tables(spark, path), as_of).production
+def stock_summary(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
+    """Current stock and price of every product, written to ``destination``."""
+    target = destination or work_path(spark, "stock_summary")
+    pr.stock_summary(_tables(spark, path)).write.parquet(target)
+    return spark.read.parquet(target).orderBy("product_id")
 
 
-def report_monthly(spark: SparkSession, path: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return pr.report_monthly(_tables(spark, path), as_of).production
+def report_daily(
+    spark: SparkSession, path: str, as_of: dt.date = DEFAULT_AS_OF, destination: str | None = None
+) -> DataFrame:
+    return _write_report(spark, pr.report_daily(_tables(spark, path), as_of), f"report_daily", destination)
+
+
+def report_weekly(
+    spark: SparkSession, path: str, as_of: dt.date = DEFAULT_AS_OF, destination: str | None = None
+) -> DataFrame:
+    return _write_report(spark, pr.report_weekly(_tables(spark, path), as_of), f"report_weekly", destination)
+
+
+def report_monthly(
+    spark: SparkSession, path: str, as_of: dt.date = DEFAULT_AS_OF, destination: str | None = None
+) -> DataFrame:
+    return _write_report(spark, pr.report_monthly(_tables(spark, path), as_of), f"report_monthly", destination)
 
 
 def report_custom(
-    spark: SparkSession, path: str, start: str = DEFAULT_CUSTOM_RANGE[0], end: str = DEFAULT_CUSTOM_RANGE[1]
+    spark: SparkSession,
+    path: str,
+    start: str = DEFAULT_CUSTOM_RANGE[0],
+    end: str = DEFAULT_CUSTOM_RANGE[1],
+    destination: str | None = None,
 ) -> DataFrame:
-    return pr.report_custom(_tables(spark, path), start, end).production
+    return _write_report(spark, pr.report_custom(_tables(spark, path), start, end), "report_custom", destination)
 
 
 def production_report_ci(
@@ -143,8 +171,11 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _write_changed(spark: SparkSession, t: Tables, names: tuple[str, ...], job: str) -> str:
-    root = work_path(spark, job)
+def _write_changed(
+    spark: SparkSession, t: Tables, names: tuple[str, ...], job: str, destination: str | None = None
+) -> str:
+    """Write changed tables to ``destination``, a new folder."""
+    root = destination or work_path(spark, job)
     io.write_tables(spark, {n: t[n] for n in names}, root)
     return root
 
@@ -161,28 +192,38 @@ def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
     return quality.check_foreign_keys(_tables(spark, path))
 
 
-def _delete_all(spark: SparkSession, path: str, table: str, key: str, op, changed: tuple[str, ...]) -> DataFrame:
+def _delete_all(
+    spark: SparkSession, path: str, table: str, key: str, op, changed: tuple[str, ...], destination: str | None
+) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = op(t, t[table].select(key))
     outcomes = _written(spark, outcomes, f"delete_{table}_outcomes")
-    _write_changed(spark, new, changed, f"delete_{table}")
+    _write_changed(spark, new, changed, f"delete_{table}", destination)
     return outcomes
 
 
-def delete_suppliers(spark: SparkSession, path: str) -> DataFrame:
-    return _delete_all(spark, path, "suppliers", "supplier_id", maintenance.delete_suppliers, ("suppliers", "materials"))
+def delete_suppliers(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
+    return _delete_all(
+        spark, path, "suppliers", "supplier_id", maintenance.delete_suppliers, ("suppliers", "materials"), destination
+    )
 
 
-def delete_products(spark: SparkSession, path: str) -> DataFrame:
-    return _delete_all(spark, path, "products", "product_id", maintenance.delete_products, ("products", "bom"))
+def delete_products(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
+    return _delete_all(
+        spark, path, "products", "product_id", maintenance.delete_products, ("products", "bom"), destination
+    )
 
 
-def delete_materials(spark: SparkSession, path: str) -> DataFrame:
-    return _delete_all(spark, path, "materials", "material_id", maintenance.delete_materials, ("materials", "bom"))
+def delete_materials(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
+    return _delete_all(
+        spark, path, "materials", "material_id", maintenance.delete_materials, ("materials", "bom"), destination
+    )
 
 
-def delete_plants(spark: SparkSession, path: str) -> DataFrame:
-    return _delete_all(spark, path, "plants", "plant_id", maintenance.delete_plants, ("plants",))
+def delete_plants(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
+    return _delete_all(
+        spark, path, "plants", "plant_id", maintenance.delete_plants, ("plants",), destination
+    )
 
 
 def generate_orders(spark: SparkSession, path: str, n: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -202,19 +243,21 @@ def encrypt_supplier_phones(spark: SparkSession, path: str, key: str = DEMO_PHON
     return _written(spark, security.encrypt_supplier_phones(t.suppliers, key), "suppliers_encrypted")
 
 
-def publish_role_datasets(spark: SparkSession, path: str) -> DataFrame:
+def publish_role_datasets(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
     """Write one extract per role and readable dataset; list their columns.
 
     A dataset readable by several roles is computed once, written once, and
     each role's extract is the granted columns of that copy."""
     t = _tables(spark, path)
     report_range = tuple(pr.parse_report_date(x) for x in DEFAULT_CUSTOM_RANGE)
-    root = work_path(spark, "role_datasets")
+    root = destination or work_path(spark, "role_datasets")
+    # Whole datasets stay outside the published folder.
+    staged = work_path(spark, "role_datasets_staged")
     full = {}
     for role in access.ROLES:
         for dataset in access.READ_GRANTS[role]:
             if dataset not in full:
-                target = f"{root}/_full/{dataset}"
+                target = f"{staged}/{dataset}"
                 access.dataset(t, dataset, report_range).write.parquet(target)
                 full[dataset] = spark.read.parquet(target)
     listed = []
@@ -232,37 +275,43 @@ def load_tables(spark: SparkSession, path: str) -> DataFrame:
     return io.load_tables(spark, path, work_path(spark, "loaded_tables"))
 
 
-def snapshot_export(spark: SparkSession, path: str, at: dt.datetime = DEFAULT_SNAPSHOT_AT) -> DataFrame:
-    return io.snapshot_export(_tables(spark, path), work_path(spark, "snapshots"), at)
+def snapshot_export(
+    spark: SparkSession, path: str, at: dt.datetime = DEFAULT_SNAPSHOT_AT, root: str | None = None
+) -> DataFrame:
+    return io.snapshot_export(_tables(spark, path), root or work_path(spark, "snapshots"), at)
 
 
 def write_clustered_tables(spark: SparkSession, path: str) -> DataFrame:
     return io.write_clustered(_tables(spark, path), work_path(spark, "clustered"))
 
 
-def create_orders_from_requests(spark: SparkSession, path: str) -> DataFrame:
+def create_orders_from_requests(
+    spark: SparkSession, path: str, destination: str | None = None
+) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = requests.create_orders(t, read_table(spark, path, "order_requests"))
     outcomes = _written(spark, outcomes, "order_request_outcomes")
-    _write_changed(spark, new, ("production_orders",), "created_orders")
+    _write_changed(spark, new, ("production_orders",), "created_orders", destination)
     return outcomes
 
 
 def record_purchases_from_requests(
-    spark: SparkSession, path: str, as_of: dt.date = DEFAULT_PURCHASE_DATE
+    spark: SparkSession, path: str, as_of: dt.date = DEFAULT_PURCHASE_DATE, destination: str | None = None
 ) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = requests.record_purchases(t, read_table(spark, path, "purchase_requests"), as_of)
     outcomes = _written(spark, outcomes, "purchase_request_outcomes")
-    _write_changed(spark, new, ("purchases", "materials"), "recorded_purchases")
+    _write_changed(spark, new, ("purchases", "materials"), "recorded_purchases", destination)
     return outcomes
 
 
-def adjust_stock_from_requests(spark: SparkSession, path: str) -> DataFrame:
+def adjust_stock_from_requests(
+    spark: SparkSession, path: str, destination: str | None = None
+) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = requests.adjust_stock(t, read_table(spark, path, "stock_adjustments"))
     outcomes = _written(spark, outcomes, "adjustment_outcomes")
-    _write_changed(spark, new, ("materials",), "adjusted_materials")
+    _write_changed(spark, new, ("materials",), "adjusted_materials", destination)
     return outcomes
 
 
@@ -271,18 +320,22 @@ def cost_lookup_from_requests(spark: SparkSession, path: str) -> DataFrame:
     return requests.cost_lookup(t, read_table(spark, path, "id_requests"))
 
 
-def complete_orders_from_requests(spark: SparkSession, path: str) -> DataFrame:
+def complete_orders_from_requests(
+    spark: SparkSession, path: str, destination: str | None = None
+) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = posting.complete_orders(t, read_table(spark, path, "id_requests"))
     outcomes = _written(spark, outcomes, "completion_outcomes")
-    _write_changed(spark, new, ("production_orders", "products", "materials"), "completed_orders")
+    _write_changed(spark, new, ("production_orders", "products", "materials"), "completed_orders", destination)
     return outcomes
 
 
-def post_status_events(spark: SparkSession, path: str) -> DataFrame:
+def post_status_events(
+    spark: SparkSession, path: str, destination: str | None = None
+) -> DataFrame:
     t = _tables(spark, path)
     new, _ = posting.post_status_events(t, read_table(spark, path, "status_events"))
-    root = _write_changed(spark, new, ("production_orders", "products", "materials"), "posted_status_events")
+    root = _write_changed(spark, new, ("production_orders", "products", "materials"), "posted_status_events", destination)
     return posting.stock_levels(_reread(spark, root, new))
 
 
@@ -311,61 +364,67 @@ def stock_movement_ledger(spark: SparkSession, path: str) -> DataFrame:
     return _written(spark, ledger, "stock_ledger")
 
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return work_path(spark, name)
+# The streaming jobs keep checkpoint, state and results below ``root``.  A job
+# started again with the same root goes on where it stopped.  Each run writes
+# the tables it leaves behind to the next folder below ``root/tables``.
 
 
-def stream_completions(spark: SparkSession, path: str) -> DataFrame:
+def stream_completions(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Completions from the status feed read as a stream."""
     from millrace.streaming import completions, feeds
 
     t = _tables(spark, path)
-    job = completions.CompletionStream(spark, t, _stream_root(spark, "stream_completions"))
+    job = completions.CompletionStream(spark, t, root or work_path(spark, "stream_completions"))
     return job.run(feeds.feed_stream(spark, path, "status_events")).select("seq", "order_id", "product_id", "quantity")
 
 
-def stream_order_intake(spark: SparkSession, path: str) -> DataFrame:
+def stream_order_intake(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     from millrace.streaming import feeds, intake
 
     t = _tables(spark, path)
-    root = _stream_root(spark, "stream_order_intake")
-    outcomes, _ = intake.run_order_intake(spark, t, feeds.feed_stream(spark, path, "order_requests"), root)
+    root = root or work_path(spark, "stream_order_intake")
+    outcomes, orders = intake.run_order_intake(spark, t, feeds.feed_stream(spark, path, "order_requests"), root)
+    deliver(root, production_orders=orders)
     return outcomes
 
 
-def stream_purchase_intake(spark: SparkSession, path: str) -> DataFrame:
+def stream_purchase_intake(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     from millrace.streaming import feeds, intake
 
     t = _tables(spark, path)
-    root = _stream_root(spark, "stream_purchase_intake")
-    outcomes, _ = intake.run_purchase_intake(spark, t, feeds.feed_stream(spark, path, "purchase_requests"), root)
+    root = root or work_path(spark, "stream_purchase_intake")
+    outcomes, new = intake.run_purchase_intake(spark, t, feeds.feed_stream(spark, path, "purchase_requests"), root)
+    deliver(root, purchases=new.purchases, materials=new.materials)
     return outcomes
 
 
-def stream_adjustment_intake(spark: SparkSession, path: str) -> DataFrame:
+def stream_adjustment_intake(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     from millrace.streaming import feeds, intake
 
     t = _tables(spark, path)
-    root = _stream_root(spark, "stream_adjustment_intake")
-    outcomes, _ = intake.run_adjustment_intake(spark, t, feeds.feed_stream(spark, path, "stock_adjustments"), root)
+    root = root or work_path(spark, "stream_adjustment_intake")
+    outcomes, new = intake.run_adjustment_intake(spark, t, feeds.feed_stream(spark, path, "stock_adjustments"), root)
+    deliver(root, materials=new.materials)
     return outcomes
 
 
-def stream_completion_requests(spark: SparkSession, path: str) -> DataFrame:
+def stream_completion_requests(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     from millrace.streaming import feeds, intake
 
     t = _tables(spark, path)
-    root = _stream_root(spark, "stream_completion_requests")
-    outcomes, _ = intake.run_completion_requests(spark, t, feeds.feed_stream(spark, path, "id_requests"), root)
+    root = root or work_path(spark, "stream_completion_requests")
+    outcomes, new = intake.run_completion_requests(spark, t, feeds.feed_stream(spark, path, "id_requests"), root)
+    deliver(root, production_orders=new.production_orders, products=new.products, materials=new.materials)
     return outcomes
 
 
-def stream_stock_levels(spark: SparkSession, path: str) -> DataFrame:
+def stream_stock_levels(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Balances kept current from the three feeds read as streams."""
     from millrace.streaming import feeds, stock
 
     t = _tables(spark, path)
-    job = stock.StockStream(spark, t, _stream_root(spark, "stream_stock_levels"))
+    root = root or work_path(spark, "stream_stock_levels")
+    job = stock.StockStream(spark, t, root)
     job.run(
         stock.unified_feed(
             feeds.feed_stream(spark, path, "status_events"),
@@ -373,7 +432,8 @@ def stream_stock_levels(spark: SparkSession, path: str) -> DataFrame:
             feeds.feed_stream(spark, path, "stock_adjustments"),
         )
     )
-    balances, _, _ = job.drain()
+    balances, _, late = job.drain()
+    deliver(root, balances=balances, late_rows=spark.createDataFrame([(late,)], "late_rows long"))
     return balances
 
 

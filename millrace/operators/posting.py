@@ -43,15 +43,11 @@ def status_transitions(t: Tables, events: DataFrame, chunk_rows: int = CHUNK_ROW
     status for the order's first event, the previous event's new status
     after that.
 
-    Events are hash-partitioned by order once; dropping replays (exact
-    copies), joining the order facts and the per-order window all reuse that
-    partitioning, so the feed is shuffled a single time.  A feed larger than
-    one chunk takes the previous status with ``with_previous`` instead, so
-    that an order with a very long history is split over several tasks.
+    Replays (exact copies) are dropped by a hash over all columns, which
+    spreads a long history, and ``with_previous`` splits it over several tasks.
     """
     known = (
         events.select("seq", "event_ts", "order_id", "new_status")
-        .repartition("order_id")
         .distinct()
         .join(order_facts(t), "order_id")
         .withColumn("new_status", normalize_status("new_status"))

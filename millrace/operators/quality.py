@@ -30,13 +30,20 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def checked_columns(table: str) -> list[str]:
+    """Columns whose NULLs this check reports.  NULL keys are the primary-key
+    check's business, except in purchases, where every column is required."""
+    spec = TABLE_SPECS[table]
+    return [c for c in spec.required if table == "purchases" or c not in spec.key]
+
+
 def check_columns(t: Tables) -> DataFrame:
     """NULLs in required columns and strings longer than their limits
     (counted in Unicode code points, white space included)."""
     frames = []
     for name, spec in TABLE_SPECS.items():
         checks = []
-        for column in spec.required:
+        for column in checked_columns(name):
             checks.append(F.when(F.col(column).isNull(), F.struct(F.lit(column).alias("c"), F.lit("not_null").alias("r"))))
         for column, limit in spec.max_length.items():
             checks.append(

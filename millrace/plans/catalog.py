@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import reports
+from millrace.operators.production_report import daily_production_history
 from millrace.tables import Tables
 
 VIEWS = {
@@ -21,38 +22,29 @@ VIEWS = {
     "purchase_history": reports.purchase_history,
 }
 
-# calculate_material_cost(product_id): unit material cost, rounded half away
-# from zero to cents after the sum, 0.00 for a product without bom lines or
-# an unknown id.
+# The functions look their answers up in these views.
+LOOKUPS = {
+    "unit_material_cost": reports.product_material_cost,
+    "daily_production": daily_production_history,
+}
+
+# 0.00 for a product without bom lines or an unknown id.
 COST_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION calculate_material_cost(p_product_id BIGINT)
-RETURNS DECIMAL(10,2)
-RETURN SELECT CAST(COALESCE(ROUND(SUM(b.quantity_required * m.unit_cost), 2), 0) AS DECIMAL(10,2))
-       FROM bom b JOIN materials m ON b.material_id = m.material_id
-       WHERE b.product_id = p_product_id
+CREATE OR REPLACE TEMPORARY FUNCTION calculate_material_cost(id BIGINT) RETURNS DECIMAL(10,2)
+RETURN CAST(coalesce((SELECT max(material_cost) FROM unit_material_cost WHERE product_id = id), 0) AS DECIMAL(10,2))
 """
 
-# production_report(start, end): the production report for orders starting
-# in the range, both ends included, by product name, plant name and status.
+# The daily reports of a range of start dates, both ends included, summed up.
 REPORT_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION production_report(p_start DATE, p_end DATE)
+CREATE OR REPLACE TEMPORARY FUNCTION production_report(first_day DATE, last_day DATE)
 RETURNS TABLE (
     product_name STRING, plant_name STRING, status STRING, total_orders BIGINT,
     total_units_produced BIGINT, total_production_value DECIMAL(38,2))
-RETURN
-    SELECT p.product_name, pl.plant_name,
-           CASE lower(regexp_replace(o.status, '^\\\\p{IsWhite_Space}+|\\\\p{IsWhite_Space}+$', ''))
-               WHEN 'pending' THEN 'Pending' WHEN 'in progress' THEN 'In Progress'
-               WHEN 'completed' THEN 'Completed' ELSE o.status END AS status,
-           COUNT(1) AS total_orders,
-           CAST(SUM(o.quantity) AS BIGINT) AS total_units_produced,
-           CAST(SUM(o.quantity * p.unit_price) AS DECIMAL(38,2)) AS total_production_value
-    FROM (SELECT DISTINCT order_id, product_id, plant_id, quantity, start_date, status
-          FROM production_orders
-          WHERE start_date BETWEEN p_start AND p_end) o
-    JOIN products p ON o.product_id = p.product_id
-    JOIN plants pl ON o.plant_id = pl.plant_id
-    GROUP BY 1, 2, 3
+RETURN FROM daily_production
+|> WHERE report_date >= first_day AND report_date <= last_day
+|> AGGREGATE sum(total_orders) AS orders, sum(total_units_produced) AS units,
+             CAST(sum(total_production_value) AS DECIMAL(38,2)) AS value
+   GROUP BY product_name, plant_name, status
 """
 
 
@@ -65,6 +57,8 @@ def register_sql(spark: SparkSession, t: Tables) -> DataFrame:
     for name, build in VIEWS.items():
         build(t).createOrReplaceTempView(name)
         registered.append((name, "view"))
+    for name, build in LOOKUPS.items():
+        build(t).createOrReplaceTempView(name)
     spark.sql(COST_FUNCTION)
     registered.append(("calculate_material_cost", "function"))
     spark.sql(REPORT_FUNCTION)

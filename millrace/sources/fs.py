@@ -42,3 +42,11 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _fs_and_path(spark, path)
     fs.create(p, True).close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder of this run its final name; the name must be free."""
+    fs, p = _fs_and_path(spark, source)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(to) or not fs.rename(p, to):
+        raise FileExistsError(f"cannot rename {source} to {target}")

@@ -10,6 +10,7 @@ files.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,10 +86,10 @@ def snapshot_name(at: dt.datetime) -> str:
 def snapshot_export(t: Tables, root: str, at: dt.datetime) -> DataFrame:
     """Back up all seven tables, unchanged, under ``root/<yyyyMMdd_HHmmss>``.
 
-    The manifest is written last; if any write fails, the snapshot folder
-    made by this call is removed.  Exporting again with the same ``at``
-    after a failure rewrites the snapshot; once its manifest exists, the
-    snapshot is complete and is returned as it is.
+    The tables are written to a new folder beside it, whose manifest comes
+    last, and the folder takes its name when it is complete.  If any write
+    fails, the new folder is removed, so a snapshot folder is always whole.
+    A snapshot that exists is returned as it is.
     """
     spark = t.plants.sparkSession
     name = snapshot_name(at)
@@ -96,16 +97,14 @@ def snapshot_export(t: Tables, root: str, at: dt.datetime) -> DataFrame:
     if has_manifest(spark, folder):
         manifest = read_manifest(spark, folder)
     else:
-        created = not fs.exists(spark, folder)
-        # A folder without a manifest is what an earlier, failed export of
-        # this same snapshot left behind; its tables are written again.
-        mode = "errorifexists" if created else "overwrite"
+        partial = f"{root.rstrip('/')}/.{name}-{uuid.uuid4().hex}"
         try:
-            manifest = write_tables(spark, dict(t.items()), folder, mode)
+            write_tables(spark, dict(t.items()), partial)
+            fs.rename(spark, partial, folder)
         except Exception:
-            if created:
-                fs.delete_tree(spark, folder)
+            fs.delete_tree(spark, partial)
             raise
+        manifest = read_manifest(spark, folder)
     return manifest.select(F.lit(name).alias("snapshot_name"), "table_name", "row_count")
 
 

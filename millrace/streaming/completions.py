@@ -3,19 +3,18 @@
 Each micro-batch takes the orders' last statuses committed by earlier
 micro-batches (see ``KeyedState``), finds the events that enter Completed
 with window functions over the batch, and commits the completions and the
-statuses of the orders it touched together.  A replayed micro-batch reads the same earlier
-state and overwrites the same output partition, so no completion is lost or
-repeated after a restart.  Rows at or below the highest seq already seen are
-replays and are skipped; the feed delivers events in seq order.
+statuses of the orders it touched together.  Events apply in seq order
+whatever order files land in (see ``SequencedStream``), and a replayed
+micro-batch overwrites its own output, so no completion is lost or repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.posting import order_facts, transitions_after
+from millrace.streaming.sequenced import SequencedStream
 from millrace.streaming.state import BatchStore, KeyedState
 from millrace.tables import Tables
 
@@ -43,31 +42,14 @@ class CompletionStream:
         self.store = BatchStore(spark, f"{self.root}/store")
         self.statuses = KeyedState(self.store, "order_status", ORDER_STATUS_SCHEMA, "order_id", compact_every)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
-        prev = store.previous(batch_id)
-        s = store.read_scalars(prev, {"last_seq": None})
-        fresh = batch.distinct()
-        if s["last_seq"] is not None:
-            fresh = fresh.filter(F.col("seq") > F.lit(s["last_seq"]))
-        fresh = fresh.persist()
-        completions, changed = transitions_after(self.facts, fresh, self.statuses.read(batch_id))
-        store.write_output(batch_id, "completions", completions)
+    def apply(self, events: DataFrame, batch_id: int, scalars: dict) -> dict:
+        completions, changed = transitions_after(self.facts, events, self.statuses.read(batch_id))
+        self.store.write_output(batch_id, "completions", completions)
         self.statuses.write(batch_id, changed)
-        top = fresh.agg(F.max("seq")).first()[0]
-        last = s["last_seq"]
-        store.write_scalars(batch_id, {"last_seq": top if last is None else (last if top is None else max(top, last))})
-        store.commit(batch_id)
-        fresh.unpersist()
+        return {}
 
     def run(self, status_stream: DataFrame) -> DataFrame:
-        query = (
-            status_stream.writeStream.foreachBatch(self.handle)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        SequencedStream(self.store, self.apply, {}).run(status_stream, self.root)
         return self.completions()
 
     def completions(self) -> DataFrame:

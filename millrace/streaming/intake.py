@@ -2,16 +2,14 @@
 
 Each micro-batch is checked and applied exactly like the batch job over the
 same rows, starting from the state earlier micro-batches committed: the
-last key handed out, the highest seq seen, and for completions the orders
-already requested and the current stock (kept as each batch's changes).  Requests arrive in seq order, so
-a row at or below the highest seq seen is a replay and is skipped, and new
-keys keep increasing with seq.
+last key handed out, and for completions the orders already requested and the
+current stock (kept as each batch's changes).  Requests apply in seq order
+whatever order files land in (see ``SequencedStream``), so new keys keep
+increasing with seq.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +18,7 @@ from millrace.operators import requests
 from millrace.operators.keys import max_key
 from millrace.operators.posting import complete_orders
 from millrace.schema import COMPLETED
+from millrace.streaming.sequenced import SequencedStream
 from millrace.streaming.state import BatchStore, KeyedState
 from millrace.tables import Tables
 
@@ -58,51 +57,21 @@ COMPLETION_OUTCOMES = T.StructType(
 STOCK_DELTAS = T.StructType([T.StructField("material_id", T.LongType()), T.StructField("delta", T.LongType())])
 
 
-def _fresh(batch: DataFrame, last_seq: int | None) -> DataFrame:
-    rows = batch.distinct()
-    return rows if last_seq is None else rows.filter(F.col("seq") > F.lit(last_seq))
-
-
-def _max_seq(df: DataFrame, current: int | None) -> int | None:
-    top = df.agg(F.max("seq")).first()[0]
-    if top is None:
-        return current
-    return top if current is None else max(current, top)
-
-
-def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 def run_order_intake(spark: SparkSession, t: Tables, stream: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Create orders from streamed order requests.  Returns the outcomes of
     every request and the orders table with the created orders."""
     store = BatchStore(spark, f"{root}/store")
     base_id = max_key(t.production_orders, "order_id")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = store.previous(batch_id)
-        s = store.read_scalars(prev, {"last_id": base_id, "last_seq": None})
-        fresh = _fresh(batch, s["last_seq"]).persist()
+    def apply(fresh: DataFrame, batch_id: int, s: dict) -> dict:
         new, outcomes = requests.create_orders(t, fresh, s["last_id"])
         created = new.production_orders.filter(F.col("order_id") > F.lit(s["last_id"]))
         store.write_output(batch_id, "outcomes", outcomes)
         store.write_output(batch_id, "created", created)
         made = store.read_batch_output("created", created.schema, batch_id)
-        store.write_scalars(
-            batch_id,
-            {"last_id": max(s["last_id"], max_key(made, "order_id")), "last_seq": _max_seq(fresh, s["last_seq"])},
-        )
-        store.commit(batch_id)
-        fresh.unpersist()
+        return {"last_id": max(s["last_id"], max_key(made, "order_id"))}
 
-    _run(stream, f"{root}/checkpoint", handle)
+    SequencedStream(store, apply, {"last_id": base_id}).run(stream, root)
     outcomes = store.read_output("outcomes", ORDER_OUTCOMES).drop("batch_id")
     created = store.read_output("created", t.production_orders.schema).drop("batch_id")
     return outcomes, t.production_orders.unionByName(created)
@@ -114,10 +83,7 @@ def run_purchase_intake(spark: SparkSession, t: Tables, stream: DataFrame, root:
     store = BatchStore(spark, f"{root}/store")
     base_id = max_key(t.purchases, "purchase_id")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = store.previous(batch_id)
-        s = store.read_scalars(prev, {"last_id": base_id, "last_seq": None})
-        fresh = _fresh(batch, s["last_seq"]).persist()
+    def apply(fresh: DataFrame, batch_id: int, s: dict) -> dict:
         new, outcomes = requests.record_purchases(t, fresh, F.to_date("event_ts"), s["last_id"])
         added = new.purchases.filter(F.col("purchase_id") > F.lit(s["last_id"]))
         store.write_output(batch_id, "outcomes", outcomes)
@@ -126,14 +92,9 @@ def run_purchase_intake(spark: SparkSession, t: Tables, stream: DataFrame, root:
         store.write_output(
             batch_id, "stock_deltas", made.select("material_id", F.col("quantity").cast("bigint").alias("delta"))
         )
-        store.write_scalars(
-            batch_id,
-            {"last_id": max(s["last_id"], max_key(made, "purchase_id")), "last_seq": _max_seq(fresh, s["last_seq"])},
-        )
-        store.commit(batch_id)
-        fresh.unpersist()
+        return {"last_id": max(s["last_id"], max_key(made, "purchase_id"))}
 
-    _run(stream, f"{root}/checkpoint", handle)
+    SequencedStream(store, apply, {"last_id": base_id}).run(stream, root)
     outcomes = store.read_output("outcomes", PURCHASE_OUTCOMES).drop("batch_id")
     added = store.read_output("purchases", t.purchases.schema).drop("batch_id")
     deltas = store.read_output("stock_deltas", STOCK_DELTAS).drop("batch_id")
@@ -145,10 +106,7 @@ def run_adjustment_intake(spark: SparkSession, t: Tables, stream: DataFrame, roo
     """Apply streamed stock adjustments; applied quantities add in any order."""
     store = BatchStore(spark, f"{root}/store")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = store.previous(batch_id)
-        s = store.read_scalars(prev, {"last_seq": None})
-        fresh = _fresh(batch, s["last_seq"]).persist()
+    def apply(fresh: DataFrame, batch_id: int, s: dict) -> dict:
         judged = requests.judge_adjustments(t, fresh)
         store.write_output(batch_id, "outcomes", judged.select("seq", "material_id", "outcome", "reasons"))
         store.write_output(
@@ -158,11 +116,9 @@ def run_adjustment_intake(spark: SparkSession, t: Tables, stream: DataFrame, roo
                 "material_id", F.col("quantity").cast("bigint").alias("delta")
             ),
         )
-        store.write_scalars(batch_id, {"last_seq": _max_seq(fresh, s["last_seq"])})
-        store.commit(batch_id)
-        fresh.unpersist()
+        return {}
 
-    _run(stream, f"{root}/checkpoint", handle)
+    SequencedStream(store, apply, {}).run(stream, root)
     outcomes = store.read_output("outcomes", ADJUSTMENT_OUTCOMES).drop("batch_id")
     deltas = store.read_output("stock_deltas", STOCK_DELTAS).drop("batch_id")
     return outcomes, t.with_tables(materials=requests.add_material_stock(t.materials, deltas))
@@ -208,10 +164,8 @@ def run_completion_requests(
             production_orders=marked, products=products.read(before), materials=materials.read(before)
         )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = store.previous(batch_id)
-        s = store.read_scalars(prev, {"last_seq": None})
-        fresh = _fresh(batch.filter(F.col("request_type") == "complete_order"), s["last_seq"]).persist()
+    def apply(fresh: DataFrame, batch_id: int, s: dict) -> dict:
+        fresh = fresh.filter(F.col("request_type") == "complete_order")
         before = current(batch_id)
         kwargs = {"chunk_rows": chunk_rows} if chunk_rows else {}
         after, outcomes = complete_orders(before, fresh, **kwargs)
@@ -223,11 +177,9 @@ def run_completion_requests(
         )
         products.write(batch_id, _stock_changed(after.products, before.products, "product_id"))
         materials.write(batch_id, _stock_changed(after.materials, before.materials, "material_id"))
-        store.write_scalars(batch_id, {"last_seq": _max_seq(fresh, s["last_seq"])})
-        store.commit(batch_id)
-        fresh.unpersist()
+        return {}
 
-    _run(stream, f"{root}/checkpoint", handle)
+    SequencedStream(store, apply, {}).run(stream, root)
     outcomes = store.read_output("outcomes", COMPLETION_OUTCOMES).drop("batch_id")
     last = store.latest()
     return outcomes, current(-1 if last is None else last + 1)

@@ -22,6 +22,8 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A batch that counts as committed for reading only, see SequencedStream.
+        self.draft: int | None = None
 
     def _state_dir(self, batch_id: int) -> str:
         return f"{self.root}/state/{batch_id:012d}"
@@ -31,7 +33,7 @@ class BatchStore:
         for name in fs.list_dirs(self.spark, f"{self.root}/state"):
             if name.isdigit() and fs.exists(self.spark, f"{self.root}/state/{name}/{COMMIT}"):
                 out.append(int(name))
-        return sorted(out)
+        return sorted(set(out) | ({self.draft} if self.draft is not None else set()))
 
     def previous(self, batch_id: int) -> int | None:
         earlier = [b for b in self.committed() if b < batch_id]

@@ -7,7 +7,7 @@ balance rounded to a whole number after each.  Because feeds arrive out of
 event-time order, a movement is held until the watermark -- the latest event
 time seen minus the lateness allowance, the smallest over the three feeds as
 Spark does for several inputs -- has passed it; a row that arrives below the
-watermark is late, is dropped and counted.  When the stream has
+watermark is late: its movement is dropped and counted.  When the stream has
 delivered everything, ``drain`` applies the movements still held.
 
 State lives in the job's own folder: held movements as one committed
@@ -36,10 +36,12 @@ from millrace.operators.posting import (
 from millrace.operators.requests import judge_adjustments, judge_purchase_requests
 from millrace.session import cut_lineage
 from millrace.sources import fs
+from millrace.streaming.sequenced import SequencedStream
 from millrace.streaming.state import BatchStore, KeyedState
 from millrace.tables import Tables
 
 FEEDS = ("status", "purchase", "adjustment")
+SCALARS = {"late_rows": 0, **{f"max_ts_{f}": None for f in FEEDS}}
 
 MOVEMENT_SCHEMA = T.StructType(
     [
@@ -114,14 +116,6 @@ class StockStream:
         )
 
     # -- state -----------------------------------------------------------------
-    def _scalars(self, prev: int | None) -> dict:
-        defaults = {
-            "late_rows": 0,
-            **{f"last_seq_{f}": None for f in FEEDS},
-            **{f"max_ts_{f}": None for f in FEEDS},
-        }
-        return self.store.read_scalars(prev, defaults)
-
     def _pending(self, prev: int | None) -> DataFrame:
         if prev is None:
             return self.spark.createDataFrame([], MOVEMENT_SCHEMA)
@@ -185,67 +179,40 @@ class StockStream:
             return None
         return min(max_ts[f] for f in FEEDS) - self.allowance // dt.timedelta(microseconds=1)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, fresh: DataFrame, batch_id: int, s: dict) -> dict:
+        """Turn a batch's rows into movements and apply those that no earlier
+        one can precede any more.  Every status event counts for its order,
+        late or not; only late movements are dropped, and they are counted."""
         store = self.store
         prev = store.previous(batch_id)
-        s = self._scalars(prev)
-        batch = batch.persist()
-        fresh_parts = []
-        for feed in FEEDS:
-            part = batch.filter(F.col("feed") == feed).distinct()
-            last = s[f"last_seq_{feed}"]
-            if last is not None:
-                part = part.filter(F.col("seq") > F.lit(last))
-            fresh_parts.append(part)
-        fresh = fresh_parts[0].unionByName(fresh_parts[1]).unionByName(fresh_parts[2]).persist()
-        stats = {
-            r["feed"]: r
-            for r in fresh.groupBy("feed").agg(F.max("seq").alias("top"), F.max(F.unix_micros("event_ts")).alias("ts")).collect()
+        latest = {
+            r["feed"]: r["ts"] for r in fresh.groupBy("feed").agg(F.max(F.unix_micros("event_ts")).alias("ts")).collect()
         }
         before = {f: s[f"max_ts_{f}"] for f in FEEDS}
         watermark = self._watermark(before)
+        movements, changed_statuses = self._movements(fresh, self.statuses.read(batch_id))
         late_rows = 0
         if watermark is not None:
-            late_rows = fresh.filter(F.unix_micros("event_ts") < F.lit(watermark)).count()
-            fresh = fresh.filter(F.unix_micros("event_ts") >= F.lit(watermark))
-        movements, changed_statuses = self._movements(fresh, self.statuses.read(batch_id))
+            movements = cut_lineage(movements)
+            late = F.unix_micros("event_ts") < F.lit(watermark)
+            late_rows = movements.filter(late).select("source", "source_seq").distinct().count()
+            movements = movements.filter(~late)
         pending = cut_lineage(self._pending(prev).unionByName(movements))
-        after = {}
-        for feed in FEEDS:
-            seen = stats[feed]["ts"] if feed in stats else None
-            known = before[feed]
-            after[feed] = seen if known is None else (known if seen is None else max(known, seen))
+        after = {f: max((x for x in (before[f], latest.get(f)) if x is not None), default=None) for f in FEEDS}
         cutoff = self._watermark(after)
-        if cutoff is not None:
-            ready = pending.filter(F.unix_micros("event_ts") < F.lit(cutoff))
-            held = pending.filter(F.unix_micros("event_ts") >= F.lit(cutoff))
-            ledger, balances = self._apply(ready, self.balances.read(batch_id))
-            store.write_output(batch_id, "ledger", ledger)
-            moved = ready.select("item_type", "item_id").distinct()
-            self.balances.write(batch_id, balances.join(moved, ["item_type", "item_id"], "left_semi"))
-        else:
-            held = pending
-        store.write_state(batch_id, "pending", held)
+        # Until every feed has delivered a row, nothing is ready.
+        passed = F.lit(False) if cutoff is None else F.unix_micros("event_ts") < F.lit(cutoff)
+        ready = pending.filter(passed)
+        ledger, balances = self._apply(ready, self.balances.read(batch_id))
+        store.write_output(batch_id, "ledger", ledger)
+        moved = ready.select("item_type", "item_id").distinct()
+        self.balances.write(batch_id, balances.join(moved, ["item_type", "item_id"], "left_semi"))
+        store.write_state(batch_id, "pending", pending.filter(~passed))
         self.statuses.write(batch_id, changed_statuses)
-        scalars = {"late_rows": int(s["late_rows"] or 0) + late_rows}
-        for feed in FEEDS:
-            last = s[f"last_seq_{feed}"]
-            top = stats[feed]["top"] if feed in stats else None
-            scalars[f"last_seq_{feed}"] = top if last is None else (last if top is None else max(last, top))
-            scalars[f"max_ts_{feed}"] = after[feed]
-        store.write_scalars(batch_id, scalars)
-        store.commit(batch_id)
-        fresh.unpersist()
-        batch.unpersist()
+        return {"late_rows": int(s["late_rows"] or 0) + late_rows, **{f"max_ts_{f}": after[f] for f in FEEDS}}
 
     def run(self, stream: DataFrame) -> None:
-        query = (
-            stream.writeStream.foreachBatch(self.handle)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        SequencedStream(self.store, self.apply, SCALARS, FEEDS).run(stream, self.root)
 
     def drain(self) -> tuple[DataFrame, DataFrame, int]:
         """Apply every movement still held; returns final balances, the
@@ -255,8 +222,9 @@ class StockStream:
         without new data reads it back; a drain that failed half way is
         written again."""
         last = self.store.latest()
-        s = self._scalars(last)
-        path = f"{self.root}/final/{-1 if last is None else last:012d}"
+        s = self.store.read_scalars(last, SCALARS)
+        draft = "" if self.store.draft is None else "-draft"
+        path = f"{self.root}/final/{-1 if last is None else last:012d}{draft}"
         if not fs.exists(self.spark, f"{path}/balances/_SUCCESS"):
             current = self.balances.read(-1 if last is None else last + 1)
             ledger_tail, balances = self._apply(self._pending(last), current)

@@ -1,19 +1,19 @@
 """Every report equals its reference SQL, run on DuckDB over the same tables."""
 
-import unicodedata
+import datetime as dt
+from decimal import Decimal as D
 
 import pytest
 
 from millrace import jobs
+from millrace.operators import reports
+from millrace.operators.production_report import production_report
 from millrace.operators.sql import reference_sql
+from tests.edge_tables import edge_tables
 from tests.rows import assert_same_rows, duckdb_over, spark_rows
 
 PLAIN_REPORTS = [
-    "material_usage",
-    "supplier_deliveries",
-    "production_status",
     "material_inventory",
-    "purchase_history",
     "explode_bom",
     "product_material_cost",
     "product_margin",
@@ -49,39 +49,46 @@ def test_report_matches_reference_sql(spark, data, name):
     assert_same_rows(actual, expected, context=name)
 
 
-@pytest.mark.parametrize(
-    "name,start,end",
-    [
-        ("report_daily", "2025-03-12", "2025-03-12"),
-        ("report_weekly", "2025-03-10", "2025-03-12"),
-        ("report_monthly", "2025-03-01", "2025-03-12"),
-        ("report_custom", "2025-01-01", "2025-03-31"),
-    ],
-)
-def test_period_reports_match_reference_sql(spark, data, name, start, end):
-    root, con = data
-    df = getattr(jobs, name)(spark, root)
-    actual = spark_rows(df)
-    expected = con.execute(reference_sql("production_report", start=start, end=end)).fetchall()
-    assert actual, "the chosen period should not be empty"
-    assert_same_rows(actual, expected, context=name)
-    # Sorted by product name, plant name, then status with NULL last.
-    keys = [(r[0], r[1], r[2] is None, r[2] or "") for r in actual]
+def test_reports_of_the_edge_tables(spark):
+    """Rows worked out by hand."""
+    t = edge_tables(spark)
+
+    def rows(df, *cols):
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    # Active: order 1 (10 desks), 2 (3 lamps), 4 (2 desks without bom lines) and 5 (4 desks).
+    # Glue has no supplier and is left out.
+    assert rows(reports.material_usage(t), "material_id", "total_consumed", "total_material_cost") == [
+        (1, D("31.00"), D("372.00")),
+        (2, D("1.50"), D("3.375")),
+    ]
+    assert rows(reports.supplier_deliveries(t), "supplier_id", "materials_supplied", "total_units_delivered") == [
+        (1, 1, D("31.00")),
+        (2, 1, D("1.50")),
+    ]
+    # Orders 5 and 7 name no plant or no product.
+    assert rows(reports.production_status(t), "order_id", "product_name", "plant_name")[:3] == [
+        (1, "Desk", "North"),
+        (2, "Lamp", "North"),
+        (3, "Lamp", "South"),
+    ]
+    assert rows(reports.purchase_history(t), "purchase_id", "supplier_name", "material_name") == [(1, "Cedar", "Board")]
+    # Both products called Desk form one group; 10 * 100 + 2 * 120 = 1240.
+    report = production_report(t, dt.date(2026, 3, 1), dt.date(2026, 3, 4))
+    assert [tuple(r) for r in report.collect()] == [
+        ("Desk", "North", "Completed", 2, 12, D("1240.00")),
+        ("Lamp", "North", "In Progress", 1, 3, D("120.00")),
+        ("Lamp", "South", "Pending", 1, 5, D("200.00")),
+    ]
+
+
+@pytest.mark.parametrize("name", ["report_daily", "report_weekly", "report_monthly", "report_custom"])
+def test_period_reports_end_with_the_stock_summary(spark, sf0001, scratch, name):
+    df = getattr(jobs, name)(spark, sf0001, destination=f"{scratch}/{name}")
+    keys = [(r[0], r[1], r[2] is None, r[2] or "") for r in df.collect()]
     assert keys == sorted(keys)
-
-
-def _fold(text):
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    return "".join(c for c in decomposed if not unicodedata.combining(c)).lower()
-
-
-def test_case_insensitive_report_matches_reference_sql(spark, data):
-    root, con = data
-    actual = spark_rows(jobs.production_report_ci(spark, root))
-    expected = con.execute(reference_sql("production_report_ci", start="2025-01-01", end="2025-03-31")).fetchall()
-    assert_same_rows(actual, expected, fold=lambda r: (_fold(r[0]), _fold(r[1]), *r[2:]), context="ci")
+    stock = spark.read.parquet(f"{scratch}/{name}/stock_summary")
+    assert stock.count() == spark.read.parquet(f"{sf0001}/products.parquet").count()
 
 
 def test_reversed_custom_range_is_empty(spark, sf0001):

@@ -15,8 +15,14 @@ from tests.rows import assert_same_rows, spark_rows
 PIECES = 4
 
 
+@pytest.fixture(autouse=True, params=["in order", "reversed"])
+def landing(request):
+    """Files land by seq, or with the highest seq first."""
+    land.backwards = request.param == "reversed"
+
+
 def land(src_root, dest_root, name, pieces=PIECES, upto=None):
-    """Copy a feed into a folder as several files cut by seq, oldest first."""
+    """Copy a feed into a folder as several files cut by seq."""
     table = pq.read_table(os.path.join(src_root, f"{name}.parquet")).sort_by("seq")
     folder = os.path.join(dest_root, f"{name}.parquet")
     os.makedirs(folder, exist_ok=True)
@@ -25,7 +31,8 @@ def land(src_root, dest_root, name, pieces=PIECES, upto=None):
     for i in range(stop):
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         if not os.path.exists(path):
-            pq.write_table(table.slice(i * size, size), path)
+            piece = pieces - 1 - i if land.backwards else i
+            pq.write_table(table.slice(piece * size, size), path)
             stamp = 1_700_000_000 + i
             os.utime(path, (stamp, stamp))
             time.sleep(0.01)
