@@ -4,6 +4,8 @@ and column pruning reach the Parquet scan."""
 import pytest
 
 from millrace import jobs
+from millrace.operators import production_report
+from millrace.tables import read_tables
 
 REPORTS = [
     "material_usage",
@@ -49,7 +51,7 @@ def test_report_plans_stay_in_the_jvm(spark, sf0001, name):
 
 
 def test_date_range_reaches_the_scan(spark, sf0001):
-    plan = plan_text(jobs.report_monthly(spark, sf0001))
+    plan = plan_text(production_report.report_monthly(read_tables(spark, sf0001), jobs.DEFAULT_AS_OF).production)
     assert "GreaterThanOrEqual(start_date" in plan and "LessThanOrEqual(start_date" in plan
 
 
@@ -58,5 +60,5 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     orders_scan = [line for line in plan.splitlines() if "production_orders" in line and "ReadSchema" in line]
     assert orders_scan
     assert all("start_date" not in line and "plant_id" not in line for line in orders_scan)
-    products_plan = plan_text(jobs.report_daily(spark, sf0001))
+    products_plan = plan_text(production_report.report_daily(read_tables(spark, sf0001), jobs.DEFAULT_AS_OF).production)
     assert "description" not in products_plan
