@@ -15,6 +15,9 @@ Three refinements keep this exact and small:
 * Texts with equal sets are one set.
 
 Sets with a common signature are candidates, and their true similarity decides.
+In a group of sets with a common signature, each is first compared with two
+others, which joins most of what belongs together. Where a group still falls into
+several components, ``rare_shingles`` finds every link between them.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.llm import rare_shingles
 from millrace.llm.components import connected_components
 from millrace.llm.text_arrays import MULTIPLIER, SPACES, byte_table, mix, shingles, slices, words
 from millrace.session import cut_lineage
@@ -147,6 +151,12 @@ def sign_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def among(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which names the bitmap has; a few others may seem to be in it."""
+    bit = (names >> np.uint64(1)) & np.uint64((1 << FILTER_BITS) - 1)
+    return (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def set_contents(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``text`` to ``set, content`` for sets that may be among the wanted ones."""
 
@@ -155,15 +165,23 @@ def set_contents(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
             for _, sets in text_sets(batch.column("text")):
                 different = {set_id(s): s for s in sets if len(s)}
                 names = np.array(list(different), np.uint64)
-                bit = (names >> np.uint64(1)) & np.uint64((1 << FILTER_BITS) - 1)
-                hit = (wanted[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                names = names[hit]
+                names = names[among(names, wanted)]
                 content = pa.array([different[int(n)].tobytes() for n in names], pa.binary())
                 yield pa.RecordBatch.from_pydict({"set": pa.array(names.view(np.int64)), "content": content})
 
     return contents
 
 
+def contents_among(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows ``set, content`` of sets that may be among the wanted ones."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(among(batch.column("set").to_numpy().view(np.uint64), wanted)))
+
+    return keep
+
+
 def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sets have a Jaccard similarity of 0.8 or more."""
     for batch in batches:
@@ -196,7 +214,7 @@ def verified(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 def candidate_pairs(texts: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of sets that share a signature, with the number of
     signatures ``shared``: each set with the first and with the previous one
-    of every group."""
+    of every group. Only ``sized`` pairs can be similar."""
     signed = texts.mapInArrow(sign_sets, "signature long, set long, size int")
     group = Window.partitionBy("signature").orderBy("set")
     item = F.struct("set", "size")
@@ -206,8 +224,22 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     )
     # Similar sets have similar sizes.
     sized = 5 * F.least("size", "other.size") >= 4 * F.greatest("size", "other.size")
-    pairs = near.where(F.col("other.set") != F.col("set")).where(sized)
-    return pairs.groupBy(F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    pairs = near.where(F.col("other.set") != F.col("set"))
+    return pairs.groupBy(F.least("set", "other.set").alias("a"), F.greatest("set", "other.set").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.first(sized).alias("sized")
+    )
+
+
+def open_groups(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """``set, component`` for all sets of the components that some pair connects
+    with another one."""
+    for end in ("a", "b"):
+        named = known.select(F.col("vertex").alias(end), F.col("component").alias(f"component_{end}"))
+        pairs = pairs.join(named, end, "left").withColumn(f"component_{end}", F.coalesce(f"component_{end}", end))
+    ends = F.explode(F.array("component_a", "component_b")).alias("component")
+    touched = pairs.where("component_a != component_b").select(ends).distinct()
+    roots = touched.select(F.col("component").alias("set"), "component")
+    return known.join(touched, "component").select(F.col("vertex").alias("set"), "component").union(roots).distinct()
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -226,17 +258,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     pairs = cut_lineage(candidate_pairs(texts))
     bits = filter_bits(pairs.select(F.explode(F.array("a", "b")).alias("set")))
     contents = cut_lineage(texts.mapInArrow(set_contents(bits), "set long, content binary").dropDuplicates(["set"]))
-    # Most links appear between each set and its likeliest partner. Only pairs
-    # that these leave in different components remain to be compared.
-    likeliest = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("shared"), "a")) == 1
-    ranked = pairs.withColumn("likeliest", likeliest)
-    links = cut_lineage(verified(ranked.where("likeliest"), contents))
-    known = connected_components(links)
-    rest = ranked.where("not likeliest").select("a", "b")
-    for end in ("a", "b"):
-        named = known.select(F.col("vertex").alias(end), F.col("component").alias(f"component_{end}"))
-        rest = rest.join(named, end, "left")
-    apart = rest.where("component_a is null or component_b is null or component_a != component_b")
+    # Most links appear between each set and its likeliest partner.
+    likeliest = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("shared"), "a"))
+    first_pairs = pairs.where("sized").withColumn("rank", likeliest).where("rank = 1")
+    links = cut_lineage(verified(first_pairs, contents))
+    groups = cut_lineage(open_groups(pairs, connected_components(links)))
+    unsettled = contents.mapInArrow(contents_among(filter_bits(groups)), "set long, content binary")
+    apart = cut_lineage(rare_shingles.pairs_between(unsettled, groups))
     links = links.union(cut_lineage(verified(apart, contents)))
     classes = connected_components(links).select(F.col("vertex").alias("set"), "component")
     placed = described.join(classes, "set", "left").withColumn("class", F.coalesce("component", "set"))

@@ -1,0 +1,135 @@
+"""Every pair of similar shingle sets that lie in different groups.
+
+Two sets with a Jaccard similarity of 0.8 or more have at least four fifths of
+either in common. So if all shingles are ranked in one order, the sets share one
+among the first fifth, and one more, of each. With rare shingles ranked first,
+few other sets share one. Sets that do are compared by short parities, which
+never make two sets look more different than they are, so no similar pair is lost.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.session import cut_lineage
+
+# Shingles are counted in this many buckets; the table's size is fixed.
+COUNT_BITS = 22
+# Buckets that are added up together.
+RUN = 1 << 12
+PARITY_WORDS = 16
+# Sets that one task compares with each other; larger groups are split.
+BLOCK = 2_000
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def count_shingles(batches: Batches) -> Batches:
+    """``content`` to ``run, counts``: how many shingles each bucket has."""
+    counts = np.zeros(1 << COUNT_BITS, np.uint32)
+    for batch in batches:
+        for content in batch.column("content"):
+            # A set rarely has two shingles in one bucket; the order may be rough.
+            counts[bucket(np.frombuffer(content.as_buffer(), np.uint64))] += 1
+    runs = counts.reshape(-1, RUN)
+    for i in np.flatnonzero(runs.any(axis=1)).tolist():
+        yield pa.RecordBatch.from_pydict({"run": pa.array([i], pa.int32()), "counts": pa.array([runs[i].tobytes()], pa.binary())})
+
+
+def add_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    total = np.zeros(RUN, np.uint32)
+    for counts in rows["counts"]:
+        total += np.frombuffer(counts, np.uint32)
+    return pd.DataFrame({"run": rows["run"].iloc[:1], "counts": [total.tobytes()]})
+
+
+def shingle_counts(contents: DataFrame) -> np.ndarray:
+    counts = np.zeros((1 << COUNT_BITS) // RUN * RUN, np.uint32).reshape(-1, RUN)
+    runs = contents.select("content").mapInArrow(count_shingles, "run int, counts binary")
+    for row in runs.groupBy("run").applyInPandas(add_counts, "run int, counts binary").toLocalIterator():
+        counts[row["run"]] = np.frombuffer(row["counts"], np.uint32)
+    return counts.reshape(-1)
+
+
+def parity(shingle_set: np.ndarray) -> bytes:
+    """For each of 1,024 cells, whether the set has an odd number of shingles in
+    it. Sets whose parities differ in n cells differ in n shingles at least."""
+    cell = (shingle_set & np.uint64(PARITY_WORDS * 64 - 1)).astype(np.int64)
+    odd = np.bincount(cell, minlength=PARITY_WORDS * 64) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def sign_rare(counts: np.ndarray) -> Callable[[Batches], Batches]:
+    """``set, content`` to a row for each rare shingle that another set may have."""
+
+    def sign(batches: Batches) -> Batches:
+        for batch in batches:
+            signatures, sizes, parities = [np.zeros(0, np.uint64)], [], []
+            for content in batch.column("content"):
+                shingles = np.frombuffer(content.as_buffer(), np.uint64)
+                held = counts[bucket(shingles)]
+                rarest = np.lexsort((shingles, held))[: len(shingles) // 5 + 1]
+                signatures.append(shingles[rarest[held[rarest] > 1]])
+                sizes.append(len(shingles))
+                parities.append(parity(shingles))
+            owner = pa.array(np.repeat(np.arange(len(sizes)), [len(s) for s in signatures[1:]]))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "signature": pa.array(np.concatenate(signatures).view(np.int64)),
+                    "set": batch.column("set").take(owner),
+                    "size": pa.array(sizes, pa.int32()).take(owner),
+                    "parity": pa.array(parities, pa.binary()).take(owner),
+                }
+            )
+
+    return sign
+
+
+def compare(batches: Batches) -> Batches:
+    """``members`` to the pairs ``a, b`` of them that may be similar."""
+    for batch in batches:
+        found = [np.zeros((0, 2), np.int64)]
+        for members in batch.column("members"):
+            rows = members.values
+            names, sizes, groups = (rows.field(f).to_numpy() for f in ("set", "size", "component"))
+            parities = np.frombuffer(b"".join(rows.field("parity").to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
+            for i in range(len(names) - 1):
+                apart = i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i])
+                differ = np.bitwise_count(parities[apart] ^ parities[i]).sum(axis=1, dtype=np.int64)
+                near = apart[9 * differ <= sizes[apart].astype(np.int64) + sizes[i]]
+                near = near[5 * np.minimum(sizes[near], sizes[i]) >= 4 * np.maximum(sizes[near], sizes[i])]
+                found.append(np.stack([np.minimum(names[near], names[i]), np.maximum(names[near], names[i])], axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        yield pa.RecordBatch.from_pydict({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+
+def pairs_between(contents: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of sets of different components among which are all
+    similar ones. ``contents`` has ``set, content`` (sorted 64-bit hashes) and
+    ``groups`` has ``set, component``; sets without a component are passed over.
+    """
+    signed = contents.mapInArrow(sign_rare(shingle_counts(contents)), "signature long, set long, size int, parity binary")
+    signed = cut_lineage(signed.join(groups, "set"))
+    mixed = (
+        signed.groupBy("signature")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+        .where("low != high")
+        .select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    )
+    # Each part of a large group meets every part, itself included.
+    part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
+    met = signed.join(mixed, "signature").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = met.groupBy("signature", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).agg(
+        F.collect_list(F.struct("set", "size", "component", "parity")).alias("members")
+    )
+    return blocks.select("members").mapInArrow(compare, "a long, b long").distinct()
