@@ -69,26 +69,31 @@ def parity(shingle_set: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def add_parities(batches: Batches) -> Batches:
+    """``set, content`` to ``set, parity``."""
+    for batch in batches:
+        parities = [parity(np.frombuffer(content.as_buffer(), np.uint64)) for content in batch.column("content")]
+        yield pa.RecordBatch.from_pydict({"set": batch.column("set"), "parity": pa.array(parities, pa.binary())})
+
+
 def sign_rare(counts: np.ndarray) -> Callable[[Batches], Batches]:
     """``set, content`` to a row for each rare shingle that another set may have."""
 
     def sign(batches: Batches) -> Batches:
         for batch in batches:
-            signatures, sizes, parities = [np.zeros(0, np.uint64)], [], []
+            signatures, sizes = [np.zeros(0, np.uint64)], []
             for content in batch.column("content"):
                 shingles = np.frombuffer(content.as_buffer(), np.uint64)
                 held = counts[bucket(shingles)]
                 rarest = np.lexsort((shingles, held))[: len(shingles) // 5 + 1]
                 signatures.append(shingles[rarest[held[rarest] > 1]])
                 sizes.append(len(shingles))
-                parities.append(parity(shingles))
             owner = pa.array(np.repeat(np.arange(len(sizes)), [len(s) for s in signatures[1:]]))
             yield pa.RecordBatch.from_pydict(
                 {
                     "signature": pa.array(np.concatenate(signatures).view(np.int64)),
                     "set": batch.column("set").take(owner),
                     "size": pa.array(sizes, pa.int32()).take(owner),
-                    "parity": pa.array(parities, pa.binary()).take(owner),
                 }
             )
 
@@ -118,7 +123,7 @@ def pairs_between(contents: DataFrame, groups: DataFrame) -> DataFrame:
     similar ones. ``contents`` has ``set, content`` (sorted 64-bit hashes) and
     ``groups`` has ``set, component``; sets without a component are passed over.
     """
-    signed = contents.mapInArrow(sign_rare(shingle_counts(contents)), "signature long, set long, size int, parity binary")
+    signed = contents.mapInArrow(sign_rare(shingle_counts(contents)), "signature long, set long, size int")
     signed = cut_lineage(signed.join(groups, "set"))
     mixed = (
         signed.groupBy("signature")
@@ -129,7 +134,8 @@ def pairs_between(contents: DataFrame, groups: DataFrame) -> DataFrame:
     # Each part of a large group meets every part, itself included.
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     met = signed.join(mixed, "signature").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = met.groupBy("signature", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).agg(
+    parities = contents.mapInArrow(add_parities, "set long, parity binary")
+    blocks = met.join(parities, "set").groupBy("signature", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).agg(
         F.collect_list(F.struct("set", "size", "component", "parity")).alias("members")
     )
     return blocks.select("members").mapInArrow(compare, "a long, b long").distinct()

@@ -1,7 +1,7 @@
 """Words and shingles of many texts at once, as NumPy arrays.
 
 Texts arrive as Arrow columns. Their UTF-8 bytes are worked on in slices of a
-few megabytes, so memory stays bounded whatever a batch holds; a longer text
+megabyte, so memory stays bounded whatever a batch holds; a longer text
 is a slice of its own.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15 | 3
 SPACES = b" \t\n\x0b\x0c\r"
 
