@@ -35,27 +35,32 @@ def bucket(shingles: np.ndarray) -> np.ndarray:
 
 
 def count_shingles(batches: Batches) -> Batches:
-    """``content`` to ``run, counts``: how many shingles each bucket has."""
+    """``content`` to ``run, places, counts``: how many shingles each filled bucket has."""
     counts = np.zeros(1 << COUNT_BITS, np.uint32)
     for batch in batches:
         for content in batch.column("content"):
             # A set rarely has two shingles in one bucket; the order may be rough.
             counts[bucket(np.frombuffer(content.as_buffer(), np.uint64))] += 1
-    runs = counts.reshape(-1, RUN)
-    for i in np.flatnonzero(runs.any(axis=1)).tolist():
-        yield pa.RecordBatch.from_pydict({"run": pa.array([i], pa.int32()), "counts": pa.array([runs[i].tobytes()], pa.binary())})
+    filled = np.flatnonzero(counts)
+    runs, starts = np.unique(filled // RUN, return_index=True)
+    bounds = pa.array(np.append(starts, len(filled)), pa.int32())
+    yield pa.RecordBatch.from_pydict(
+        {
+            "run": pa.array(runs, pa.int32()),
+            "places": pa.ListArray.from_arrays(bounds, pa.array(filled % RUN, pa.int32())),
+            "counts": pa.ListArray.from_arrays(bounds, pa.array(counts[filled], pa.int32())),
+        }
+    )
 
 
 def add_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    total = np.zeros(RUN, np.uint32)
-    for counts in rows["counts"]:
-        total += np.frombuffer(counts, np.uint32)
-    return pd.DataFrame({"run": rows["run"].iloc[:1], "counts": [total.tobytes()]})
+    total = np.bincount(np.concatenate(rows["places"].tolist()), np.concatenate(rows["counts"].tolist()), RUN)
+    return pd.DataFrame({"run": rows["run"].iloc[:1], "counts": [total.astype(np.uint32).tobytes()]})
 
 
 def shingle_counts(contents: DataFrame) -> np.ndarray:
-    counts = np.zeros((1 << COUNT_BITS) // RUN * RUN, np.uint32).reshape(-1, RUN)
-    runs = contents.select("content").mapInArrow(count_shingles, "run int, counts binary")
+    counts = np.zeros(((1 << COUNT_BITS) // RUN, RUN), np.uint32)
+    runs = contents.select("content").mapInArrow(count_shingles, "run int, places array<int>, counts array<int>")
     for row in runs.groupBy("run").applyInPandas(add_counts, "run int, counts binary").toLocalIterator():
         counts[row["run"]] = np.frombuffer(row["counts"], np.uint32)
     return counts.reshape(-1)
