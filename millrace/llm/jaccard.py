@@ -72,11 +72,12 @@ def signatures(shingle_set: np.ndarray) -> np.ndarray:
     similar sets can lie there."""
     size = len(shingle_set)
     band = size.bit_length()
-    # Similar sets a and b differ in at most (|a| + |b|) / 9 shingles.
-    allowed = (size + size * 5 // 4) // 9
     high, content = shingle_set >> np.uint64(32), mix(shingle_set + np.uint64(1))
     found = []
     for level in (band, band - 1) if -(-size * 4 // 5) < 1 << (band - 1) else (band,):
+        # Similar sets a and b differ in at most (|a| + |b|) / 9 shingles, and a
+        # set meets only smaller ones in the band below its own.
+        allowed = (size + (size * 5 // 4 if level == band else (1 << level) - 1)) // 9
         cells = -(-3 * (1 << level) // 10) + 1
         filled = 0
         while filled <= allowed:
@@ -265,7 +266,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     groups = cut_lineage(open_groups(pairs, connected_components(links)))
     unsettled = contents.mapInArrow(contents_among(filter_bits(groups)), "set long, content binary")
     apart = cut_lineage(rare_shingles.pairs_between(unsettled, groups))
-    links = links.union(cut_lineage(verified(apart, contents)))
+    compared = filter_bits(apart.select(F.explode(F.array("a", "b")).alias("set")))
+    links = links.union(cut_lineage(verified(apart, contents.mapInArrow(contents_among(compared), "set long, content binary"))))
     classes = connected_components(links).select(F.col("vertex").alias("set"), "component")
     placed = described.join(classes, "set", "left").withColumn("class", F.coalesce("component", "set"))
     first = placed.where("n_shingles > 0").groupBy("class").agg(F.min("key").alias("component_id"))
