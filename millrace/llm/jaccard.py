@@ -17,7 +17,7 @@ Three refinements keep this exact and small:
 Sets with a common signature are candidates, and their true similarity decides.
 In a group of sets with a common signature, each is first compared with two
 others, which joins most of what belongs together. Where a group still falls into
-several components, ``rare_shingles`` finds every link between them.
+several components, ``rare_shingles`` finds the links between them.
 """
 
 from __future__ import annotations
@@ -243,6 +243,28 @@ def open_groups(pairs: DataFrame, known: DataFrame) -> DataFrame:
     return known.join(touched, "component").select(F.col("vertex").alias("set"), "component").union(roots).distinct()
 
 
+def links_between(contents: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``links`` and as many more as connect all similar sets of different groups.
+
+    Where a signature's sets have many pairs, each is first linked with its
+    nearest, and all pairs are tried only between the components that remain."""
+
+    def similar_among(pairs: DataFrame) -> DataFrame:
+        compared = filter_bits(pairs.select(F.explode(F.array("a", "b")).alias("set")))
+        return cut_lineage(verified(pairs, contents.mapInArrow(contents_among(compared), "set long, content binary")))
+
+    signed = cut_lineage(rare_shingles.sign(contents, groups))
+    found = cut_lineage(rare_shingles.pairs_between(signed, contents, whole=False))
+    links = links.union(similar_among(found.where("crowded is null")))
+    crowded = found.where("crowded is not null").select(F.col("crowded").alias("signature")).distinct()
+    if crowded.isEmpty():
+        return links
+    merged = connected_components(links).select(F.col("vertex").alias("set"), "component")
+    left = signed.drop("component").join(crowded, "signature").join(merged, "set", "left")
+    left = cut_lineage(left.withColumn("component", F.coalesce("component", "set")))
+    return links.union(similar_among(cut_lineage(rare_shingles.pairs_between(left, contents, whole=True))))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``df``: ``key``, ``n_shingles`` and ``component_id``,
     the smallest key reachable over pairs of texts whose sets of 5-word
@@ -265,9 +287,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     links = cut_lineage(verified(first_pairs, contents))
     groups = cut_lineage(open_groups(pairs, connected_components(links)))
     unsettled = contents.mapInArrow(contents_among(filter_bits(groups)), "set long, content binary")
-    apart = cut_lineage(rare_shingles.pairs_between(unsettled, groups))
-    compared = filter_bits(apart.select(F.explode(F.array("a", "b")).alias("set")))
-    links = links.union(cut_lineage(verified(apart, contents.mapInArrow(contents_among(compared), "set long, content binary"))))
+    links = links_between(unsettled, groups, links)
     classes = connected_components(links).select(F.col("vertex").alias("set"), "component")
     placed = described.join(classes, "set", "left").withColumn("class", F.coalesce("component", "set"))
     first = placed.where("n_shingles > 0").groupBy("class").agg(F.min("key").alias("component_id"))

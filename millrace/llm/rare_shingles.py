@@ -105,31 +105,56 @@ def sign_rare(counts: np.ndarray) -> Callable[[Batches], Batches]:
     return sign
 
 
-def compare(batches: Batches) -> Batches:
-    """``members`` to the pairs ``a, b`` of them that may be similar."""
-    for batch in batches:
-        found = [np.zeros((0, 2), np.int64)]
-        for members in batch.column("members"):
-            rows = members.values
-            names, sizes, groups = (rows.field(f).to_numpy() for f in ("set", "size", "component"))
-            parities = np.frombuffer(b"".join(rows.field("parity").to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
-            for i in range(len(names) - 1):
-                apart = i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i])
-                differ = np.bitwise_count(parities[apart] ^ parities[i]).sum(axis=1, dtype=np.int64)
-                near = apart[9 * differ <= sizes[apart].astype(np.int64) + sizes[i]]
-                near = near[5 * np.minimum(sizes[near], sizes[i]) >= 4 * np.maximum(sizes[near], sizes[i])]
-                found.append(np.stack([np.minimum(names[near], names[i]), np.maximum(names[near], names[i])], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        yield pa.RecordBatch.from_pydict({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
-
-
-def pairs_between(contents: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of sets of different components among which are all
-    similar ones. ``contents`` has ``set, content`` (sorted 64-bit hashes) and
-    ``groups`` has ``set, component``; sets without a component are passed over.
-    """
+def compare(whole: bool) -> Callable[[Batches], Batches]:
+    """``signature, members`` to the pairs ``a, b`` of members that may be similar.
+
+    Unless the ``whole`` is asked for, a group with more pairs than members gives
+    only each member's nearest partner, and its signature as ``crowded``."""
+
+    def pairs(batches: Batches) -> Batches:
+        for batch in batches:
+            found, crowded = [np.zeros((0, 2), np.int64)], []
+            for signature, members in zip(batch.column("signature").to_pylist(), batch.column("members")):
+                rows = members.values
+                names, sizes, groups = (rows.field(f).to_numpy() for f in ("set", "size", "component"))
+                parities = np.frombuffer(b"".join(rows.field("parity").to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
+                every, nearest, n = [], [], 0
+                for i in range(len(names) - 1):
+                    apart = i + 1 + np.flatnonzero(groups[i + 1 :] != groups[i])
+                    differ = np.bitwise_count(parities[apart] ^ parities[i]).sum(axis=1, dtype=np.int64)
+                    near = 9 * differ <= sizes[apart].astype(np.int64) + sizes[i]
+                    near &= 5 * np.minimum(sizes[apart], sizes[i]) >= 4 * np.maximum(sizes[apart], sizes[i])
+                    apart, differ = apart[near], differ[near]
+                    if not len(apart):
+                        continue
+                    n += len(apart)
+                    nearest.append(names[[i, apart[differ.argmin()]]][None])
+                    if whole or n <= len(names):
+                        every.append(np.stack([np.full(len(apart), names[i]), names[apart]], axis=1))
+                if whole or n <= len(names):
+                    found += every
+                else:
+                    found += nearest
+                    crowded.append(signature)
+            ends = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+            none = [None] * len(crowded)
+            columns = {"a": [*ends[:, 0].tolist(), *none], "b": [*ends[:, 1].tolist(), *none], "crowded": [None] * len(ends) + crowded}
+            yield pa.RecordBatch.from_pydict({name: pa.array(column, pa.int64()) for name, column in columns.items()})
+
+    return pairs
+
+
+def sign(contents: DataFrame, groups: DataFrame) -> DataFrame:
+    """``signature, set, size, component`` for the rare shingles of each set.
+    ``contents`` has ``set, content`` (sorted 64-bit hashes) and ``groups`` has
+    ``set, component``; sets without a component are passed over."""
     signed = contents.mapInArrow(sign_rare(shingle_counts(contents)), "signature long, set long, size int")
-    signed = cut_lineage(signed.join(groups, "set"))
+    return signed.join(groups, "set")
+
+
+def pairs_between(signed: DataFrame, contents: DataFrame, whole: bool) -> DataFrame:
+    """Pairs ``a < b`` of sets of different components among which are all
+    similar ones, or the nearest ones only for ``crowded`` signatures."""
     mixed = (
         signed.groupBy("signature")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
@@ -143,4 +168,4 @@ def pairs_between(contents: DataFrame, groups: DataFrame) -> DataFrame:
     blocks = met.join(parities, "set").groupBy("signature", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")).agg(
         F.collect_list(F.struct("set", "size", "component", "parity")).alias("members")
     )
-    return blocks.select("members").mapInArrow(compare, "a long, b long").distinct()
+    return blocks.select("signature", "members").mapInArrow(compare(whole), "a long, b long, crowded long").distinct()

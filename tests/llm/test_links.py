@@ -3,6 +3,7 @@
 import numpy as np
 
 from millrace.llm import jaccard, rare_shingles
+from millrace.llm.components import connected_components
 
 
 def similar(a, b):
@@ -20,9 +21,20 @@ def test_every_similar_pair_between_components_is_found(spark, monkeypatch):
     sets += [core[:1], np.sort(core[:2]), np.sort(core[:30])]
     contents = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "set long, content binary")
     groups = spark.createDataFrame([(i, i // 3) for i in range(len(sets))], "set long, component long")
-    candidates = rare_shingles.pairs_between(contents, groups)
+    signed = rare_shingles.sign(contents, groups)
+    candidates = rare_shingles.pairs_between(signed, contents, whole=True)
     found = {(r.a, r.b) for r in jaccard.verified(candidates, contents).collect()}
     apart = {(i, j) for j in range(len(sets)) for i in range(j) if i // 3 != j // 3}
     expected = {(i, j) for i, j in apart if similar(sets[i], sets[j])}
     assert found == expected and 0 < len(expected) < len(apart)
-    assert rare_shingles.pairs_between(contents.limit(0), groups).count() == 0
+    assert rare_shingles.pairs_between(signed.limit(0), contents, whole=True).count() == 0
+
+    # Crowded groups need fewer links for the same components.
+    assert rare_shingles.pairs_between(signed, contents, whole=False).where("crowded is not null").count() > 0
+    known = [(i, j) for j in range(len(sets)) for i in range(j) if i // 3 == j // 3]
+    links = jaccard.links_between(contents, groups, spark.createDataFrame(known, "a long, b long"))
+    assert components(links) == components(spark.createDataFrame([*known, *expected], "a long, b long"))
+
+
+def components(links):
+    return {(r.vertex, r.component) for r in connected_components(links).collect()}
