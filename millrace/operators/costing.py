@@ -15,19 +15,18 @@ def bom_cost_breakdown(t: Tables) -> DataFrame:
     the product's unrounded unit material cost (NULL when that is 0), and
     its rank among the product's lines by cost, highest first.
 
-    The product totals come from a grouped sum joined back, and the rank
-    from a window over one product's lines, which a bill of materials keeps
-    short.
+    The product totals and the ranks both come from windows over one
+    product's lines, which a bill of materials keeps short.
     """
     lines = (
         t.bom.join(t.products.select("product_id", "product_name"), "product_id")
         .join(t.materials.select("material_id", "material_name", "unit_cost"), "material_id")
         .withColumn("line_cost", (F.col("quantity_required") * F.col("unit_cost")).cast("decimal(21,4)"))
     )
-    totals = lines.groupBy("product_id").agg(F.sum("line_cost").alias("_total"))
-    by_cost = Window.partitionBy("product_id").orderBy(F.desc("line_cost"))
+    of_product = Window.partitionBy("product_id")
+    by_cost = of_product.orderBy(F.desc("line_cost"))
     return (
-        lines.join(totals, "product_id")
+        lines.withColumn("_total", F.sum("line_cost").over(of_product))
         .select(
             "product_id",
             "product_name",
