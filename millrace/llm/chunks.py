@@ -1,104 +1,126 @@
-"""Substring deduplication by content-defined chunking.
-
-A gear hash rolls over the bytes of a text, and a chunk ends wherever the hash
-of the last 16 bytes falls below a threshold. Chunk bounds thus depend only on
-the text around them: after an insertion the old bounds come back within a few
-bytes. Chunks are compared by digest. Chunks seen before are joined into spans,
-and spans long enough to be no coincidence are duplicates.
+"""Substring deduplication by winnowing.
+
+A passage is repeated if LEAST_WORDS of its words in a row stand in an earlier
+text. Comparing every such window of all texts would take one row per word, so
+each window is first known by its anchor, the shorter run of words in it with
+the smallest hash. Equal windows have equal anchors, and neighbouring windows
+mostly share one. Only windows whose anchor occurs twice or more are compared,
+all of them, so that repeated passages are found whole, from the first word to
+the last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.text_arrays import SPACES, byte_table, runs, slices, span_hashes
+from millrace.llm.jaccard import among, filter_bits
+from millrace.llm.text_arrays import SPACES, byte_table, shingles, slices, words
 
-# A chunk has about this many bytes.
-CHUNK_BYTES = 32
-GEAR = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 16, 256, dtype=np.uint16)
-BYTE_VALUES = byte_table(b"", fold_case=False)
-SPACE = np.isin(np.arange(256), list(SPACES))
-# Spans of repeated chunks with fewer words are left alone. A repeated passage
-# loses up to a few chunks at its ends, so it must be somewhat longer.
+WORD_VALUES = byte_table(SPACES, fold_case=False)
+# Repeated passages with fewer words are left alone.
 LEAST_WORDS = 25
 
 
-def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the chunks of a slice of texts."""
-    rolling = np.zeros(len(data), np.uint16)
-    gear = GEAR[data]
-    for age in range(min(16, len(data))):
-        rolling[age:] += gear[: len(data) - age] << np.uint16(age)
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:] = rolling < 65536 // CHUNK_BYTES
-    # A chunk never ends within a character.
-    cut[:-1] &= (data & 0xC0) != 0x80
-    cut[offsets] = True
-    bounds = np.flatnonzero(cut)
-    return bounds[:-1], bounds[1:]
-
-
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Columns ``key, text`` to one row per chunk: its text's key, its number,
-    byte range, words and digest."""
-    for batch in batches:
-        for first, data, offsets in slices(batch.column("text")):
-            if not len(data):
-                continue
-            starts, ends = chunk_bounds(data, offsets)
-            text = np.searchsorted(offsets, starts, "right") - 1
-            word_starts, _ = runs(~SPACE[data], offsets)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "key": batch.column("key").take(pa.array(first + text)),
-                    "start": pa.array((starts - offsets[text]).astype(np.int64)),
-                    "stop": pa.array((ends - offsets[text]).astype(np.int64)),
-                    "words": pa.array(np.diff(np.searchsorted(word_starts, np.append(starts, len(data)))).astype(np.int32)),
-                    "digest": pa.array(span_hashes(BYTE_VALUES[data], starts).view(np.int64)),
-                }
-            )
+def anchors(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of about half of ``size`` words, and for each window
+    of ``size`` words the place of its anchor among them."""
+    short = (size + 1) // 2
+    runs = shingles(hashes, short)
+    n = max(0, len(hashes) - size + 1)
+    least, place = runs[:n].copy(), np.arange(n)
+    for i in range(1, size - short + 1):
+        smaller = np.flatnonzero(runs[i : i + n] < least)
+        least[smaller], place[smaller] = runs[smaller + i], smaller + i
+    return runs, place
+
+
+def text_windows(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For slices of a column: the row, first word's number, start and end of
+    each window of ``size`` words, its hash, and its anchor's place and hash."""
+    for first, data, offsets in slices(texts):
+        starts, ends, hashes = words(data, offsets, WORD_VALUES)
+        runs, place = anchors(hashes, size)
+        text = np.searchsorted(offsets, starts, "right") - 1
+        at = np.flatnonzero(text[: len(place)] == text[size - 1 :])
+        text, place = text[at], place[at]
+        number = at - np.searchsorted(starts, offsets)[text]
+        yield first + text, number, starts[at] - offsets[text], ends[at + size - 1] - offsets[text], shingles(hashes, size)[at], place, runs[place]
+
+
+def text_anchors(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``text`` to one row ``set`` for each place that is an anchor."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, place, anchor in text_windows(batch.column("text"), size):
+                _, once = np.unique(place, return_index=True)
+                yield pa.RecordBatch.from_pydict({"set": pa.array(anchor[once].view(np.int64))})
+
+    return found
+
+
+def anchored_windows(size: int, wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``key, text`` to one row for each window whose anchor may be among the
+    wanted ones: its text's key, place, end and digest. The place holds the
+    first word's number in the upper half and its first byte in the lower one,
+    as one column takes much less space in a shuffle than two."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, number, start, stop, digest, _, anchor in text_windows(batch.column("text"), size):
+                kept = among(anchor, wanted)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "key": batch.column("key").take(pa.array(row[kept])),
+                        "place": pa.array((number[kept] << 32) + start[kept]),
+                        "stop": pa.array(stop[kept].astype(np.int64)),
+                        "digest": pa.array(digest[kept].view(np.int64)),
+                    }
+                )
+
+    return found
 
 
 def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per span that repeats an earlier text: ``key``, the byte range
-    ``start`` to ``stop``, ``words``, and ``first_key``, a text that has the
-    span's first chunk earlier.
+    ``start`` to ``stop``, ``words``, and ``first_key``, the first text that has
+    the span's first ``least_words`` words.
 
-    Texts are in the order of their keys, which must be unique. The first
-    occurrence of a chunk is no duplicate; later ones are, in the same text
-    too. Null and empty texts have no chunks.
+    Every run of ``least_words`` words or more that an earlier text has is
+    found; white space between words may differ. Texts are in the order of their
+    keys, which must be unique. The first occurrence of a passage is no
+    duplicate; later ones are, in the same text too. Null texts have no words.
     """
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    chunks = rows.mapInArrow(text_chunks, f"key {kind}, start long, stop long, words int, digest long")
-    # Only digests and first places meet here, combined before the shuffle.
-    repeated = (
-        chunks.groupBy("digest")
-        .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "start")).alias("first"))
-        .where("times > 1")
-        .select("digest", "first")
+    shared = rows.select("text").mapInArrow(text_anchors(least_words), "set long").groupBy("set").count().where("count > 1")
+    windows = rows.mapInArrow(
+        anchored_windows(least_words, filter_bits(shared)), f"key {kind}, place long, stop long, digest long"
     )
-    later = chunks.join(repeated, "digest").where(F.struct("key", "start") > F.col("first"))
-    # Chunks that follow one another form a span.
-    in_text = Window.partitionBy("key").orderBy("start")
-    opens = F.coalesce(F.lag("stop").over(in_text) != F.col("start"), F.lit(True))
+    # Only digests and first places meet here, combined before the shuffle.
+    firsts = windows.groupBy("digest").agg(F.min(F.struct("key", "place")).alias("first"))
+    later = windows.join(firsts, "digest").where(F.struct("key", "place") > F.col("first"))
+    later = later.select("key", "place", "stop", F.col("first.key").alias("first_key"))
+    number, start = F.shiftright("place", 32), F.col("place").bitwiseAND(F.lit((1 << 32) - 1))
+    # Windows that overlap or follow one another form a span.
+    in_text = Window.partitionBy("key").orderBy("place")
+    opens = F.coalesce(number - F.shiftright(F.lag("place").over(in_text), 32) > least_words, F.lit(True))
     span = F.sum(F.col("opens").cast("int")).over(in_text)
     return (
         later.withColumn("opens", opens)
         .withColumn("span", span)
         .groupBy("key", "span")
         .agg(
-            F.min("start").alias("start"),
+            F.min(start).alias("start"),
             F.max("stop").alias("stop"),
-            F.sum("words").alias("words"),
-            F.min_by("first.key", "start").alias("first_key"),
+            (F.max(number) - F.min(number) + least_words).cast("long").alias("words"),
+            F.min_by("first_key", "place").alias("first_key"),
         )
-        .where(F.col("words") >= least_words)
         .select(F.col("key").alias(key), "start", "stop", "words", "first_key")
     )
 

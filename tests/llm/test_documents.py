@@ -4,7 +4,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,14 +68,33 @@ def test_repeated_passages_are_cut(spark):
     assert chunks.repeated_spans(df.limit(0)).count() == 0
 
 
-def test_chunks_come_back_after_an_insertion(spark):
+def test_short_passages_are_found_whole(spark):
+    """Each passage of 25 to 60 words, in any place of two later texts."""
+    rows, expected = [], set()
+    for n in range(180):
+        passage = " ".join(prose(5000 + n, 25 + n % 36))
+        for copy in range(3):
+            before = " ".join([*prose(10_000 + 3 * n + copy, n % 40), ""])
+            rows.append((1000 * copy + n, before + passage + " " + " ".join(prose(20_000 + 3 * n + copy, 30))))
+            if copy:
+                expected.add((1000 * copy + n, len(before), len(before + passage), 25 + n % 36, n))
+    found = chunks.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_all_but_an_insertion_is_found(spark):
     text, at = " ".join(prose(5, 500)), 700
     df = spark.createDataFrame([(1, text), (2, text[:at] + "inserted é " + text[at:])], "doc_id long, text string")
     found = sum(r.stop - r.start for r in chunks.repeated_spans(df).collect())
-    # Only chunks that hold the insertion, or end within the hash's 16 bytes
-    # after it, or begin at such an end, may differ.
-    starts, ends = chunks.chunk_bounds(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
-    assert found >= sum(e - s for s, e in zip(starts, ends) if e <= at or s >= at + 16)
+    # Only the word that the insertion splits, and a space on either side, may differ.
+    assert found >= len(text) - 6
+
+
+def test_passages_repeated_within_a_text(spark):
+    words = prose(6, 30)
+    df = spark.createDataFrame([(1, " ".join(words + ["x"] + words)), (2, "la " * 40)], "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.words) for r in chunks.repeated_spans(df).collect()}
+    assert found == {(1, len(" ".join(words)) + 3, 30), (2, 3, 39)}
 
 
 def test_mix_meets_its_targets(spark):
