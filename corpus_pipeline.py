@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept, as a table, and
 returns a DataFrame. All but the last return the columns of ``documents``.
+
+Ids may be null and rows may be repeated, so decisions are carried by a key made
+from the whole row. Rows without an id come after all others.
 """
 
 from __future__ import annotations
@@ -15,30 +18,35 @@ from millrace.session import work_path
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    kept = quality.judge(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    keyed = with_keys(docs)
+    kept = quality.judge(keyed, "_row").where("kept").select("_row").distinct()
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = jaccard.near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near duplicates, once."""
+    keyed = with_keys(docs)
+    first = jaccard.near_duplicates(keyed, "_place").where("component_id = _place")
+    first = first.groupBy(F.col("_place.row").alias("_row")).agg(F.count(F.lit(1)).alias("_equal"))
+    return one_of_equal_rows(keyed, first).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that an earlier document has; documents that
-    held nothing else go."""
-    cut = chunks.remove_repeats(docs)
+    held nothing else go. Repeated rows are one document and are cut alike."""
+    cut = chunks.remove_repeats(with_keys(docs), "_place").select(*docs.columns)
     return with_length(cut.where(F.regexp_count("text", F.lit(mixing.WORD)) > 0))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it; one that is taken in part
     stays whole."""
-    taken = mixing.mix_sources(docs).where("taken > 0")
-    copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    times = taken.select("doc_id", copies.alias("_copies"))
-    mixed = docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    keyed = with_keys(docs)
+    copies = F.when(F.col("taken") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0)
+    # Equal rows are drawn one by one; one of them stands for all their copies.
+    times = mixing.mix_sources(keyed, "_row").groupBy("_row")
+    times = times.agg(F.count(F.lit(1)).alias("_equal"), F.sum(copies).cast("int").alias("_copies")).where("_copies > 0")
+    mixed = one_of_equal_rows(keyed, times).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return mixed.select(*docs.columns)
 
 
@@ -49,6 +57,23 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a hash of the whole row that is never null, and ``_place``,
+    which puts rows in the order of their ids."""
+    parts = [part for name in docs.columns for part in (F.col(name), F.col(name).isNull())]
+    last = F.lit((1 << 63) - 1)
+    return docs.withColumn("_row", F.xxhash64(*parts)).withColumn(
+        "_place", F.struct(F.coalesce("doc_id", last).alias("id"), F.col("_row").alias("row"))
+    )
+
+
+def one_of_equal_rows(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` that ``chosen`` names by ``_row``, each once.
+    ``_equal`` tells how many there are, so that only repeated rows are gathered."""
+    found = keyed.join(chosen, "_row")
+    return found.where("_equal = 1").union(found.where("_equal > 1").dropDuplicates(["_row"]))
+
+
 def with_length(docs: DataFrame) -> DataFrame:
     """``n_chars`` brought up to date with the text."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -271,8 +271,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     shingles have a Jaccard similarity of at least 0.8.
 
     Words are split at ASCII white space, and A-Z count as a-z. Null texts and
-    texts without words have no shingles and are linked with nothing. Keys must
-    be integers and unique.
+    texts without words have no shingles and are linked with nothing. Keys
+    may have any type with an order; rows with equal keys must have equal texts.
     """
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
