@@ -68,7 +68,7 @@ def anchored_windows(size: int, wanted: np.ndarray) -> Callable[[Iterator[pa.Rec
     """``key, text`` to one row for each window whose anchor may be among the
     wanted ones: its text's key, place, end and digest. The place holds the
     first word's number in the upper half and its first byte in the lower one,
-    as one column takes much less space in a shuffle than two."""
+    as one column takes less space in a shuffle than two."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,8 +93,10 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", least
 
     Every run of ``least_words`` words or more that an earlier text has is
     found; white space between words may differ. Texts are in the order of their
-    keys, which must be unique. The first occurrence of a passage is no
-    duplicate; later ones are, in the same text too. Null texts have no words.
+    keys, and different texts must have different keys. Rows with the same key
+    and text are one text, whose spans are given once. The first occurrence of
+    a passage is no duplicate; later ones are, in the same text too. Null texts
+    have no words.
     """
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

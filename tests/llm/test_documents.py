@@ -82,6 +82,16 @@ def test_short_passages_are_found_whole(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_repeated_rows_are_one_text(spark):
+    passage = " ".join(prose(100, 60))
+    first, later = [(i, " ".join([*prose(i, 40), passage, *prose(i + 50, 40)])) for i in (1, 2)]
+    df = spark.createDataFrame([first, first, later, later, later], "doc_id long, text string")
+    start = len(" ".join(prose(2, 40))) + 1
+    assert [tuple(r) for r in chunks.repeated_spans(df).collect()] == [(2, start, start + len(passage), 60, 1)]
+    left = later[1].replace(passage, "")
+    assert sorted(map(tuple, chunks.remove_repeats(df).collect())) == [first] * 2 + [(2, left)] * 3
+
+
 def test_all_but_an_insertion_is_found(spark):
     text, at = " ".join(prose(5, 500)), 700
     df = spark.createDataFrame([(1, text), (2, text[:at] + "inserted é " + text[at:])], "doc_id long, text string")
