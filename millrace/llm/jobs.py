@@ -8,7 +8,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe_automaton, chunks, jaccard, language, mixing, piece_counts, quality, toxicity, vectors
+from millrace.llm import (
+    bpe_automaton,
+    chunks,
+    infilling,
+    jaccard,
+    language,
+    mixing,
+    piece_counts,
+    quality,
+    radix_groups,
+    toxicity,
+    vectors,
+    whitening,
+)
 
 # Documents with more tokens do not fit the usual context window.
 TOKEN_LIMIT = 4096
@@ -93,3 +106,30 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector along the eight main components of all vectors, at unit
+    variance. A deviation that no long can hold is null."""
+    whitened = whitening.whiten(read(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def group_equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with the same text as each document, and which of them stays."""
+    return radix_groups.equal_texts(read(spark, folder, "documents"))
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the result and
+    of the text restored from it."""
+    made = infilling.fill_in_middle(read(spark, folder, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
