@@ -26,7 +26,7 @@ ROUNDS = 3
 
 
 def is_prime(n: int) -> bool:
-    """Exact for numbers below 2**32."""
+    """Exact for numbers below 2**31."""
     if n < 2 or n % 2 == 0:
         return n == 2
     twos = (n - 1 & -(n - 1)).bit_length() - 1

@@ -67,8 +67,8 @@ def split_to_the_end(texts: DataFrame) -> DataFrame:
             F.substring("rest", width + 1, 2**31 - 1).alias("rest"),
         )
         groups = pieces.groupBy("root", "piece").agg(F.min("holder").alias("next"), F.count(F.lit(1)).alias("texts"))
-        # Written first, so that the join knows the size of this side.
-        shared = stored(groups.where("texts > 1").drop("texts"), "radix_groups")
+        # Groups grow with the texts, so they are never broadcast.
+        shared = groups.where("texts > 1").drop("texts").hint("merge")
         alive = stored(pieces.join(shared, ["root", "piece"]).select("holder", F.col("next").alias("root"), "rest"), "radix_texts")
         # Texts of a group are equally long and end together.
         ended.append(alive.where(F.octet_length("rest") == 0).select("holder", "root"))
