@@ -6,40 +6,36 @@ movements when ``delta`` ends in exactly .5 (a *tie*): the result rounds up
 when ``balance + delta`` is positive and down when it is negative.  Summing
 first, or rounding each delta alone, gives wrong balances.
 
-The fold is split so that no item, however hot, is processed by one task:
-
-1. Every tie is first taken to round down.  The balance on that assumption
-   (the *base path*) is a prefix sum, and ties that really round up add one
-   each.  With ``K`` the number of ties rounded up so far, a tie rounds up
-   exactly when ``K`` reaches a threshold ``tau`` that depends only on the
-   base path, so ``K`` is the only sequential state.
-2. Movements are range-partitioned by item and order into chunks, so a hot
-   item spans many chunks.  Within a chunk, window functions give the local
-   prefix sums and thresholds; per chunk, four numbers summarise it.
-3. Per item, a fold over the chunk summaries (one small row per chunk)
-   carries ``K`` along: a chunk whose thresholds all lie above ``K`` rounds
-   every tie down, one whose thresholds all lie at or below ``K`` rounds every
-   tie up.  Only a chunk whose thresholds straddle ``K`` is folded row by
-   row, in a task of its own, and the fold over summaries then continues.
+An item may have any share of the movements, so its history is cut into chunks
+that tasks work on at the same time, before any balance is known:
+
+1. A higher balance at the start of a chunk stays the higher one throughout.
+   So each tie has one starting balance from which on it rounds up.  A pass over
+   the chunk finds it for every tie.
+2. Per item, a pass over its chunks carries the balance from one to the next.
+   It sees one row per chunk, and one more for each starting balance at which
+   the chunk's result changes, if earlier ties leave it open whether the balance
+   lies above.
+3. With the balance at the start of each chunk known, running sums give the
+   balance after every movement.
 """
 
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right, insort
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.session import checkpoint_dir
-
-# Movements per chunk: the most rows a single task folds one by one.
-CHUNK_ROWS = 1_000_000
+from millrace.session import cut_lineage
 
-_NONE, _ALL, _EXACT, _PENDING, _BLOCKED = "none", "all", "exact", "pending", "blocked"
+# Most movements in a chunk.
+CHUNK_ROWS = 10_000
 
 
 def ship_task_code() -> None:
@@ -48,145 +44,86 @@ def ship_task_code() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
 
 
-def _is_tie(delta: Column) -> Column:
-    magnitude = F.abs(delta)
-    return (magnitude - F.floor(magnitude)) == F.lit(0.5)
-
-
-def _fold_chunk_partition(keys: list[str]):
-    """``mapInPandas`` function over chunk summaries sorted by item and
-    chunk: carry the count of rounded-up ties through each item's chunks."""
-
-    def fold(batches):
-        current = None
-        k = 0
-        blocked = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            starts = _key_changes(pdf, keys)
-            starts[0] = tuple(pdf[c].iloc[0] for c in keys) != current
-            ties = pdf["_ties"].to_numpy()
-            lo = pdf["_tau_min"].to_numpy()
-            hi = pdf["_tau_max"].to_numpy()
-            a_in = pdf["_a_in"].to_numpy()
-            exact = pdf["_k_exact"].to_numpy()
-            k_in: list = []
-            modes: list[str] = []
-            for i in range(len(pdf)):
-                if starts[i]:
-                    k, blocked = 0, False
-                if blocked:
-                    k_in.append(None)
-                    modes.append(_BLOCKED)
-                    continue
-                k_in.append(k)
-                if ties[i] == 0 or k < lo[i] - a_in[i]:
-                    modes.append(_NONE)
-                elif k >= hi[i] - a_in[i]:
-                    modes.append(_ALL)
-                    k += int(ties[i])
-                elif not pd.isna(exact[i]):
-                    modes.append(_EXACT)
-                    k = int(exact[i])
-                else:
-                    modes.append(_PENDING)
-                    blocked = True
-            current = tuple(pdf[c].iloc[-1] for c in keys)
-            out = pdf.drop(columns=["_ties", "_tau_min", "_tau_max", "_k_exact"])
-            out["_k_in"] = pd.array(k_in, dtype="Int64")
-            out["_mode"] = modes
-            yield out
-
-    return fold
-
-
-def _fold_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one chunk row by row, starting from its known count ``_k_in``."""
-    pdf = pdf.sort_values("_pos", kind="stable")
-    k = int(pdf["_k_in"].iloc[0])
-    a_in = int(pdf["_a_in"].iloc[0])
-    after = np.empty(len(pdf), dtype=np.int64)
-    for i, (tie, tau) in enumerate(zip(pdf["_tie"].to_numpy(), pdf["_tau_local"].to_numpy())):
-        if tie and k >= int(tau) - a_in:
-            k += 1
-        after[i] = k
-    return pd.DataFrame({"_row": pdf["_row"].to_numpy(), "_k_after": after})
-
-
-def _round_half_away_cents(cents: int) -> int:
-    """Whole number nearest to ``cents / 100``, halves away from zero."""
-    if cents >= 0:
-        return (cents + 50) // 100
-    return -((-cents + 50) // 100)
-
-
-def _key_changes(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
-    """True where a row starts a new item (rows are sorted by item)."""
+def _key_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Positions at which a new item starts (rows are sorted by item)."""
     change = np.zeros(len(pdf), dtype=bool)
+    change[:1] = True
     for k in keys:
         values = pdf[k].to_numpy()
         change[1:] |= values[1:] != values[:-1]
-    return change
-
-
-def _fold_sorted_partition(keys: list[str]):
-    """``mapInPandas`` function: fold every item of a partition whose rows
-    are sorted by item and order, carrying the balance across Arrow batches."""
-
-    def fold(batches):
-        current = None
-        balance = 0
+    return np.flatnonzero(change)
+
+
+def rising_from(cents: list[int]) -> tuple[list[int], list[int | None]]:
+    """For consecutive movements of an item: each one's whole change, ties taken
+    to round down, and for ties the least starting balance with which they
+    round up."""
+    wholes: list[int] = []
+    rises: list[int | None] = []
+    known: list[int] = []
+    below = 0
+    for c in cents:
+        whole, start = (c + 50) // 100, None
+        if c % 100 == 50:
+            whole -= 1
+            # The starting balance and the ties risen so far must reach this.
+            least = -whole - below
+            risen = bisect_right(range(len(known)), least, key=lambda i: known[i] + i)
+            start = max(least - risen, known[risen - 1]) if risen else least
+            insort(known, start)
+        below += whole
+        wholes.append(whole)
+        rises.append(start)
+    return wholes, rises
+
+
+def _describe_movements(keys: list[str], chunk_rows: int):
+    """``mapInPandas`` function over movements sorted by item and order."""
+
+    def describe(batches):
+        chunk = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for first in range(0, len(batch), chunk_rows):
+                pdf = batch.iloc[first : first + chunk_rows]
+                cents = pdf["_cents"].tolist()
+                bounds = [*_key_starts(pdf, keys).tolist(), len(pdf)]
+                wholes: list[int] = []
+                rises: list[int | None] = []
+                for start, stop in zip(bounds, bounds[1:]):
+                    found = rising_from(cents[start:stop])
+                    wholes += found[0]
+                    rises += found[1]
+                yield pdf.drop(columns="_cents").assign(
+                    _chunk=chunk, _place=np.arange(len(pdf)), _whole=wholes, _rises=pd.array(rises, dtype="Int64")
+                )
+                chunk += 1
+
+    return describe
+
+
+def _carry_balances(keys: list[str]):
+    """``mapInPandas`` function over the chunks' results, sorted by item and
+    chunk: the balance before and after each chunk."""
+
+    def carry(batches):
+        item = chunk = None
+        before = after = 0
         for pdf in batches:
-            if pdf.empty:
-                continue
-            starts = _key_changes(pdf, keys)
-            first_key = tuple(pdf[k].iloc[0] for k in keys)
-            starts[0] = first_key != current
-            cents = pdf["_cents"].to_numpy()
-            openings = pdf["_opening"].to_numpy()
-            after = np.empty(len(pdf), dtype=np.int64)
-            for i in range(len(pdf)):
-                if starts[i]:
-                    balance = int(openings[i])
-                balance = _round_half_away_cents(balance * 100 + int(cents[i]))
-                after[i] = balance
-            current = tuple(pdf[k].iloc[-1] for k in keys)
-            out = pdf.drop(columns=["_cents", "_opening"])
-            out["balance_after"] = after
-            yield out
-
-    return fold
-
-
-def _fold_small(
-    prepared: DataFrame, openings: DataFrame, keys: list[str], order: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """All movements fit in one chunk: hash-partition them by item, sort each
-    partition by item and order, and fold each partition in one pass.  No
-    task can hold more rows than the whole input, at most one chunk."""
-    spark = prepared.sparkSession
-    opening_of = openings.select(*keys, F.col("opening").cast("bigint").alias("_opening"))
-    base = prepared.drop("_tie", "_a")
-    staged = (
-        base.withColumn("_cents", (F.col("delta") * 100).cast("bigint"))
-        .join(opening_of, keys, "left")
-        .fillna(0, subset=["_opening"])
-    )
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = T.StructType(list(base.schema.fields) + [T.StructField("balance_after", T.LongType())])
-    rows = (
-        staged.repartition(parts, *keys)
-        .sortWithinPartitions(*keys, *order)
-        .mapInPandas(_fold_sorted_partition(keys), schema)
-        .withColumn("balance_after", F.col("balance_after").cast("int"))
-        .checkpoint(eager=True)
-    )
-    closing = rows.groupBy(*keys).agg(F.max_by("balance_after", F.struct(*order)).alias("_close"))
-    balances = openings.join(closing, keys, "left").select(
-        *keys, F.coalesce(F.col("_close"), F.col("opening")).cast("int").alias("balance")
-    )
-    return rows, balances
+            done = []
+            columns = (pdf[c].tolist() for c in ("_chunk", "_low", "_whole", "_from", "_ties"))
+            for key, (at, low, whole, start, ties) in zip(zip(*(pdf[k].tolist() for k in keys)), zip(*columns)):
+                if key != item or at != chunk:
+                    if item is not None:
+                        done.append((*item, chunk, before, after))
+                    # An item's first chunk starts from its opening balance.
+                    before = after if key == item else low
+                    item, chunk, after = key, at, before
+                after += whole + (ties if start <= before else 0)
+            yield pd.DataFrame(done, columns=[*keys, "_chunk", "_before", "_after"])
+        if item is not None:
+            yield pd.DataFrame([(*item, chunk, before, after)], columns=[*keys, "_chunk", "_before", "_after"])
+
+    return carry
 
 
 def fold_balances(
@@ -194,7 +131,7 @@ def fold_balances(
     openings: DataFrame,
     keys: list[str],
     order: list[str],
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply ``movements`` to ``openings`` in ``order`` within each item.
 
@@ -202,137 +139,49 @@ def fold_balances(
     order an item's movements totally) and ``delta``.  ``openings`` has the
     ``keys`` columns and ``opening`` (an integer balance).  Returns the
     movements with ``balance_after`` and the final ``balance`` of every
-    item of ``openings``.
+    item of ``openings``.  Items without an opening start from 0.
     """
-    spark = movements.sparkSession
-    checkpoint_dir(spark)
     ship_task_code()
-    delta = F.col("delta")
-    tie = _is_tie(delta)
-    # Written once to the checkpoint folder: the movements are counted, then
-    # folded, and their upstream joins should not run twice.
-    prepared = (
-        movements.withColumn("_tie", tie)
-        .withColumn("_a", F.when(tie, delta - F.lit(0.5)).otherwise(F.round(delta, 0)).cast("bigint"))
-        .checkpoint(eager=True)
-    )
-    total = prepared.count()
-    if total <= chunk_rows:
-        return _fold_small(prepared, openings, keys, order)
-    chunks = -(-total // max(1, chunk_rows))
-    # Range partitioning splits a hot item over many chunks; the checkpoint
-    # fixes chunk and row ids so that later jobs and retries agree on them.
-    staged = (
-        prepared.repartitionByRange(chunks, *[F.col(c) for c in keys + order])
-        .withColumn("_chunk", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    by_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order, "_row")
-    upto = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    local = (
-        staged.withColumn("_a_before", F.coalesce(F.sum("_a").over(before), F.lit(0)).cast("bigint"))
-        .withColumn("_ties_upto", F.sum(F.col("_tie").cast("bigint")).over(upto))
-        .withColumn("_pos", F.row_number().over(by_chunk))
-        .withColumn(
-            "_tau_local",
-            F.when(F.col("_tie"), (F.lit(0.5) - delta).cast("bigint") - F.col("_a_before")),
-        )
+    # Sorting by range reads its input twice, so the joins behind it run first.
+    moves = cut_lineage(movements.withColumn("_cents", (F.col("delta") * 100).cast("bigint")))
+    fields = [f for f in moves.schema.fields if f.name != "_cents"]
+    described = T.StructType([*fields, *(T.StructField(c, T.LongType()) for c in ("_chunk", "_place", "_whole", "_rises"))])
+    # Written once: chunks must stay as they are for all that follows.
+    rows = cut_lineage(
+        moves.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .mapInPandas(_describe_movements(keys, chunk_rows or CHUNK_ROWS), described)
     )
-    local = local.checkpoint(eager=True)
-
-    summaries = local.groupBy(*keys, "_chunk").agg(
-        F.sum("_a").cast("bigint").alias("_sum_a"),
-        F.sum(F.col("_tie").cast("bigint")).alias("_ties"),
-        F.min("_tau_local").alias("_tau_min"),
-        F.max("_tau_local").alias("_tau_max"),
+    sums = rows.groupBy(*keys, "_chunk").agg(F.sum("_whole").alias("_sum"), F.count("_rises").alias("_ties"))
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # The balance before a chunk if all earlier ties round down, or up.
+    limits = (
+        sums.join(openings, keys, "left")
+        .withColumn("_low", F.coalesce("opening", F.lit(0)) + F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+        .select(*keys, "_chunk", "_low", (F.col("_low") + F.coalesce(F.sum("_ties").over(earlier), F.lit(0))).alias("_high"))
     )
-    opening_of = openings.select(*keys, F.col("opening").cast("bigint").alias("_opening"))
-    by_item = Window.partitionBy(*keys).orderBy("_chunk")
-    summaries = (
-        summaries.join(opening_of, keys, "left")
-        .withColumn(
-            "_a_in",
-            F.coalesce("_opening", F.lit(0))
-            + F.coalesce(F.sum("_sum_a").over(by_item.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
-        .drop("_opening")
-        .checkpoint(eager=True)
+    # Ties that round up with every possible balance count from the lowest,
+    # those that never do from beyond the highest.
+    start = F.least(F.greatest(F.coalesce("_rises", "_low"), "_low"), F.col("_high") + 1)
+    results = (
+        rows.join(limits, [*keys, "_chunk"])
+        .groupBy(*keys, "_chunk", "_low", start.alias("_from"))
+        .agg(F.sum("_whole").alias("_whole"), F.count("_rises").alias("_ties"))
     )
-
-    key_fields = [summaries.schema[k] for k in keys]
-    plan_schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_chunk", T.IntegerType()),
-            T.StructField("_sum_a", T.LongType()),
-            T.StructField("_a_in", T.LongType()),
-            T.StructField("_k_in", T.LongType()),
-            T.StructField("_mode", T.StringType()),
-        ]
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    carried = T.StructType(
+        [rows.schema[k] for k in keys] + [T.StructField(c, T.LongType()) for c in ("_chunk", "_before", "_after")]
     )
-    row_schema = T.StructType([T.StructField("_row", T.LongType()), T.StructField("_k_after", T.LongType())])
-    exact_schema = T.StructType(key_fields + [T.StructField("_chunk", T.IntegerType()), T.StructField("_k_exact", T.LongType())])
-
-    exact_counts = spark.createDataFrame([], exact_schema)
-    exact_rows = spark.createDataFrame([], row_schema)
-    while True:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        plan = (
-            summaries.join(exact_counts, keys + ["_chunk"], "left")
-            .select(*keys, "_chunk", "_sum_a", "_a_in", "_ties", "_tau_min", "_tau_max", "_k_exact")
-            .repartition(parts, *keys)
-            .sortWithinPartitions(*keys, "_chunk")
-            .mapInPandas(_fold_chunk_partition(keys), plan_schema)
-            .checkpoint(eager=True)
-        )
-        pending = plan.filter(F.col("_mode") == _PENDING).select(*keys, "_chunk", "_k_in")
-        if pending.isEmpty():
-            break
-        rows = local.join(pending, keys + ["_chunk"]).join(summaries.select(*keys, "_chunk", "_a_in"), keys + ["_chunk"])
-        evaluated = (
-            rows.select(*keys, "_chunk", "_row", "_pos", "_tie", "_tau_local", "_k_in", "_a_in")
-            .groupBy(*keys, "_chunk")
-            .applyInPandas(_fold_rows, row_schema)
-            .join(local.select("_row", *keys, "_chunk"), "_row")
-            .checkpoint(eager=True)
-        )
-        exact_rows = exact_rows.unionByName(evaluated.select("_row", "_k_after"))
-        exact_counts = exact_counts.unionByName(
-            evaluated.groupBy(*keys, "_chunk").agg(F.max("_k_after").alias("_k_exact"))
-        ).checkpoint(eager=True)
-
-    k_after = (
-        F.when(F.col("_mode") == _NONE, F.col("_k_in"))
-        .when(F.col("_mode") == _ALL, F.col("_k_in") + F.col("_ties_upto"))
-        .otherwise(F.col("_k_after"))
+    chunks = cut_lineage(
+        results.repartition(parts, *keys).sortWithinPartitions(*keys, "_chunk").mapInPandas(_carry_balances(keys), carried)
     )
-    with_balances = (
-        local.join(plan.select(*keys, "_chunk", "_a_in", "_k_in", "_mode"), keys + ["_chunk"])
-        .join(exact_rows, "_row", "left")
-        .withColumn(
-            "balance_after",
-            (F.col("_a_in") + F.col("_a_before") + F.col("_a") + k_after).cast("int"),
-        )
-    )
-    movement_cols = [c for c in movements.columns]
-    result_rows = with_balances.select(*movement_cols, "balance_after")
-
-    k_out = (
-        F.when(F.col("_mode") == _NONE, F.col("_k_in"))
-        .when(F.col("_mode") == _ALL, F.col("_k_in") + F.col("_ties"))
-        .otherwise(F.col("_k_exact"))
-    )
-    closing = (
-        plan.join(summaries.select(*keys, "_chunk", "_ties"), keys + ["_chunk"])
-        .join(exact_counts, keys + ["_chunk"], "left")
-        .withColumn("_close", F.col("_a_in") + F.col("_sum_a") + k_out)
-        .groupBy(*keys)
-        .agg(F.max_by("_close", "_chunk").alias("_close"))
+    upto = Window.partitionBy(*keys, "_chunk").orderBy("_place")
+    change = F.col("_whole") + F.coalesce((F.col("_rises") <= F.col("_before")).cast("int"), F.lit(0))
+    result = rows.join(chunks, [*keys, "_chunk"]).select(
+        *movements.columns, (F.col("_before") + F.sum(change).over(upto)).cast("int").alias("balance_after")
     )
+    closing = chunks.groupBy(*keys).agg(F.max_by("_after", "_chunk").alias("_close"))
     balances = openings.join(closing, keys, "left").select(
-        *keys, F.coalesce(F.col("_close"), F.col("opening").cast("bigint")).cast("int").alias("balance")
+        *keys, F.coalesce("_close", "opening").cast("int").alias("balance")
     )
-    return result_rows, balances
-
+    return result, balances

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import normalize_status
-from millrace.operators.ledger import CHUNK_ROWS, fold_balances
+from millrace.operators.ledger import fold_balances
 from millrace.operators.requests import id_requests_of
 from millrace.operators.sequences import with_previous
 from millrace.schema import COMPLETED
@@ -38,7 +38,7 @@ def order_facts(t: Tables) -> DataFrame:
     )
 
 
-def status_transitions(t: Tables, events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def status_transitions(t: Tables, events: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     """Every event of a known order, once, with ``old_status``: the stored
     status for the order's first event, the previous event's new status
     after that.
@@ -52,9 +52,7 @@ def status_transitions(t: Tables, events: DataFrame, chunk_rows: int = CHUNK_ROW
         .join(order_facts(t), "order_id")
         .withColumn("new_status", normalize_status("new_status"))
     )
-    ordered = with_previous(
-        known, ["order_id"], ["seq"], "new_status", "_previous", "_first", chunk_rows, total=events.count()
-    )
+    ordered = with_previous(known, ["order_id"], "seq", "new_status", "_previous", "_first", chunk_rows)
     return ordered.withColumn(
         "old_status", F.when(F.col("_first"), F.col("stored_status")).otherwise(F.col("_previous"))
     ).drop("_previous", "_first")
@@ -81,39 +79,44 @@ def latest_status_of(transitions: DataFrame) -> DataFrame:
 
 
 def transitions_after(
-    facts: DataFrame, events: DataFrame, prior: DataFrame, chunk_rows: int = CHUNK_ROWS
+    facts: DataFrame, events: DataFrame, prior: DataFrame, chunk_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Completions of a batch of events that continues earlier ones.
 
-    ``events`` are new events (``seq, event_ts, order_id, new_status``) of
-    known orders, each at most once; ``prior`` holds ``order_id, last_status``
-    for orders that had events before.  An order's first new event takes its
-    prior status, or its stored status if it has none.  Returns the
-    completions and ``order_id, last_status`` of the orders the batch changed.
+    ``events`` are new events (``seq, event_ts, order_id, new_status``), each
+    at most once; ``prior`` holds ``order_id, last_status, last_seq`` for orders
+    that had events before.  An order's first new event takes its prior status,
+    or its stored status if it has none.  An event that comes too late, after
+    one of its order with a higher seq, changes nothing.  Returns the
+    completions and ``order_id, last_status, last_seq`` of the orders the batch
+    changed.
     """
-    known = events.select("seq", "event_ts", "order_id", normalize_status("new_status").alias("new_status")).join(
-        facts, "order_id"
+    known = (
+        events.select("seq", "event_ts", "order_id", normalize_status("new_status").alias("new_status"))
+        .join(facts, "order_id")
+        .join(prior, "order_id", "left")
+        .filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
     )
-    tracked = prior.withColumn("_tracked", F.lit(True))
     ordered = with_previous(
-        known.join(tracked, "order_id", "left"),
+        known,
         ["order_id"],
-        ["seq"],
+        "seq",
         "new_status",
         "_previous",
         "_first",
         chunk_rows,
-        total=events.count(),
     )
     moves = ordered.withColumn(
         "old_status",
         F.when(
             F.col("_first"),
-            F.when(F.col("_tracked"), F.col("last_status")).otherwise(F.col("stored_status")),
+            F.when(F.col("last_seq").isNotNull(), F.col("last_status")).otherwise(F.col("stored_status")),
         ).otherwise(F.col("_previous")),
     )
     completions = completions_of(moves)
-    latest = known.groupBy("order_id").agg(F.max_by("new_status", "seq").alias("last_status"))
+    latest = known.groupBy("order_id").agg(
+        F.max_by("new_status", "seq").alias("last_status"), F.max("seq").alias("last_seq")
+    )
     return completions, latest
 
 
@@ -183,7 +186,7 @@ def _credit_products(products: DataFrame, completions: DataFrame) -> DataFrame:
     )
 
 
-def _consume_materials(t: Tables, completions: DataFrame, chunk_rows: int) -> DataFrame:
+def _consume_materials(t: Tables, completions: DataFrame, chunk_rows: int | None) -> DataFrame:
     moves = completion_movements(t, completions).filter(F.col("item_type") == "material")
     openings = t.materials.select(F.col("material_id").alias("item_id"), F.col("stock_quantity").alias("opening"))
     _, balances = fold_balances(
@@ -196,7 +199,7 @@ def _consume_materials(t: Tables, completions: DataFrame, chunk_rows: int) -> Da
     )
 
 
-def post_completions(t: Tables, completions: DataFrame, chunk_rows: int = CHUNK_ROWS) -> Tables:
+def post_completions(t: Tables, completions: DataFrame, chunk_rows: int | None = None) -> Tables:
     """Credit products and consume materials for completions, in seq order."""
     return t.with_tables(
         products=_credit_products(t.products, completions),
@@ -204,7 +207,7 @@ def post_completions(t: Tables, completions: DataFrame, chunk_rows: int = CHUNK_
     )
 
 
-def post_status_events(t: Tables, events: DataFrame, chunk_rows: int = CHUNK_ROWS) -> tuple[Tables, DataFrame]:
+def post_status_events(t: Tables, events: DataFrame, chunk_rows: int | None = None) -> tuple[Tables, DataFrame]:
     """Apply the status feed in seq order: new order statuses and stock.
 
     Returns the new tables and the completions that posted stock.
@@ -224,7 +227,7 @@ def stock_levels(t: Tables) -> DataFrame:
     )
 
 
-def complete_orders(t: Tables, raw: DataFrame, chunk_rows: int = CHUNK_ROWS) -> tuple[Tables, DataFrame]:
+def complete_orders(t: Tables, raw: DataFrame, chunk_rows: int | None = None) -> tuple[Tables, DataFrame]:
     """Mark requested orders Completed and post stock; one outcome per request.
 
     The first request for an order sets it to Completed (``applied``, or
@@ -330,7 +333,7 @@ def movement_ledger(
     events: DataFrame,
     purchase_requests: DataFrame,
     adjustments: DataFrame,
-    chunk_rows: int = CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The ordered ledger with the balance after each movement, and the
     final ``item_type, item_id, stock_quantity`` of every product and

@@ -69,11 +69,16 @@ def judge_order_requests(t: Tables, raw: DataFrame) -> DataFrame:
     ).drop("format_reasons", "has_product", "has_plant")
 
 
-def create_orders(t: Tables, raw: DataFrame, last_order_id: int | None = None) -> tuple[Tables, DataFrame]:
+def create_orders(t: Tables, raw: DataFrame) -> tuple[Tables, DataFrame]:
     """Turn order requests into new Pending orders; one outcome per request."""
+    created, outcomes = new_orders(t, raw, max_key(t.production_orders, "order_id"))
+    return t.with_tables(production_orders=t.production_orders.unionByName(created)), outcomes
+
+
+def new_orders(t: Tables, raw: DataFrame, last_order_id: int) -> tuple[DataFrame, DataFrame]:
+    """The orders that requests create, with ids above ``last_order_id``, and
+    the requests' outcomes.  Stored orders are not read."""
     judged = cut_lineage(judge_order_requests(t, raw))
-    if last_order_id is None:
-        last_order_id = max_key(t.production_orders, "order_id")
     accepted = cut_lineage(next_keys(judged.filter(F.size("reasons") == 0), "seq", last_order_id, "order_id"))
     created = accepted.select(
         "order_id", "product_id", "plant_id", "quantity", "start_date", F.lit(PENDING).alias("status")
@@ -87,7 +92,7 @@ def create_orders(t: Tables, raw: DataFrame, last_order_id: int | None = None) -
         ).alias("message"),
         "reasons",
     )
-    return t.with_tables(production_orders=t.production_orders.unionByName(created)), outcomes
+    return created, outcomes
 
 
 def validate_purchase_requests(raw: DataFrame) -> DataFrame:
@@ -139,26 +144,30 @@ def add_material_stock(materials: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
-def record_purchases(
-    t: Tables,
-    raw: DataFrame,
-    as_of: dt.date | Column,
-    last_purchase_id: int | None = None,
-) -> tuple[Tables, DataFrame]:
+def record_purchases(t: Tables, raw: DataFrame, as_of: dt.date | Column) -> tuple[Tables, DataFrame]:
     """Record valid purchase requests dated ``as_of`` and raise material stock.
 
     Both changes come from the same accepted rows, so a request either adds
     its purchase and its stock or neither.  ``as_of`` may be a column, such
     as the date of each request's event time.
     """
+    added, outcomes = new_purchases(t, raw, as_of, max_key(t.purchases, "purchase_id"))
+    materials = add_material_stock(t.materials, added.select("material_id", F.col("quantity").alias("delta")))
+    return t.with_tables(purchases=t.purchases.unionByName(added), materials=materials), outcomes
+
+
+def new_purchases(
+    t: Tables, raw: DataFrame, as_of: dt.date | Column, last_purchase_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """The purchases that requests record, with ids above
+    ``last_purchase_id``, and the requests' outcomes.  Stored purchases are not
+    read."""
     judged = cut_lineage(judge_purchase_requests(t, raw))
-    if last_purchase_id is None:
-        last_purchase_id = max_key(t.purchases, "purchase_id")
     accepted = cut_lineage(
         next_keys(judged.filter(F.size("reasons") == 0), "seq", last_purchase_id, "purchase_id")
     )
     purchase_date = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    new_purchases = accepted.select(
+    added = accepted.select(
         "purchase_id",
         "supplier_id",
         "material_id",
@@ -166,14 +175,13 @@ def record_purchases(
         purchase_date.cast("date").alias("purchase_date"),
         "total_cost",
     )
-    materials = add_material_stock(t.materials, accepted.select("material_id", F.col("quantity").alias("delta")))
     outcomes = judged.join(accepted.select("seq", "purchase_id"), "seq", "left").select(
         "seq",
         "purchase_id",
         F.when(F.size("reasons") == 0, F.lit("applied")).otherwise(F.lit("rejected")).alias("outcome"),
         "reasons",
     )
-    return t.with_tables(purchases=t.purchases.unionByName(new_purchases), materials=materials), outcomes
+    return added, outcomes
 
 
 def judge_adjustments(t: Tables, raw: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """The previous row of the same key, without one task per key.
 
 ``lag`` over a window partitioned by key puts each key's rows in one task.
-When a key can hold a large share of the rows, ``with_previous`` range-
-partitions the rows by key and order into chunks (a hot key spans many),
-takes ``lag`` within each chunk, and gives each chunk's first row the last
-value of the key's previous chunk, found in a table of one row per chunk.
+Where rows carry unique numbers, a chunk of consecutive numbers bounds the rows
+of a key in it.  So ``with_previous`` takes ``lag`` within each key and chunk, and
+gives each chunk's first row the last value of the key's chunk before it.
 """
 
 from __future__ import annotations
@@ -12,59 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.session import checkpoint_dir
-
-# Rows per chunk: the most rows of one key that a single task orders.
+# Consecutive numbers in a chunk: the most rows of one key that a task orders.
 CHUNK_ROWS = 1_000_000
 
 
 def with_previous(
-    df: DataFrame,
-    keys: list[str],
-    order: list[str],
-    value: str,
-    out: str,
-    first_flag: str,
-    chunk_rows: int = CHUNK_ROWS,
-    total: int | None = None,
+    df: DataFrame, keys: list[str], number: str, value: str, out: str, first_flag: str, chunk_rows: int | None = None
 ) -> DataFrame:
-    """Add ``out``, the ``value`` of the previous row of the same ``keys`` in
-    ``order`` (NULL for the first row, or when that value is NULL), and
-    ``first_flag``, true on each key's first row.  ``order`` must order a
-    key's rows totally.  ``total`` is the row count, or an upper bound of
-    it, when the caller knows one."""
-    if total is None:
-        total = df.count()
-    if total <= chunk_rows:
-        by_key = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(out, F.lag(value).over(by_key)).withColumn(
-            first_flag, F.row_number().over(by_key) == 1
-        )
-    checkpoint_dir(df.sparkSession)
-    chunks = -(-total // chunk_rows)
-    # The checkpoint fixes the chunk of every row, so that every later job
-    # and retry sees the same chunks.
-    staged = (
-        df.repartitionByRange(chunks, *[F.col(c) for c in keys + order])
-        .withColumn("_chunk", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    local = staged.withColumn(out, F.lag(value).over(in_chunk)).withColumn(
-        "_chunk_first", F.row_number().over(in_chunk) == 1
+    """Add ``out``, the ``value`` of the key's row with the next lower
+    ``number`` (NULL for the first row, or when that value is NULL), and
+    ``first_flag``, true on each key's first row.  ``number`` is a whole number
+    that no two rows of a key share."""
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(number)
+    local = df.withColumn("_chunk", F.floor(F.col(number) / (chunk_rows or CHUNK_ROWS))).select(
+        "*",
+        F.lag(value).over(in_chunk).alias(out),
+        F.lag(F.lit(True)).over(in_chunk).isNull().alias(first_flag),
+        F.lead(F.lit(True)).over(in_chunk).isNull().alias("_ends"),
     )
-    # One row per key and chunk: its last value, and the key's previous chunk.
-    tails = staged.groupBy(*keys, "_chunk").agg(F.max_by(value, F.struct(*order)).alias("_tail"))
     by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
-    carry = tails.select(
-        *keys,
-        "_chunk",
-        F.lag("_tail").over(by_chunk).alias("_carry"),
-        F.lag("_chunk").over(by_chunk).isNull().alias("_key_starts"),
+    carry = local.filter("_ends").select(
+        *keys, "_chunk", F.lag(value).over(by_chunk).alias("_carry"), F.lag("_chunk").over(by_chunk).isNull().alias("_starts")
     )
     return (
-        local.join(carry, keys + ["_chunk"])
-        .withColumn(out, F.when(F.col("_chunk_first"), F.col("_carry")).otherwise(F.col(out)))
-        .withColumn(first_flag, F.col("_chunk_first") & F.col("_key_starts"))
-        .drop("_chunk", "_chunk_first", "_carry", "_key_starts")
+        local.join(carry, [*keys, "_chunk"])
+        .withColumn(out, F.when(F.col(first_flag), F.col("_carry")).otherwise(F.col(out)))
+        .withColumn(first_flag, F.col(first_flag) & F.col("_starts"))
+        .drop("_chunk", "_ends", "_carry", "_starts")
     )

@@ -26,6 +26,37 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (empty if it is missing)."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(p) if status.isFile())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file; it appears under its name only when it is whole."""
+    fs, target = _fs_and_path(spark, path)
+    whole = target.suffix("._writing")
+    out = fs.create(whole, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    # A replay of the same step writes the file again.
+    if fs.exists(target):
+        fs.delete(target, False)
+    if not fs.rename(whole, target):
+        raise OSError(f"cannot write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created in this run."""
     fs, p = _fs_and_path(spark, path)

@@ -28,7 +28,11 @@ COMPLETION_SCHEMA = T.StructType(
     ]
 )
 ORDER_STATUS_SCHEMA = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("last_status", T.StringType())]
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("last_status", T.StringType()),
+        T.StructField("last_seq", T.LongType()),
+    ]
 )
 
 

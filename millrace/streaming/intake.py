@@ -3,7 +3,7 @@
 Each micro-batch is checked and applied exactly like the batch job over the
 same rows, starting from the state earlier micro-batches committed: the
 last key handed out, and for completions the orders already requested and the
-current stock (kept as each batch's changes).  Requests apply in seq order
+current stock (both kept as each batch's changes).  Requests apply in seq order
 whatever order files land in (see ``SequencedStream``), so new keys keep
 increasing with seq.
 """
@@ -54,6 +54,7 @@ COMPLETION_OUTCOMES = T.StructType(
         T.StructField("outcome", T.StringType()),
     ]
 )
+REQUESTED = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("done", T.BooleanType())])
 STOCK_DELTAS = T.StructType([T.StructField("material_id", T.LongType()), T.StructField("delta", T.LongType())])
 
 
@@ -64,12 +65,10 @@ def run_order_intake(spark: SparkSession, t: Tables, stream: DataFrame, root: st
     base_id = max_key(t.production_orders, "order_id")
 
     def apply(fresh: DataFrame, batch_id: int, s: dict) -> dict:
-        new, outcomes = requests.create_orders(t, fresh, s["last_id"])
-        created = new.production_orders.filter(F.col("order_id") > F.lit(s["last_id"]))
+        created, outcomes = requests.new_orders(t, fresh, s["last_id"])
         store.write_output(batch_id, "outcomes", outcomes)
         store.write_output(batch_id, "created", created)
-        made = store.read_batch_output("created", created.schema, batch_id)
-        return {"last_id": max(s["last_id"], max_key(made, "order_id"))}
+        return {"last_id": max(s["last_id"], max_key(created, "order_id"))}
 
     SequencedStream(store, apply, {"last_id": base_id}).run(stream, root)
     outcomes = store.read_output("outcomes", ORDER_OUTCOMES).drop("batch_id")
@@ -84,20 +83,15 @@ def run_purchase_intake(spark: SparkSession, t: Tables, stream: DataFrame, root:
     base_id = max_key(t.purchases, "purchase_id")
 
     def apply(fresh: DataFrame, batch_id: int, s: dict) -> dict:
-        new, outcomes = requests.record_purchases(t, fresh, F.to_date("event_ts"), s["last_id"])
-        added = new.purchases.filter(F.col("purchase_id") > F.lit(s["last_id"]))
+        added, outcomes = requests.new_purchases(t, fresh, F.to_date("event_ts"), s["last_id"])
         store.write_output(batch_id, "outcomes", outcomes)
         store.write_output(batch_id, "purchases", added)
-        made = store.read_batch_output("purchases", added.schema, batch_id)
-        store.write_output(
-            batch_id, "stock_deltas", made.select("material_id", F.col("quantity").cast("bigint").alias("delta"))
-        )
-        return {"last_id": max(s["last_id"], max_key(made, "purchase_id"))}
+        return {"last_id": max(s["last_id"], max_key(added, "purchase_id"))}
 
     SequencedStream(store, apply, {"last_id": base_id}).run(stream, root)
     outcomes = store.read_output("outcomes", PURCHASE_OUTCOMES).drop("batch_id")
     added = store.read_output("purchases", t.purchases.schema).drop("batch_id")
-    deltas = store.read_output("stock_deltas", STOCK_DELTAS).drop("batch_id")
+    deltas = added.select("material_id", F.col("quantity").cast("bigint").alias("delta"))
     materials = requests.add_material_stock(t.materials, deltas)
     return outcomes, t.with_tables(purchases=t.purchases.unionByName(added), materials=materials)
 
@@ -147,17 +141,15 @@ def run_completion_requests(
     set of requested orders committed by earlier ones; it records only the
     products and materials whose stock it changed."""
     store = BatchStore(spark, f"{root}/store")
-    orders = t.production_orders.distinct()
-    requested_schema = T.StructType([T.StructField("order_id", T.LongType())])
+    requested = KeyedState(store, "requested", REQUESTED, "order_id", compact_every)
     products = KeyedState(store, "products", t.products.schema, "product_id", compact_every, initial=t.products)
     materials = KeyedState(store, "materials", t.materials.schema, "material_id", compact_every, initial=t.materials)
 
-    def current(before: int) -> Tables:
-        done = store.read_output("requested", requested_schema, before=before).select("order_id").distinct()
-        done = done.withColumn("_done", F.lit(True))
+    def current(before: int, orders: DataFrame) -> Tables:
         marked = (
-            orders.join(done, "order_id", "left")
-            .withColumn("status", F.when(F.col("_done"), F.lit(COMPLETED)).otherwise(F.col("status")))
+            orders.distinct()
+            .join(requested.read(before), "order_id", "left")
+            .withColumn("status", F.when(F.col("done"), F.lit(COMPLETED)).otherwise(F.col("status")))
             .select(*orders.columns)
         )
         return t.with_tables(
@@ -166,15 +158,12 @@ def run_completion_requests(
 
     def apply(fresh: DataFrame, batch_id: int, s: dict) -> dict:
         fresh = fresh.filter(F.col("request_type") == "complete_order")
-        before = current(batch_id)
-        kwargs = {"chunk_rows": chunk_rows} if chunk_rows else {}
-        after, outcomes = complete_orders(before, fresh, **kwargs)
+        named = requests.id_requests_of(fresh, "complete_order").select(F.col("id").alias("order_id"))
+        before = current(batch_id, t.production_orders.join(named, "order_id", "left_semi"))
+        after, outcomes = complete_orders(before, fresh, chunk_rows)
         store.write_output(batch_id, "outcomes", outcomes)
-        store.write_output(
-            batch_id,
-            "requested",
-            outcomes.filter(F.col("outcome").isin("applied", "unchanged")).select("order_id").distinct(),
-        )
+        known = outcomes.filter(F.col("outcome").isin("applied", "unchanged")).select("order_id").distinct()
+        requested.write(batch_id, known.withColumn("done", F.lit(True)))
         products.write(batch_id, _stock_changed(after.products, before.products, "product_id"))
         materials.write(batch_id, _stock_changed(after.materials, before.materials, "material_id"))
         return {}
@@ -182,4 +171,4 @@ def run_completion_requests(
     SequencedStream(store, apply, {}).run(stream, root)
     outcomes = store.read_output("outcomes", COMPLETION_OUTCOMES).drop("batch_id")
     last = store.latest()
-    return outcomes, current(-1 if last is None else last + 1)
+    return outcomes, current(0 if last is None else last + 1, t.production_orders)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.operators.ledger import CHUNK_ROWS, fold_balances
+from millrace.operators.ledger import fold_balances
 from millrace.operators.posting import (
     completion_movements,
     order_facts,
@@ -36,6 +36,7 @@ from millrace.operators.posting import (
 from millrace.operators.requests import judge_adjustments, judge_purchase_requests
 from millrace.session import cut_lineage
 from millrace.sources import fs
+from millrace.streaming.completions import ORDER_STATUS_SCHEMA
 from millrace.streaming.sequenced import SequencedStream
 from millrace.streaming.state import BatchStore, KeyedState
 from millrace.tables import Tables
@@ -61,9 +62,6 @@ BALANCE_SCHEMA = T.StructType(
         T.StructField("stock_quantity", T.IntegerType()),
     ]
 )
-ORDER_STATUS_SCHEMA = T.StructType(
-    [T.StructField("order_id", T.LongType()), T.StructField("last_status", T.StringType())]
-)
 
 
 def unified_feed(status: DataFrame, purchases: DataFrame, adjustments: DataFrame) -> DataFrame:
@@ -98,7 +96,7 @@ class StockStream:
     tables: Tables
     root: str
     allowance: dt.timedelta = dt.timedelta(days=3)
-    chunk_rows: int = CHUNK_ROWS
+    chunk_rows: int | None = None
 
     compact_every: int = 20
 
@@ -116,10 +114,11 @@ class StockStream:
         )
 
     # -- state -----------------------------------------------------------------
-    def _pending(self, prev: int | None) -> DataFrame:
-        if prev is None:
+    def _pending(self, batch_id: int) -> DataFrame:
+        """Movements that a batch left to wait for the watermark."""
+        if batch_id < 0:
             return self.spark.createDataFrame([], MOVEMENT_SCHEMA)
-        return self.spark.read.schema(MOVEMENT_SCHEMA).parquet(f"{self.store._state_dir(prev)}/pending")
+        return self.store.read_state("pending", batch_id, MOVEMENT_SCHEMA)
 
     # -- one micro-batch --------------------------------------------------------
     def _completions(self, events: DataFrame, order_status: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -184,7 +183,6 @@ class StockStream:
         one can precede any more.  Every status event counts for its order,
         late or not; only late movements are dropped, and they are counted."""
         store = self.store
-        prev = store.previous(batch_id)
         latest = {
             r["feed"]: r["ts"] for r in fresh.groupBy("feed").agg(F.max(F.unix_micros("event_ts")).alias("ts")).collect()
         }
@@ -197,7 +195,7 @@ class StockStream:
             late = F.unix_micros("event_ts") < F.lit(watermark)
             late_rows = movements.filter(late).select("source", "source_seq").distinct().count()
             movements = movements.filter(~late)
-        pending = cut_lineage(self._pending(prev).unionByName(movements))
+        pending = cut_lineage(self._pending(batch_id - 1).unionByName(movements))
         after = {f: max((x for x in (before[f], latest.get(f)) if x is not None), default=None) for f in FEEDS}
         cutoff = self._watermark(after)
         # Until every feed has delivered a row, nothing is ready.
@@ -207,7 +205,8 @@ class StockStream:
         store.write_output(batch_id, "ledger", ledger)
         moved = ready.select("item_type", "item_id").distinct()
         self.balances.write(batch_id, balances.join(moved, ["item_type", "item_id"], "left_semi"))
-        store.write_state(batch_id, "pending", pending.filter(~passed))
+        store.write_state("pending", batch_id, pending.filter(~passed))
+        store.replace(batch_id, store.state_path("pending", batch_id - 1))
         self.statuses.write(batch_id, changed_statuses)
         return {"late_rows": int(s["late_rows"] or 0) + late_rows, **{f"max_ts_{f}": after[f] for f in FEEDS}}
 
@@ -221,12 +220,13 @@ class StockStream:
         The result is kept per last committed batch, so draining again
         without new data reads it back; a drain that failed half way is
         written again."""
-        last = self.store.latest()
-        s = self.store.read_scalars(last, SCALARS)
+        latest = self.store.latest()
+        last = -1 if latest is None else latest
+        s = self.store.scalars(last, SCALARS)
         draft = "" if self.store.draft is None else "-draft"
-        path = f"{self.root}/final/{-1 if last is None else last:012d}{draft}"
+        path = f"{self.root}/final/{last:012d}{draft}"
         if not fs.exists(self.spark, f"{path}/balances/_SUCCESS"):
-            current = self.balances.read(-1 if last is None else last + 1)
+            current = self.balances.read(last + 1)
             ledger_tail, balances = self._apply(self._pending(last), current)
             ledger_tail.write.mode("overwrite").parquet(f"{path}/ledger_tail")
             balances.write.mode("overwrite").parquet(f"{path}/balances")

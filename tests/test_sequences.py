@@ -19,7 +19,7 @@ def test_previous_value_with_a_hot_key(spark, chunk_rows):
     df = spark.createDataFrame(rows, "order_id bigint, seq bigint, status string")
     got = {
         r.seq: (r.prev, r.first)
-        for r in with_previous(df, ["order_id"], ["seq"], "status", "prev", "first", chunk_rows).collect()
+        for r in with_previous(df, ["order_id"], "seq", "status", "prev", "first", chunk_rows).collect()
     }
     expected = {}
     last = {}
