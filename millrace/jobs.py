@@ -13,13 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import maintenance, posting, quality, reports, requests, security
+from millrace.operators import maintenance, planning, posting, quality, reports, requests, security, stock_history
 from millrace.operators import production_report as pr
 from millrace.plans import access, catalog
-from millrace.session import apply_settings, work_path
+from millrace.session import apply_settings, stored, work_path
 from millrace.sources import generate, io
 from millrace.streaming.sequenced import deliver
-from millrace.tables import Tables, read_table, read_tables
+from millrace.tables import Tables, read_table, read_tables, table_path
 
 # A Wednesday inside the stored order history, so that the daily, weekly and
 # monthly reports each cover a non-empty, different period.
@@ -163,14 +163,6 @@ def daily_production_history(spark: SparkSession, path: str) -> DataFrame:
     return pr.daily_production_history(_tables(spark, path))
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a job's result once and return it read back, so that the plan
-    behind it is not run a second time by the caller's action."""
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _write_changed(
     spark: SparkSession, t: Tables, names: tuple[str, ...], job: str, destination: str | None = None
 ) -> str:
@@ -197,7 +189,6 @@ def _delete_all(
 ) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = op(t, t[table].select(key))
-    outcomes = _written(spark, outcomes, f"delete_{table}_outcomes")
     _write_changed(spark, new, changed, f"delete_{table}", destination)
     return outcomes
 
@@ -240,7 +231,7 @@ def register_sql(spark: SparkSession, path: str) -> DataFrame:
 
 def encrypt_supplier_phones(spark: SparkSession, path: str, key: str = DEMO_PHONE_KEY) -> DataFrame:
     t = _tables(spark, path)
-    return _written(spark, security.encrypt_supplier_phones(t.suppliers, key), "suppliers_encrypted")
+    return stored(security.encrypt_supplier_phones(t.suppliers, key), "suppliers_encrypted")
 
 
 def publish_role_datasets(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
@@ -270,9 +261,20 @@ def publish_role_datasets(spark: SparkSession, path: str, destination: str | Non
     return spark.createDataFrame(listed, "role string, dataset string, column_name string")
 
 
-def load_tables(spark: SparkSession, path: str) -> DataFrame:
+def load_tables(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
+    """Write the seven tables, cleaned, to ``destination``; list their sizes."""
     apply_settings(spark)
-    return io.load_tables(spark, path, work_path(spark, "loaded_tables"))
+    return io.load_tables(spark, path, destination or work_path(spark, "loaded_tables"))
+
+
+def load_valid_tables(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
+    """Write the rows that keep every declared rule to ``destination``, the
+    others with their reasons below ``destination/quarantine``, and list these."""
+    kept, aside = quality.split_valid(_tables(spark, path))
+    root = destination or work_path(spark, "valid_tables")
+    io.write_tables(spark, dict(kept.items()), root)
+    io.write_tables(spark, aside, f"{root}/quarantine")
+    return quality.quarantined_keys({name: spark.read.parquet(table_path(f"{root}/quarantine", name)) for name in aside})
 
 
 def snapshot_export(
@@ -281,8 +283,10 @@ def snapshot_export(
     return io.snapshot_export(_tables(spark, path), root or work_path(spark, "snapshots"), at)
 
 
-def write_clustered_tables(spark: SparkSession, path: str) -> DataFrame:
-    return io.write_clustered(_tables(spark, path), work_path(spark, "clustered"))
+def write_clustered_tables(spark: SparkSession, path: str, destination: str | None = None) -> DataFrame:
+    """Write orders and materials to ``destination`` in the order they are
+    looked up by."""
+    return io.write_clustered(_tables(spark, path), destination or work_path(spark, "clustered"))
 
 
 def create_orders_from_requests(
@@ -290,7 +294,7 @@ def create_orders_from_requests(
 ) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = requests.create_orders(t, read_table(spark, path, "order_requests"))
-    outcomes = _written(spark, outcomes, "order_request_outcomes")
+    outcomes = stored(outcomes, "order_request_outcomes")
     _write_changed(spark, new, ("production_orders",), "created_orders", destination)
     return outcomes
 
@@ -300,7 +304,7 @@ def record_purchases_from_requests(
 ) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = requests.record_purchases(t, read_table(spark, path, "purchase_requests"), as_of)
-    outcomes = _written(spark, outcomes, "purchase_request_outcomes")
+    outcomes = stored(outcomes, "purchase_request_outcomes")
     _write_changed(spark, new, ("purchases", "materials"), "recorded_purchases", destination)
     return outcomes
 
@@ -310,7 +314,7 @@ def adjust_stock_from_requests(
 ) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = requests.adjust_stock(t, read_table(spark, path, "stock_adjustments"))
-    outcomes = _written(spark, outcomes, "adjustment_outcomes")
+    outcomes = stored(outcomes, "adjustment_outcomes")
     _write_changed(spark, new, ("materials",), "adjusted_materials", destination)
     return outcomes
 
@@ -325,7 +329,7 @@ def complete_orders_from_requests(
 ) -> DataFrame:
     t = _tables(spark, path)
     new, outcomes = posting.complete_orders(t, read_table(spark, path, "id_requests"))
-    outcomes = _written(spark, outcomes, "completion_outcomes")
+    outcomes = stored(outcomes, "completion_outcomes")
     _write_changed(spark, new, ("production_orders", "products", "materials"), "completed_orders", destination)
     return outcomes
 
@@ -350,18 +354,39 @@ def _reread(spark: SparkSession, root: str, t: Tables) -> Tables:
 def merge_status_events(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
     merged = posting.merge_latest_status(t, read_table(spark, path, "status_events"))
-    return _written(spark, merged, "merged_orders")
+    return stored(merged, "merged_orders")
 
 
 def stock_movement_ledger(spark: SparkSession, path: str) -> DataFrame:
-    t = _tables(spark, path)
+    return _ledger(spark, path, _tables(spark, path))
+
+
+def _ledger(spark: SparkSession, path: str, t: Tables) -> DataFrame:
     ledger, _ = posting.movement_ledger(
         t,
         read_table(spark, path, "status_events"),
         read_table(spark, path, "purchase_requests"),
         read_table(spark, path, "stock_adjustments"),
     )
-    return _written(spark, ledger, "stock_ledger")
+    return stored(ledger, "stock_ledger")
+
+
+def month_end_stock(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    return stock_history.month_end_stock(t, _ledger(spark, path, t))
+
+
+def stock_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    return stock_history.stock_reconciliation(t, _ledger(spark, path, t), read_table(spark, path, "stock_readings"))
+
+
+def order_readiness(spark: SparkSession, path: str) -> DataFrame:
+    return planning.order_readiness(_tables(spark, path))
+
+
+def supplier_lead_times(spark: SparkSession, path: str) -> DataFrame:
+    return planning.supplier_lead_times(_tables(spark, path))
 
 
 # The streaming jobs keep checkpoint, state and results below ``root``.  A job

@@ -5,7 +5,8 @@ names the row (purchases name suppliers and materials; orders name products
 and plants).  Otherwise the row goes, and so do the rows that cascade from
 it (bom lines), or their reference is set to NULL (a material's supplier).
 Every function takes the requested ids as a one-column DataFrame and returns
-the new tables with one outcome row per request.
+the new tables with one outcome row per request.  Requests are judged once and the
+outcomes stored, so the new tables do not read the refusing table again.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.session import stored
 from millrace.tables import Tables
 
 
 def _judge(requests: DataFrame, key: str, blockers: DataFrame) -> DataFrame:
     """``(key, outcome)``: rejected when any blocker row names the key."""
     used = blockers.select(F.col(key)).filter(F.col(key).isNotNull()).distinct().withColumn("blocked", F.lit(True))
-    return requests.select(key).join(used, key, "left").select(
-        key, F.when(F.col("blocked"), F.lit("rejected")).otherwise(F.lit("deleted")).alias("outcome")
-    )
+    outcome = F.when(F.col("blocked"), F.lit("rejected")).otherwise(F.lit("deleted"))
+    return stored(requests.select(key).join(used, key, "left").select(key, outcome.alias("outcome")), f"{key}_deletes")
 
 
 def _deleted_ids(outcomes: DataFrame, key: str) -> DataFrame:
@@ -72,4 +73,4 @@ def delete_plants(t: Tables, ids: DataFrame) -> tuple[Tables, DataFrame]:
     """Delete plants no order names."""
     outcomes = _judge(ids, "plant_id", t.production_orders)
     gone = _deleted_ids(outcomes, "plant_id")
-    return t.with_tables(plants=t.plants.join(F.broadcast(gone), "plant_id", "left_anti")), outcomes
+    return t.with_tables(plants=t.plants.join(gone, "plant_id", "left_anti")), outcomes

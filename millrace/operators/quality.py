@@ -8,15 +8,18 @@ check: all column rules of a table are evaluated in a single projection.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.keys import max_key, next_keys
 from millrace.schema import FOREIGN_KEYS, TABLE_SPECS
+from millrace.session import stored
 from millrace.tables import Tables
 
+
 def row_key(table: str) -> Column:
     """A row's key in decimal digits; bom's two parts joined by a comma.
     NULL when a key part is NULL."""
@@ -86,30 +89,92 @@ def check_primary_keys(t: Tables) -> DataFrame:
     return _union(frames).distinct()
 
 
+def _references(df: DataFrame, table: str, *keep: Column) -> DataFrame:
+    """One row per reference of the table's rows that is not NULL: ``keep``,
+    ``column_name`` and ``value``.  The table is read once for all columns."""
+    named = [
+        F.struct(F.lit(fk.column).alias("column_name"), F.col(fk.column).alias("value"))
+        for fk in FOREIGN_KEYS
+        if fk.child == table
+    ]
+    return df.select(*keep, F.inline(F.array(*named))).filter(F.col("value").isNotNull())
+
+
+def orphan_values(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, column_name, value``: what rows of the child tables refer
+    to and no parent row has.  Values are made distinct before they are
+    shuffled."""
+    used, held = [], []
+    for child, df in children.items():
+        named = F.lit(child).alias("table_name")
+        used.append(_references(df, child, named))
+        for fk in (fk for fk in FOREIGN_KEYS if fk.child == child):
+            held.append(
+                parents[fk.parent].select(named, F.lit(fk.column).alias("column_name"), F.col(fk.parent_column).alias("value"))
+            )
+    missing = _union(used).distinct().join(_union(held), ["table_name", "column_name", "value"], "left_anti")
+    return stored(missing, "orphan_values")
+
+
 def check_foreign_keys(t: Tables) -> DataFrame:
     """References to missing parent rows; NULL references are not orphans.
 
-    The orphan values are found first, from the distinct referenced values
-    (aggregated before the shuffle), and the child rows holding them are then
-    picked with a semi join; when the orphan values are few, adaptive
-    execution broadcasts them after measuring, so the large child table is
-    not shuffled.
+    Each child table is read twice, whatever number of references it has: for
+    the values it refers to, and for the rows that hold orphan values.  These
+    are few as a rule and then broadcast, so the rows are not shuffled.
     """
-    frames = []
-    for fk in FOREIGN_KEYS:
-        parent = t[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).filter(F.col(fk.column).isNotNull())
-        child = t[fk.child].filter(F.col(fk.column).isNotNull())
-        orphan_values = child.select(fk.column).distinct().join(parent, fk.column, "left_anti")
-        orphans = child.join(orphan_values, fk.column, "left_semi")
-        frames.append(
-            orphans.select(
-                F.lit(fk.child).alias("table_name"),
-                row_key(fk.child).alias("row_key"),
-                F.lit(fk.column).alias("column_name"),
-                F.lit("orphan").alias("rule"),
+    children = {fk.child: t[fk.child] for fk in FOREIGN_KEYS}
+    rows = [_references(df, name, F.lit(name).alias("table_name"), row_key(name).alias("row_key")) for name, df in children.items()]
+    orphans = _union(rows).join(orphan_values(children, dict(t.items())), ["table_name", "column_name", "value"], "left_semi")
+    return orphans.select("table_name", "row_key", "column_name", F.lit("orphan").alias("rule")).distinct()
+
+
+def judge_rows(df: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The table's distinct rows with ``reasons``, the declared rules that each
+    one breaks: ``not_null``, ``too_long``, ``repeated_key`` (another distinct row
+    has its key) and ``orphan`` (it refers to no row of ``parents``)."""
+    spec = TABLE_SPECS[table]
+    # Equal rows share a key, so one shuffle serves both steps.
+    rows = df.repartition(*spec.key).distinct().withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*spec.key)))
+    orphaned = F.lit(False)
+    references = [fk for fk in FOREIGN_KEYS if fk.child == table]
+    if references:
+        values = orphan_values({table: df}, parents)
+        for i, fk in enumerate(references):
+            bad = values.filter(F.col("column_name") == fk.column).select(
+                F.col("value").alias(fk.column), F.lit(True).alias(f"_orphan_{i}")
             )
-        )
-    return _union(frames).distinct()
+            rows = rows.join(bad, fk.column, "left")
+            orphaned = orphaned | F.col(f"_orphan_{i}").isNotNull()
+    checks = [
+        (reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required]), "not_null"),
+        (reduce(lambda a, b: a | b, [F.length(c) > n for c, n in spec.max_length.items()], F.lit(False)), "too_long"),
+        (F.col("_copies") > 1, "repeated_key"),
+        (orphaned, "orphan"),
+    ]
+    reasons = F.array_compact(F.array(*[F.when(bad, F.lit(code)) for bad, code in checks]))
+    return rows.select(*df.columns, reasons.alias("reasons"))
+
+
+def split_valid(t: Tables) -> tuple[Tables, dict[str, DataFrame]]:
+    """Tables in which every declared rule holds, and per table the other rows
+    with their reasons.
+
+    Tables are judged after those they refer to.  A row whose parent is set
+    aside is an orphan, so a bad supplier takes its materials and purchases along,
+    and these their bom lines."""
+    kept: dict[str, DataFrame] = {}
+    aside: dict[str, DataFrame] = {}
+    for table in TABLE_SPECS:
+        judged = stored(judge_rows(t[table], table, kept), f"judged_{table}")
+        kept[table] = judged.filter(F.size("reasons") == 0).drop("reasons")
+        aside[table] = judged.filter(F.size("reasons") > 0)
+    return Tables(**kept), aside
+
+
+def quarantined_keys(aside: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, row_key, reasons`` of the rows that were set aside."""
+    return _union([df.select(F.lit(name).alias("table_name"), row_key(name).alias("row_key"), "reasons") for name, df in aside.items()])
 
 
 def apply_defaults(rows: DataFrame, table: str) -> DataFrame:

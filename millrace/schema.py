@@ -97,6 +97,9 @@ ID_REQUESTS = _struct(
     ("seq", ID), ("event_ts", T.TimestampType()), ("request_type", T.StringType()), ("raw_id", T.StringType())
 )
 
+# Material stock as it was read off at a later moment.
+STOCK_READINGS = _struct(("material_id", ID), ("read_at", T.TimestampType()), ("stock_quantity", QTY))
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -174,7 +177,11 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "id_requests": ID_REQUESTS,
 }
 
-ALL_SCHEMAS: dict[str, T.StructType] = {**{n: s.schema for n, s in TABLE_SPECS.items()}, **FEED_SCHEMAS}
+ALL_SCHEMAS: dict[str, T.StructType] = {
+    **{n: s.schema for n, s in TABLE_SPECS.items()},
+    **FEED_SCHEMAS,
+    "stock_readings": STOCK_READINGS,
+}
 
 
 @dataclass(frozen=True)

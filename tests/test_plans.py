@@ -4,7 +4,7 @@ and column pruning reach the Parquet scan."""
 import pytest
 
 from millrace import jobs
-from millrace.operators import production_report
+from millrace.operators import maintenance, production_report, quality
 from millrace.tables import read_tables
 
 REPORTS = [
@@ -24,10 +24,6 @@ REPORTS = [
     "purchase_spend_by_supplier_month",
     "plant_monthly_output",
     "order_cycle_times",
-    "report_daily",
-    "report_weekly",
-    "report_monthly",
-    "report_custom",
     "production_report_ci",
     "daily_production_history",
     "check_columns",
@@ -50,6 +46,33 @@ def test_report_plans_stay_in_the_jvm(spark, sf0001, name):
         assert bad not in plan, f"{name} plan has {bad}"
 
 
+@pytest.mark.parametrize("name", ["report_daily", "report_weekly", "report_monthly"])
+def test_period_reports_stay_in_the_jvm(spark, sf0001, name):
+    """Jobs return these reports read back, so the plan is that of the operator."""
+    plan = plan_text(getattr(production_report, name)(read_tables(spark, sf0001), jobs.DEFAULT_AS_OF).production)
+    assert "HashAggregate" in plan and "production_orders.parquet" in plan
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert bad not in plan
+
+
+def scans(df, table) -> int:
+    """How often a plan reads a table."""
+    return sum("FileScan" in line and f"{table}.parquet" in line for line in plan_text(df).splitlines())
+
+
+def test_foreign_keys_are_checked_in_one_scan_a_table(spark, sf0001):
+    found = quality.check_foreign_keys(read_tables(spark, sf0001))
+    assert [scans(found, name) for name in ("purchases", "production_orders", "bom", "materials")] == [1, 1, 1, 1]
+
+
+def test_deletes_read_the_refusing_table_once(spark, sf0001):
+    t = read_tables(spark, sf0001)
+    new, outcomes = maintenance.delete_suppliers(t, t.suppliers.select("supplier_id"))
+    assert not any(scans(df, "purchases") for df in (outcomes, new.suppliers, new.materials))
+    new, outcomes = maintenance.delete_products(t, t.products.select("product_id"))
+    assert not any(scans(df, "production_orders") for df in (outcomes, new.products, new.bom))
+
+
 def test_date_range_reaches_the_scan(spark, sf0001):
     plan = plan_text(production_report.report_monthly(read_tables(spark, sf0001), jobs.DEFAULT_AS_OF).production)
     assert "GreaterThanOrEqual(start_date" in plan and "LessThanOrEqual(start_date" in plan

@@ -7,7 +7,7 @@ import pytest
 
 from millrace import jobs
 from millrace.operators import reports
-from millrace.operators.production_report import production_report
+from millrace.operators.production_report import daily_production_history, production_report
 from millrace.operators.sql import reference_sql
 from tests.edge_tables import edge_tables
 from tests.rows import assert_same_rows, duckdb_over, spark_rows
@@ -25,9 +25,10 @@ PLAIN_REPORTS = [
     "purchase_spend_by_supplier_month",
     "plant_monthly_output",
     "order_cycle_times",
-    "daily_production_history",
     "bom_cost_breakdown",
     "purchase_unit_price_by_month",
+    "order_readiness",
+    "supplier_lead_times",
 ]
 
 
@@ -80,6 +81,15 @@ def test_reports_of_the_edge_tables(spark):
         ("Lamp", "North", "In Progress", 1, 3, D("120.00")),
         ("Lamp", "South", "Pending", 1, 5, D("200.00")),
     ]
+    # Every day that has orders, by its own.
+    history = sorted(tuple(r) for r in daily_production_history(t).collect())
+    assert history == [
+        (dt.date(2026, 3, 1), "Desk", "North", "Completed", 1, 2, D("240.00")),
+        (dt.date(2026, 3, 2), "Desk", "North", "Completed", 1, 10, D("1000.00")),
+        (dt.date(2026, 3, 4), "Lamp", "North", "In Progress", 1, 3, D("120.00")),
+        (dt.date(2026, 3, 4), "Lamp", "South", "Pending", 1, 5, D("200.00")),
+        (dt.date(2026, 3, 5), "Desk", "South", None, 1, 1, D("100.00")),
+    ]
 
 
 @pytest.mark.parametrize("name", ["report_daily", "report_weekly", "report_monthly", "report_custom"])
