@@ -78,13 +78,19 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """The toxicity of each document, learned from four fifths of the labels."""
+    """The toxicity of each document and its offending sentences, learned from
+    four fifths of the labels."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     held_out = id_remainder(5) == 0
     labels = read(spark, folder, "labels").where(~held_out).select(F.col("doc_id").alias("id"), "toxic")
     model = toxicity.train(documents.withColumnRenamed("doc_id", "id"), labels)
-    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model, documents, F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = documents.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        toxicity.toxicity(model, documents, F.col("text")).alias("score"),
+        toxicity.offending_sentences(model, documents, F.col("text")).alias("offending"),
+    )
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from millrace.llm.sharing import share, shared_value
 
-# The labelled sample for one language: at most this many texts, each cut to
-# this many characters. It bounds the automaton (about two states a character).
+# The labelled sample for one language: at most this many texts, and of each a
+# passage of this many characters from anywhere in it, so that headers which many
+# texts share do not stand for the language. It bounds the automaton (about two
+# states a character).
 SAMPLE_TEXTS = 128
 SAMPLE_CHARS = 1_000
 # Letters with a symbol of their own; rarer ones share the last symbol.
@@ -147,7 +149,9 @@ def train(labelled: DataFrame) -> LanguageModel | None:
     group = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(SAMPLE_TEXTS))
     order = F.struct(F.xxhash64(F.col("id").cast("string"), F.lit(1)), "id")
     chosen = rows.groupBy("lang", group.alias("group")).agg(F.min(order)["id"].alias("id")).select("id", "lang")
-    cut = rows.select("id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    places = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    place = F.pmod(F.xxhash64(F.col("id").cast("string"), F.lit(2)), places).cast("int") + 1
+    cut = rows.select("id", "lang", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))
     samples: dict[str, dict] = {}
     for row in cut.join(F.broadcast(chosen), ["id", "lang"]).collect():
         samples.setdefault(row["lang"], {})[row["id"]] = row["text"]

@@ -71,7 +71,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     rows = captures.where("status in (200, 304)").select(
         "capture_id", canonical_url(F.col("url")).alias("url"), "fetched_at", "status", headers.alias("headers")
     )
-    facts = rows.select(
+    # Captures without an address or a time have no original; nor do they meet.
+    facts = rows.where("url is not null and fetched_at is not null").select(
         "capture_id",
         "url",
         "fetched_at",
@@ -90,14 +91,14 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         facts.withColumn("same_day", F.last(full, ignorenulls=True).over(today))
         .where("revisit")
         .join(days, ["url", "day"], "left")
-        .withColumn("original", F.when(F.col("fetched_at").isNotNull(), F.coalesce("same_day", "earlier")))
+        .withColumn("original", F.coalesce("same_day", "earlier"))
     )
     differs = F.coalesce(F.col("etag") != F.col("original.etag"), F.lit(False)) | F.coalesce(
         F.col("modified") != F.col("original.modified"), F.lit(False)
     )
     outcome = F.when(F.col("original").isNull(), "missing").when(differs, "changed").otherwise("resolved")
     judged = found.select("capture_id", outcome.alias("outcome"), F.col("original.capture_id").alias("original_id"))
-    revisits = rows.where("status = 304").join(judged, "capture_id")
+    revisits = rows.where("status = 304").join(judged, "capture_id", "left").fillna("missing", ["outcome"])
     originals = captures.where("status = 200").select(
         F.col("capture_id").alias("source_id"), headers.alias("stored"), F.col("body")
     )

@@ -15,14 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.sharing import share, shared_value
 from millrace.llm.text_arrays import byte_table, mix, runs, slices, words
 
-# Labelled documents used for training: at most this many, chosen by hash.
+# Labelled documents used for training, chosen by hash: at most this many, none
+# longer than LONGEST_BYTES, and no more once they have SAMPLE_BYTES together.
 SAMPLE_DOCUMENTS = 6_000
+LONGEST_BYTES = 1 << 20
+SAMPLE_BYTES = 64 << 20
 # A word or beginning carries weight only if it is in so many sampled texts,
 # and in toxic ones more often than chance allows, by so many standard deviations.
 LEAST_DOCUMENTS = 5
@@ -147,11 +150,16 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
 def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on ``documents`` (``id``, ``text``) with ``labels`` (``id``,
-    ``toxic`` 0 or 1), at most SAMPLE_DOCUMENTS of them, chosen by hash.
+    ``toxic`` 0 or 1), on a sample that is bounded in number and size.
     Without labelled documents every text scores low."""
     order = F.xxhash64(F.col("id").cast("string"))
     chosen = labels.where("toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(order, "id").limit(SAMPLE_DOCUMENTS)
-    rows = documents.select("id", "text").where("text is not null").join(F.broadcast(chosen), "id").select("id", "text", "toxic")
+    texts = documents.select("id", "text").where(F.octet_length("text") <= LONGEST_BYTES)
+    # At most SAMPLE_DOCUMENTS rows without their texts, so one task adds them up.
+    sizes = texts.select("id", F.octet_length("text").cast("long").alias("size")).join(F.broadcast(chosen), "id")
+    total = F.sum("size").over(Window.orderBy(order, "id").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    taken = sizes.withColumn("total", total).where(F.col("total") <= SAMPLE_BYTES).select("id", "toxic").distinct()
+    rows = texts.join(F.broadcast(taken), "id").select("id", "text", "toxic")
     table = rows.toArrow().sort_by("id")
     return fit(table["text"].combine_chunks().cast(pa.large_string()), table["toxic"].to_numpy())
 

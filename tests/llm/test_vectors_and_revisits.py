@@ -55,6 +55,7 @@ def test_revisits(spark):
         (6, "http://a.example/x", at(-1), 304, {"etag": '"1"'}, None),
         (7, None, at(3), 304, None, None),
         (8, "http://a.example/x", None, 304, None, None),
+        (9, None, at(2), 200, full, "no address"),
     ]
     df = spark.createDataFrame(rows, "capture_id long, url string, fetched_at timestamp, status int, headers map<string, string>, body string")
     got = {r.capture_id: r for r in resolve_revisits(df).collect()}
