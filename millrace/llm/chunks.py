@@ -66,7 +66,7 @@ def text_anchors(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 def anchored_windows(size: int, wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """``key, text`` to one row for each window whose anchor may be among the
-    wanted ones: its text's key, place, end and digest. The place holds the
+    wanted ones: its text's key, place, length and digest. The place holds the
     first word's number in the upper half and its first byte in the lower one,
     as one column takes less space in a shuffle than two."""
 
@@ -78,7 +78,7 @@ def anchored_windows(size: int, wanted: np.ndarray) -> Callable[[Iterator[pa.Rec
                     {
                         "key": batch.column("key").take(pa.array(row[kept])),
                         "place": pa.array((number[kept] << 32) + start[kept]),
-                        "stop": pa.array(stop[kept].astype(np.int64)),
+                        "length": pa.array(stop[kept] - start[kept]),
                         "digest": pa.array(digest[kept].view(np.int64)),
                     }
                 )
@@ -102,12 +102,12 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", least
     kind = rows.schema["key"].dataType.simpleString()
     shared = rows.select("text").mapInArrow(text_anchors(least_words), "set long").groupBy("set").count().where("count > 1")
     windows = rows.mapInArrow(
-        anchored_windows(least_words, filter_bits(shared)), f"key {kind}, place long, stop long, digest long"
+        anchored_windows(least_words, filter_bits(shared)), f"key {kind}, place long, length long, digest long"
     )
     # Only digests and first places meet here, combined before the shuffle.
     firsts = windows.groupBy("digest").agg(F.min(F.struct("key", "place")).alias("first"))
     later = windows.join(firsts, "digest").where(F.struct("key", "place") > F.col("first"))
-    later = later.select("key", "place", "stop", F.col("first.key").alias("first_key"))
+    later = later.select("key", "place", "length", F.col("first.key").alias("first_key"))
     number, start = F.shiftright("place", 32), F.col("place").bitwiseAND(F.lit((1 << 32) - 1))
     # Windows that overlap or follow one another form a span.
     in_text = Window.partitionBy("key").orderBy("place")
@@ -119,7 +119,7 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text", least
         .groupBy("key", "span")
         .agg(
             F.min(start).alias("start"),
-            F.max("stop").alias("stop"),
+            F.max(start + F.col("length")).alias("stop"),
             (F.max(number) - F.min(number) + least_words).cast("long").alias("words"),
             F.min_by("first_key", "place").alias("first_key"),
         )
@@ -147,9 +147,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", least
     """``df`` with every repeated span cut out of its text; texts that consist
     of repeats only become empty. All columns and rows stay."""
     spans = repeated_spans(df, key, text, least_words)
-    cuts = spans.groupBy(F.col(key).alias("_key")).agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("_cuts"))
-    return (
-        df.join(cuts, F.col(key) == F.col("_key"), "left")
-        .withColumn(text, F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(without_spans(F.col(text), F.col("_cuts"))))
-        .select(*df.columns)
-    )
+    cuts = spans.groupBy(F.col(key).alias("key")).agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
+    # Rows travel whole, so their columns may have any names.
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key")).join(cuts, "key", "left")
+    before = F.col("row")[text]
+    after = F.when(F.col("cuts").isNull(), before).otherwise(without_spans(before, F.col("cuts")))
+    return rows.select(*[(after if name == text else F.col("row")[name]).alias(name) for name in df.columns])
