@@ -126,20 +126,27 @@ def statistics() -> dict[str, Column]:
     }
 
 
-def squared_distance(x: list[Column], mean: list[Column], cov: dict[tuple[int, int], Column]) -> Column:
-    """Mahalanobis distance by Cholesky decomposition, written out."""
-    size, low, z = len(x), {}, []
-    for i in range(size):
+def factored(model: DataFrame) -> DataFrame:
+    """Replace each group's covariance ``c`` by its Cholesky factor ``l``. Every
+    entry is a column, so later ones refer to it instead of repeating it."""
+    for i in range(len(FLOORS)):
         for j in range(i + 1):
-            rest = cov[i, j]
+            rest = F.col(f"c{i}{j}")
             for k in range(j):
-                rest = rest - low[i, k] * low[j, k]
-            low[i, j] = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / low[j, j]
-    for i in range(size):
-        rest = x[i] - mean[i]
+                rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+            entry = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l{j}{j}")
+            model = model.withColumn(f"l{i}{j}", entry)
+    return model.drop(*(f"c{i}{j}" for i in range(len(FLOORS)) for j in range(i + 1)))
+
+
+def squared_distance() -> Column:
+    """Mahalanobis distance of the statistics from ``m`` by the factor ``l``."""
+    z: list[Column] = []
+    for i, name in enumerate(FLOORS):
+        rest = F.col(name) - F.col(f"m{i}")
         for k in range(i):
-            rest = rest - low[i, k] * z[k]
-        z.append(rest / low[i, i])
+            rest = rest - F.col(f"l{i}{k}") * z[k]
+        z.append(rest / F.col(f"l{i}{i}"))
     total = z[0] * z[0]
     for v in z[1:]:
         total = total + v * v
@@ -169,11 +176,7 @@ def by_group(rows: DataFrame, table: DataFrame, groups: int) -> DataFrame:
 
 def with_distance(rows: DataFrame, model: DataFrame, groups: int) -> DataFrame:
     """Add ``d2``, each row's squared distance from its group's estimate."""
-    names = list(FLOORS)
-    x = [F.col(n) for n in names]
-    mean = [F.col(f"m{i}") for i in range(len(names))]
-    cov = {(i, j): F.col(f"c{i}{j}") for i in range(len(names)) for j in range(i + 1)}
-    return by_group(rows, model, groups).withColumn("d2", squared_distance(x, mean, cov)).select(*rows.columns, "d2")
+    return by_group(rows, model, groups).withColumn("d2", squared_distance()).select(*rows.columns, "d2")
 
 
 def estimate(rows: DataFrame, correction: float) -> DataFrame:
@@ -220,11 +223,11 @@ def judge(df: DataFrame, key: str = "doc_id", text: str = "text", groups: tuple[
             for j in range(i + 1)
         ],
     )
-    model = cut_lineage(model)
+    model = cut_lineage(factored(model))
     size = model.count()
     for _ in range(STEPS):
         near = closest(with_distance(regular, model, size), size)
-        model = cut_lineage(estimate(near, spread_correction(H_SHARE)))
+        model = cut_lineage(factored(estimate(near, spread_correction(H_SHARE))))
     # Groups without any regular text have no estimate and nothing to judge.
     judged = with_distance(rows.where("not base_failed"), model, size).unionByName(
         rows.where("base_failed").withColumn("d2", F.lit(None).cast("double"))
