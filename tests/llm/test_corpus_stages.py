@@ -37,3 +37,20 @@ def test_rows_without_an_id_come_last(spark):
     cut = corpus.cut_repeated_passages(spark, docs, "").collect()
     left = " ".join(prose(3, 50)) + "\n"
     assert Counter(map(tuple, cut)) == Counter([shared] + [(None, left, "en", "a", len(left))] * 2)
+
+
+def test_stages_keep_columns_of_any_name_and_odd_texts(spark):
+    """Columns called like those that stages and operators use, and null, empty
+    and very long texts."""
+    names = ["row", "place", "rest", "key", "_row", "_key", "_cuts", "copies", "equal", "size"]
+    long = " ".join(prose(9_999, 60_000))
+    rows = [document(i, i, i + 500) for i in range(20)] + [(50, None, None, None, None), (51, "", "en", "a", 0), (52, long, "en", "a", len(long))]
+    docs = spark.createDataFrame([(*r, *range(len(names))) for r in rows], SCHEMA + "".join(f", `{n}` int" for n in names))
+    for _, stage in corpus.STAGES[:-1]:
+        for table in (docs, docs.limit(0)):
+            kept = stage(spark, table, "")
+            assert kept.columns == docs.columns
+            found = {r.doc_id: tuple(r) for r in kept.collect()}
+            assert len(found) >= 21 * (table is docs)
+            assert all(r[5:] == tuple(range(len(names))) and r[1] == dict((x[0], x[1]) for x in rows)[i] for i, r in found.items())
+    assert corpus.encode(spark, docs, "").count() == len(rows) and corpus.encode(spark, docs.limit(0), "").count() == 0
