@@ -19,22 +19,22 @@ from millrace.session import work_path
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     keyed = with_keys(docs)
-    kept = quality.judge(keyed, "_row").where("kept").select("_row").distinct()
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    kept = quality.judge(keyed, "row").where("kept").select("row").distinct()
+    return documents(keyed.join(kept, "row", "left_semi"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once."""
     keyed = with_keys(docs)
-    first = jaccard.near_duplicates(keyed, "_place").where("component_id = _place")
-    first = first.groupBy(F.col("_place.row").alias("_row")).agg(F.count(F.lit(1)).alias("_equal"))
-    return one_of_equal_rows(keyed, first).select(*docs.columns)
+    first = jaccard.near_duplicates(keyed, "place").where("component_id = place")
+    first = first.groupBy(F.col("place.row").alias("row")).agg(F.count(F.lit(1)).alias("equal"))
+    return documents(one_of_equal_rows(keyed, first), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that an earlier document has; documents that
     held nothing else go. Repeated rows are one document and are cut alike."""
-    cut = chunks.remove_repeats(with_keys(docs), "_place").select(*docs.columns)
+    cut = documents(chunks.remove_repeats(with_keys(docs), "place"), docs)
     return with_length(cut.where(F.regexp_count("text", F.lit(mixing.WORD)) > 0))
 
 
@@ -44,10 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed = with_keys(docs)
     copies = F.when(F.col("taken") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0)
     # Equal rows are drawn one by one; one of them stands for all their copies.
-    times = mixing.mix_sources(keyed, "_row").groupBy("_row")
-    times = times.agg(F.count(F.lit(1)).alias("_equal"), F.sum(copies).cast("int").alias("_copies")).where("_copies > 0")
-    mixed = one_of_equal_rows(keyed, times).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return mixed.select(*docs.columns)
+    times = mixing.mix_sources(keyed, "row").groupBy("row")
+    times = times.agg(F.count(F.lit(1)).alias("equal"), F.sum(copies).cast("int").alias("copies")).where("copies > 0")
+    mixed = one_of_equal_rows(keyed, times).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return documents(mixed, docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,20 +58,26 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a hash of the whole row that is never null, and ``_place``,
-    which puts rows in the order of their ids."""
-    parts = [part for name in docs.columns for part in (F.col(name), F.col(name).isNull())]
+    """What the operators work on: ``text``, ``lang``, ``source``, ``row`` (a hash of
+    the whole row that is never null) and ``place``, which puts rows in the order
+    of their ids. All other columns travel in ``rest``, whatever their names."""
+    parts = [part for name in docs.columns for part in (docs[name], docs[name].isNull())]
     last = F.lit((1 << 63) - 1)
-    return docs.withColumn("_row", F.xxhash64(*parts)).withColumn(
-        "_place", F.struct(F.coalesce("doc_id", last).alias("id"), F.col("_row").alias("row"))
-    )
+    rest = F.struct(*[name for name in docs.columns if name != "text"])
+    keyed = docs.select(rest.alias("rest"), "text", "lang", "source", F.xxhash64(*parts).alias("row"))
+    return keyed.withColumn("place", F.struct(F.coalesce("rest.doc_id", last).alias("id"), "row"))
+
+
+def documents(keyed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` with the columns of ``docs``."""
+    return keyed.select(*[F.col("text") if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns])
 
 
 def one_of_equal_rows(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` that ``chosen`` names by ``_row``, each once.
-    ``_equal`` tells how many there are, so that only repeated rows are gathered."""
-    found = keyed.join(chosen, "_row")
-    return found.where("_equal = 1").union(found.where("_equal > 1").dropDuplicates(["_row"]))
+    """The rows of ``keyed`` that ``chosen`` names by ``row``, each once.
+    ``equal`` tells how many there are, so that only repeated rows are gathered."""
+    found = keyed.join(chosen, "row")
+    return found.where("equal = 1").union(found.where("equal > 1").dropDuplicates(["row"]))
 
 
 def with_length(docs: DataFrame) -> DataFrame:
