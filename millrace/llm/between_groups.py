@@ -1,10 +1,8 @@
 """Every pair of similar shingle sets that lie in different groups.
 
-Two sets with a Jaccard similarity of 0.8 or more have at least four fifths of
-either in common. So if all shingles are ranked in one order, the sets share one
-among the first fifth, and one more, of each. With rare shingles ranked first,
-few other sets share one. Sets that do are compared by short parities, which
-never make two sets look more different than they are, so no similar pair is lost.
+Sets with a common signature are compared by short parities, which never make
+two sets look more different than they are, so no similar pair is lost. Large
+groups of such sets are compared in blocks, spread over tasks.
 """
 
 from __future__ import annotations
@@ -12,17 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import cut_lineage
-
-# Shingles are counted in this many buckets; the table's size is fixed.
-COUNT_BITS = 22
-# Buckets that are added up together.
-RUN = 1 << 12
 PARITY_WORDS = 16
 # Sets that one task compares with each other; larger groups are split.
 BLOCK = 2_000
@@ -30,42 +21,6 @@ BLOCK = 2_000
 Batches = Iterator[pa.RecordBatch]
 
 
-def bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-
-
-def count_shingles(batches: Batches) -> Batches:
-    """``content`` to ``run, places, counts``: how many shingles each filled bucket has."""
-    counts = np.zeros(1 << COUNT_BITS, np.uint32)
-    for batch in batches:
-        for content in batch.column("content"):
-            # A set rarely has two shingles in one bucket; the order may be rough.
-            counts[bucket(np.frombuffer(content.as_buffer(), np.uint64))] += 1
-    filled = np.flatnonzero(counts)
-    runs, starts = np.unique(filled // RUN, return_index=True)
-    bounds = pa.array(np.append(starts, len(filled)), pa.int32())
-    yield pa.RecordBatch.from_pydict(
-        {
-            "run": pa.array(runs, pa.int32()),
-            "places": pa.ListArray.from_arrays(bounds, pa.array(filled % RUN, pa.int32())),
-            "counts": pa.ListArray.from_arrays(bounds, pa.array(counts[filled], pa.int32())),
-        }
-    )
-
-
-def add_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    total = np.bincount(np.concatenate(rows["places"].tolist()), np.concatenate(rows["counts"].tolist()), RUN)
-    return pd.DataFrame({"run": rows["run"].iloc[:1], "counts": [total.astype(np.uint32).tobytes()]})
-
-
-def shingle_counts(contents: DataFrame) -> np.ndarray:
-    counts = np.zeros(((1 << COUNT_BITS) // RUN, RUN), np.uint32)
-    runs = contents.select("content").mapInArrow(count_shingles, "run int, places array<int>, counts array<int>")
-    for row in runs.groupBy("run").applyInPandas(add_counts, "run int, counts binary").toLocalIterator():
-        counts[row["run"]] = np.frombuffer(row["counts"], np.uint32)
-    return counts.reshape(-1)
-
-
 def parity(shingle_set: np.ndarray) -> bytes:
     """For each of 1,024 cells, whether the set has an odd number of shingles in
     it. Sets whose parities differ in n cells differ in n shingles at least."""
@@ -81,30 +36,6 @@ def add_parities(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pydict({"set": batch.column("set"), "parity": pa.array(parities, pa.binary())})
 
 
-def sign_rare(counts: np.ndarray) -> Callable[[Batches], Batches]:
-    """``set, content`` to a row for each rare shingle that another set may have."""
-
-    def sign(batches: Batches) -> Batches:
-        for batch in batches:
-            signatures, sizes = [np.zeros(0, np.uint64)], []
-            for content in batch.column("content"):
-                shingles = np.frombuffer(content.as_buffer(), np.uint64)
-                held = counts[bucket(shingles)]
-                rarest = np.lexsort((shingles, held))[: len(shingles) // 5 + 1]
-                signatures.append(shingles[rarest[held[rarest] > 1]])
-                sizes.append(len(shingles))
-            owner = pa.array(np.repeat(np.arange(len(sizes)), [len(s) for s in signatures[1:]]))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "signature": pa.array(np.concatenate(signatures).view(np.int64)),
-                    "set": batch.column("set").take(owner),
-                    "size": pa.array(sizes, pa.int32()).take(owner),
-                }
-            )
-
-    return sign
-
-
 def compare(whole: bool) -> Callable[[Batches], Batches]:
     """``signature, members`` to the pairs ``a, b`` of members that may be similar.
 
@@ -144,17 +75,10 @@ def compare(whole: bool) -> Callable[[Batches], Batches]:
     return pairs
 
 
-def sign(contents: DataFrame, groups: DataFrame) -> DataFrame:
-    """``signature, set, size, component`` for the rare shingles of each set.
-    ``contents`` has ``set, content`` (sorted 64-bit hashes) and ``groups`` has
-    ``set, component``; sets without a component are passed over."""
-    signed = contents.mapInArrow(sign_rare(shingle_counts(contents)), "signature long, set long, size int")
-    return signed.join(groups, "set")
-
-
 def pairs_between(signed: DataFrame, contents: DataFrame, whole: bool) -> DataFrame:
     """Pairs ``a < b`` of sets of different components among which are all
-    similar ones, or the nearest ones only for ``crowded`` signatures."""
+    similar ones, or the nearest ones only for ``crowded`` signatures.
+    ``signed`` has ``signature, set, size, component``."""
     mixed = (
         signed.groupBy("signature")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))

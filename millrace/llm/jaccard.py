@@ -17,7 +17,7 @@ Three refinements keep this exact and small:
 Sets with a common signature are candidates, and their true similarity decides.
 In a group of sets with a common signature, each is first compared with two
 others, which joins most of what belongs together. Where a group still falls into
-several components, ``rare_shingles`` finds the links between them.
+several components, its sets are compared across them by ``between_groups``.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm import rare_shingles
+from millrace.llm import between_groups
 from millrace.llm.components import connected_components
 from millrace.llm.text_arrays import MULTIPLIER, SPACES, byte_table, mix, shingles, slices, words
 from millrace.session import cut_lineage
@@ -152,6 +152,21 @@ def sign_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def sign_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``set, content`` to ``signature, set, size`` for all signatures of each set."""
+    for batch in batches:
+        sets = [np.frombuffer(content.as_buffer(), np.uint64) for content in batch.column("content")]
+        signed = [np.unique(signatures(s)) for s in sets]
+        owner = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in signed]))
+        yield pa.RecordBatch.from_pydict(
+            {
+                "signature": pa.array(np.concatenate([np.zeros(0, np.uint64), *signed]).view(np.int64)),
+                "set": batch.column("set").take(owner),
+                "size": pa.array([len(s) for s in sets], pa.int32()).take(owner),
+            }
+        )
+
+
 def among(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Which names the bitmap has; a few others may seem to be in it."""
     bit = (names >> np.uint64(1)) & np.uint64((1 << FILTER_BITS) - 1)
@@ -253,8 +268,8 @@ def links_between(contents: DataFrame, groups: DataFrame, links: DataFrame) -> D
         compared = filter_bits(pairs.select(F.explode(F.array("a", "b")).alias("set")))
         return cut_lineage(verified(pairs, contents.mapInArrow(contents_among(compared), "set long, content binary")))
 
-    signed = cut_lineage(rare_shingles.sign(contents, groups))
-    found = cut_lineage(rare_shingles.pairs_between(signed, contents, whole=False))
+    signed = cut_lineage(contents.mapInArrow(sign_contents, "signature long, set long, size int").join(groups, "set"))
+    found = cut_lineage(between_groups.pairs_between(signed, contents, whole=False))
     links = links.union(similar_among(found.where("crowded is null")))
     crowded = found.where("crowded is not null").select(F.col("crowded").alias("signature")).distinct()
     if crowded.isEmpty():
@@ -262,7 +277,7 @@ def links_between(contents: DataFrame, groups: DataFrame, links: DataFrame) -> D
     merged = connected_components(links).select(F.col("vertex").alias("set"), "component")
     left = signed.drop("component").join(crowded, "signature").join(merged, "set", "left")
     left = cut_lineage(left.withColumn("component", F.coalesce("component", "set")))
-    return links.union(similar_among(cut_lineage(rare_shingles.pairs_between(left, contents, whole=True))))
+    return links.union(similar_among(cut_lineage(between_groups.pairs_between(left, contents, whole=True))))
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
