@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import maintenance, planning, posting, quality, reports, requests, security, stock_history
+from millrace.operators import lots, maintenance, planning, posting, quality, reports, requests, security, stock_history
 from millrace.operators import production_report as pr
 from millrace.plans import access, catalog
 from millrace.session import apply_settings, stored, work_path
@@ -381,6 +381,12 @@ def stock_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return stock_history.stock_reconciliation(t, _ledger(spark, path, t), read_table(spark, path, "stock_readings"))
 
 
+def trace_material_lots(spark: SparkSession, path: str) -> DataFrame:
+    t = _tables(spark, path)
+    events, bought = (read_table(spark, path, feed) for feed in ("status_events", "purchase_requests"))
+    return lots.trace_material_lots(t, _ledger(spark, path, t), events, bought)
+
+
 def order_readiness(spark: SparkSession, path: str) -> DataFrame:
     return planning.order_readiness(_tables(spark, path))
 
