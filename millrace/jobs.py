@@ -19,7 +19,7 @@ from millrace.plans import access, catalog
 from millrace.session import apply_settings, stored, work_path
 from millrace.sources import generate, io
 from millrace.streaming.sequenced import deliver
-from millrace.tables import Tables, read_table, read_tables, table_path
+from millrace.tables import Tables, as_declared, read_table, read_tables, table_path
 
 # A Wednesday inside the stored order history, so that the daily, weekly and
 # monthly reports each cover a non-empty, different period.
@@ -168,7 +168,7 @@ def _write_changed(
 ) -> str:
     """Write changed tables to ``destination``, a new folder."""
     root = destination or work_path(spark, job)
-    io.write_tables(spark, {n: t[n] for n in names}, root)
+    io.write_tables(spark, {n: as_declared(t[n]) for n in names}, root)
     return root
 
 
@@ -344,11 +344,8 @@ def post_status_events(
 
 
 def _reread(spark: SparkSession, root: str, t: Tables) -> Tables:
-    return t.with_tables(
-        products=read_table(spark, root, "products"),
-        materials=read_table(spark, root, "materials"),
-        production_orders=read_table(spark, root, "production_orders"),
-    )
+    names = ("products", "materials", "production_orders")
+    return t.with_tables(**{n: spark.read.parquet(table_path(root, n)) for n in names})
 
 
 def merge_status_events(spark: SparkSession, path: str) -> DataFrame:
@@ -368,7 +365,7 @@ def _ledger(spark: SparkSession, path: str, t: Tables) -> DataFrame:
         read_table(spark, path, "purchase_requests"),
         read_table(spark, path, "stock_adjustments"),
     )
-    return stored(ledger, "stock_ledger")
+    return as_declared(stored(ledger, "stock_ledger"), "balance_after")
 
 
 def month_end_stock(spark: SparkSession, path: str) -> DataFrame:
@@ -378,7 +375,8 @@ def month_end_stock(spark: SparkSession, path: str) -> DataFrame:
 
 def stock_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
-    return stock_history.stock_reconciliation(t, _ledger(spark, path, t), read_table(spark, path, "stock_readings"))
+    readings = read_table(spark, path, "stock_readings")
+    return stock_history.stock_reconciliation(t, _ledger(spark, path, t), readings)
 
 
 def trace_material_lots(spark: SparkSession, path: str) -> DataFrame:
@@ -445,7 +443,12 @@ def stream_completion_requests(spark: SparkSession, path: str, root: str | None
     t = _tables(spark, path)
     root = root or work_path(spark, "stream_completion_requests")
     outcomes, new = intake.run_completion_requests(spark, t, feeds.feed_stream(spark, path, "id_requests"), root)
-    deliver(root, production_orders=new.production_orders, products=new.products, materials=new.materials)
+    deliver(
+        root,
+        production_orders=new.production_orders,
+        products=as_declared(new.products),
+        materials=as_declared(new.materials),
+    )
     return outcomes
 
 
@@ -464,6 +467,7 @@ def stream_stock_levels(spark: SparkSession, path: str, root: str | None = None)
         )
     )
     balances, _, late = job.drain()
+    balances = as_declared(balances)
     deliver(root, balances=balances, late_rows=spark.createDataFrame([(late,)], "late_rows long"))
     return balances
 

@@ -139,7 +139,8 @@ def fold_balances(
     order an item's movements totally) and ``delta``.  ``openings`` has the
     ``keys`` columns and ``opening`` (an integer balance).  Returns the
     movements with ``balance_after`` and the final ``balance`` of every
-    item of ``openings``.  Items without an opening start from 0.
+    item of ``openings``, both bigint, since a busy item's balance may outgrow
+    an int.  Items without an opening start from 0.
     """
     ship_task_code()
     # Sorting by range reads its input twice, so the joins behind it run first.
@@ -178,10 +179,10 @@ def fold_balances(
     upto = Window.partitionBy(*keys, "_chunk").orderBy("_place")
     change = F.col("_whole") + F.coalesce((F.col("_rises") <= F.col("_before")).cast("int"), F.lit(0))
     result = rows.join(chunks, [*keys, "_chunk"]).select(
-        *movements.columns, (F.col("_before") + F.sum(change).over(upto)).cast("int").alias("balance_after")
+        *movements.columns, (F.col("_before") + F.sum(change).over(upto)).alias("balance_after")
     )
     closing = chunks.groupBy(*keys).agg(F.max_by("_after", "_chunk").alias("_close"))
     balances = openings.join(closing, keys, "left").select(
-        *keys, F.coalesce("_close", "opening").cast("int").alias("balance")
+        *keys, F.coalesce("_close", F.col("opening").cast("bigint")).alias("balance")
     )
     return result, balances

@@ -178,9 +178,7 @@ def _credit_products(products: DataFrame, completions: DataFrame) -> DataFrame:
         products.join(added, "product_id", "left")
         .withColumn(
             "stock_quantity",
-            F.when(F.col("_added").isNull(), F.col("stock_quantity")).otherwise(
-                (F.col("stock_quantity") + F.col("_added")).cast("int")
-            ),
+            F.col("stock_quantity") + F.coalesce("_added", F.lit(0).cast("bigint")),
         )
         .select(*products.columns)
     )

@@ -20,7 +20,7 @@ from millrace.operators.posting import complete_orders
 from millrace.schema import COMPLETED
 from millrace.streaming.sequenced import SequencedStream
 from millrace.streaming.state import BatchStore, KeyedState
-from millrace.tables import Tables
+from millrace.tables import Tables, with_wide_stock
 
 ORDER_OUTCOMES = T.StructType(
     [
@@ -140,6 +140,7 @@ def run_completion_requests(
     order across micro-batches.  Each batch starts from the stock and the
     set of requested orders committed by earlier ones; it records only the
     products and materials whose stock it changed."""
+    t = with_wide_stock(t)
     store = BatchStore(spark, f"{root}/store")
     requested = KeyedState(store, "requested", REQUESTED, "order_id", compact_every)
     products = KeyedState(store, "products", t.products.schema, "product_id", compact_every, initial=t.products)

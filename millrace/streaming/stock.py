@@ -54,12 +54,12 @@ MOVEMENT_SCHEMA = T.StructType(
         T.StructField("delta", T.DecimalType(21, 2)),
     ]
 )
-LEDGER_SCHEMA = T.StructType(list(MOVEMENT_SCHEMA.fields) + [T.StructField("balance_after", T.IntegerType())])
+LEDGER_SCHEMA = T.StructType(list(MOVEMENT_SCHEMA.fields) + [T.StructField("balance_after", T.LongType())])
 BALANCE_SCHEMA = T.StructType(
     [
         T.StructField("item_type", T.StringType()),
         T.StructField("item_id", T.LongType()),
-        T.StructField("stock_quantity", T.IntegerType()),
+        T.StructField("stock_quantity", T.LongType()),
     ]
 )
 

@@ -41,6 +41,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def with_wide_stock(t: Tables) -> Tables:
+    """The tables with stock as a bigint, to keep balances that an int cannot hold."""
+    wide = F.col("stock_quantity").cast("bigint")
+    return t.with_tables(
+        products=t.products.withColumn("stock_quantity", wide), materials=t.materials.withColumn("stock_quantity", wide)
+    )
+
+
+def as_declared(df: DataFrame, column: str = "stock_quantity") -> DataFrame:
+    """``column`` as an int, which stock is declared as.  If a balance lies beyond
+    an int, all stay bigint, as none may be lost.  Reads ``df`` once to see."""
+    if column not in df.columns or isinstance(df.schema[column].dataType, T.IntegerType):
+        return df
+    beyond = df.filter(F.col(column).isNotNull() & F.col(column).try_cast("int").isNull())
+    return df if not beyond.isEmpty() else df.withColumn(column, F.col(column).cast("int"))
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table or feed with its declared schema; nothing is inferred.
 
