@@ -54,3 +54,13 @@ def test_stock_stays_an_int_where_it_fits(spark, sf0001):
         (jobs.stock_reconciliation, "expected_stock"),
     ):
         assert dict(job(spark, sf0001).dtypes)[column] == "int"
+
+
+def test_posted_stock(spark, folder, tmp_path):
+    found = {(r.item_type, r.item_id): r.stock_quantity for r in jobs.post_status_events(spark, folder).collect()}
+    assert found["product", 1] == 10 + 2 * HUGE
+    assert found["material", 1] == 100 - 4 * HUGE
+    assert found["material", 2] == 2
+    jobs.complete_orders_from_requests(spark, folder, str(tmp_path / "done"))
+    materials = spark.read.parquet(str(tmp_path / "done/materials.parquet"))
+    assert {r.material_id: r.stock_quantity for r in materials.collect()}[1] == 100 - 4 * HUGE
