@@ -370,7 +370,7 @@ def _ledger(spark: SparkSession, path: str, t: Tables) -> DataFrame:
 
 def month_end_stock(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
-    return stock_history.month_end_stock(t, _ledger(spark, path, t))
+    return as_declared(stock_history.month_end_stock(t, _ledger(spark, path, t)))
 
 
 def stock_reconciliation(spark: SparkSession, path: str) -> DataFrame:

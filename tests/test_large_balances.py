@@ -64,3 +64,8 @@ def test_posted_stock(spark, folder, tmp_path):
     jobs.complete_orders_from_requests(spark, folder, str(tmp_path / "done"))
     materials = spark.read.parquet(str(tmp_path / "done/materials.parquet"))
     assert {r.material_id: r.stock_quantity for r in materials.collect()}[1] == 100 - 4 * HUGE
+
+
+def test_month_ends(spark, folder):
+    months = {(r.month.month, r.item_type, r.item_id): r.stock_quantity for r in jobs.month_end_stock(spark, folder).collect()}
+    assert [months[m, "material", 1] for m in (3, 4, 5)] == [100 - 2 * HUGE, 100 - 4 * HUGE, 105 - 4 * HUGE]
