@@ -376,7 +376,7 @@ def month_end_stock(spark: SparkSession, path: str) -> DataFrame:
 def stock_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     t = _tables(spark, path)
     readings = read_table(spark, path, "stock_readings")
-    return stock_history.stock_reconciliation(t, _ledger(spark, path, t), readings)
+    return as_declared(stock_history.stock_reconciliation(t, _ledger(spark, path, t), readings), "expected_stock")
 
 
 def trace_material_lots(spark: SparkSession, path: str) -> DataFrame:

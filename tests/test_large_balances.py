@@ -69,3 +69,8 @@ def test_posted_stock(spark, folder, tmp_path):
 def test_month_ends(spark, folder):
     months = {(r.month.month, r.item_type, r.item_id): r.stock_quantity for r in jobs.month_end_stock(spark, folder).collect()}
     assert [months[m, "material", 1] for m in (3, 4, 5)] == [100 - 2 * HUGE, 100 - 4 * HUGE, 105 - 4 * HUGE]
+
+
+def test_reconciliation(spark, folder):
+    compared = {r.material_id: r for r in jobs.stock_reconciliation(spark, folder).collect()}
+    assert compared[1].expected_stock == 105 - 4 * HUGE and compared[1].difference == 7 - compared[1].expected_stock
