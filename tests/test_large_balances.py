@@ -74,3 +74,8 @@ def test_month_ends(spark, folder):
 def test_reconciliation(spark, folder):
     compared = {r.material_id: r for r in jobs.stock_reconciliation(spark, folder).collect()}
     assert compared[1].expected_stock == 105 - 4 * HUGE and compared[1].difference == 7 - compared[1].expected_stock
+
+
+def test_traced_lots(spark, folder):
+    traced = jobs.trace_material_lots(spark, folder).filter("material_id = 1")
+    assert sum(r.quantity for r in traced.collect()) == 4 * HUGE
