@@ -20,6 +20,10 @@ from millrace.session import stored
 from millrace.tables import Tables
 
 
+# Most rows of a table, on average, that one task compares with each other.
+TASK_ROWS = 250_000
+
+
 def row_key(table: str) -> Column:
     """A row's key in decimal digits; bom's two parts joined by a comma.
     NULL when a key part is NULL."""
@@ -134,8 +138,10 @@ def judge_rows(df: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> D
     one breaks: ``not_null``, ``too_long``, ``repeated_key`` (another distinct row
     has its key) and ``orphan`` (it refers to no row of ``parents``)."""
     spec = TABLE_SPECS[table]
-    # Equal rows share a key, so one shuffle serves both steps.
-    rows = df.repartition(*spec.key).distinct().withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*spec.key)))
+    # Equal rows share a key, so one shuffle serves both steps.  Tasks sort whole
+    # rows, so their number grows with the table and their size does not.
+    tasks = df.count() // TASK_ROWS + 1
+    rows = df.repartition(tasks, *spec.key).distinct().withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*spec.key)))
     orphaned = F.lit(False)
     references = [fk for fk in FOREIGN_KEYS if fk.child == table]
     if references:

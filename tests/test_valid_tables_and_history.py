@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace import jobs
 from millrace.operators import posting, quality, stock_history
@@ -142,3 +143,12 @@ def test_loaded_and_clustered_tables_are_where_they_should_be(spark, sf0001, scr
     jobs.write_clustered_tables(spark, sf0001, f"{scratch}/clustered")
     materials = spark.read.parquet(f"{scratch}/clustered/materials.parquet")
     assert materials.count() == loaded.materials.count()
+
+
+def test_larger_tables_are_judged_by_more_tasks(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100, raising=False)
+    orders = read_tables(spark, sf0001).production_orders
+    parents = dict(read_tables(spark, sf0001).items())
+    judged = quality.judge_rows(orders, "production_orders", parents)
+    sizes = [r["count"] for r in judged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == orders.distinct().count() and max(sizes) < 200
