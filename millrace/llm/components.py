@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from millrace.session import cut_lineage
 
+# Edges that a task handles on average. Graphs are often small, and each of the many
+# steps would otherwise run a task and write files for every shuffle partition.
+TASK_EDGES = 200_000
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
+
+def _star(edges: DataFrame, large: bool, tasks: int) -> DataFrame:
     """Link neighbours of each vertex to the smallest of them and itself: its
     larger neighbours in a large star, the others and itself in a small one."""
     turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
@@ -22,7 +26,7 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     linked = around.join(least, "a").where("b > a" if large else "b != root").select(F.col("b").alias("a"), F.col("root").alias("b"))
     if not large:
         linked = linked.union(least.select("a", F.col("root").alias("b")))
-    return linked.where("a != b").distinct()
+    return linked.where("a != b").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,6 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if seen == state or not seen[0]:
             break
         state = seen
-        edges = cut_lineage(_star(_star(edges, large=True), large=False))
+        tasks = -(-seen[0] // TASK_EDGES)
+        edges = cut_lineage(_star(_star(edges.coalesce(tasks), True, tasks), False, tasks))
     roots = edges.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("vertex"), F.col("b").alias("component")).union(roots)

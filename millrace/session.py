@@ -25,6 +25,10 @@ SESSION_SETTINGS = {
 }
 
 
+# Whether a query's shuffle files go as soon as it has ended.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "millrace", **conf: str) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -77,6 +81,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint: written to the shared folder, so executor loss
-    never forces a recomputation of the whole plan."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    never forces a recomputation of the whole plan.  The shuffle files behind
+    it are removed at once, since only the written rows are read from then on."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        # The setting holds for plans made from here on.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)

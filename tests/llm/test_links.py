@@ -38,3 +38,18 @@ def test_every_similar_pair_between_components_is_found(spark, monkeypatch):
 
 def components(links):
     return {(r.vertex, r.component) for r in connected_components(links).collect()}
+
+
+def test_small_graphs_take_few_tasks(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # One chain of 30 vertices.
+        found = connected_components(spark.createDataFrame([(i, i + 1) for i in range(29)], "a long, b long"))
+        assert found.rdd.getNumPartitions() <= 41
+        assert sorted(map(tuple, found.collect())) == [(i, 0) for i in range(30)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
