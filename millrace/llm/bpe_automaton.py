@@ -34,6 +34,10 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A Python worker remembers the encodings of this many different words.
 CACHE_WORDS = 250_000
 CACHE_WORD_CHARS = 64
+# Texts that Spark hands to a Python worker at once. Long texts are common, and each
+# worker and its executor hold a batch several times over.
+BATCH_TEXTS = 1_000
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 END = 1 << 60
 
 
@@ -172,10 +176,14 @@ class Codec:
     """Encoding and decoding as column functions.
 
     The driver compiles the automaton once and broadcasts its tables (a few
-    megabytes, fixed by the vocabulary).
+    megabytes, fixed by the vocabulary). From then on, the session hands at most
+    ``BATCH_TEXTS`` rows at once to Python.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        most = int(spark.conf.get(BATCH_ROWS))
+        if not 0 < most <= BATCH_TEXTS:
+            spark.conf.set(BATCH_ROWS, str(BATCH_TEXTS))
         automaton = load_automaton(path)
         self.automaton = share(spark, automaton)
         self.labels = share(spark, automaton.labels)

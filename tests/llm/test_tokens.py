@@ -50,3 +50,10 @@ def test_columns(spark):
     assert [r[2] for r in got[1:]] == [nothing] * 3
     assert [r[3] for r in got[1:]] == [0, 0, 0]
     assert rows.limit(0).select(ids).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    Codec(spark, BYTES)
+    size = F.pandas_udf(lambda texts: texts.map(lambda _: len(texts)), "long")
+    sizes = spark.range(0, 5_000, 1, 1).select(size(F.col("id").cast("string")).alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] <= 1_000
