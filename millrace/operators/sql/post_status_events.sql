@@ -35,9 +35,9 @@ mv AS (
 SELECT 'material' AS item_type, m.material_id AS item_id,
        CAST(CASE WHEN mv.ds IS NULL THEN m.stock_quantity
                  ELSE list_reduce(mv.ds, lambda bal, d: round(bal - d, 0), CAST(m.stock_quantity AS DECIMAL(38,2))) END
-            AS INTEGER) AS stock_quantity
+            AS BIGINT) AS stock_quantity
 FROM materials m LEFT JOIN mv ON mv.material_id = m.material_id
 UNION ALL
-SELECT 'product', p.product_id, CAST(p.stock_quantity + COALESCE(SUM(c.quantity), 0) AS INTEGER)
+SELECT 'product', p.product_id, CAST(p.stock_quantity + COALESCE(SUM(c.quantity), 0) AS BIGINT)
 FROM products p LEFT JOIN comp c ON c.product_id = p.product_id
 GROUP BY p.product_id, p.stock_quantity

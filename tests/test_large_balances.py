@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 
 from millrace import jobs
+from millrace.operators.sql import reference_sql
 from millrace.schema import ALL_SCHEMAS
 from tests.edge_tables import edge_tables
+from tests.rows import assert_same_rows, duckdb_over, spark_rows
 
 HUGE = 2_000_000_000
 
@@ -66,6 +68,11 @@ def test_posted_stock(spark, folder, tmp_path):
     assert {r.material_id: r.stock_quantity for r in materials.collect()}[1] == 100 - 4 * HUGE
 
 
+def test_posted_stock_matches_reference_sql(spark, folder):
+    expected = duckdb_over(folder).execute(reference_sql("post_status_events")).fetchall()
+    assert_same_rows(spark_rows(jobs.post_status_events(spark, folder)), expected, context="post_status_events")
+
+
 def test_month_ends(spark, folder):
     months = {(r.month.month, r.item_type, r.item_id): r.stock_quantity for r in jobs.month_end_stock(spark, folder).collect()}
     assert [months[m, "material", 1] for m in (3, 4, 5)] == [100 - 2 * HUGE, 100 - 4 * HUGE, 105 - 4 * HUGE]
