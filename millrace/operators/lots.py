@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.posting import source_rank
 from millrace.operators.requests import judge_purchase_requests
+from millrace.session import stored
 from millrace.tables import Tables
 
 # Movements that a stretch of a material's units holds on average.
@@ -45,16 +46,23 @@ def material_lots(t: Tables, ledger: DataFrame, events: DataFrame, purchase_requ
     )
 
 
-def with_places(lots: DataFrame) -> DataFrame:
-    """Add ``until``, the units of the lot's side up to its end.
+def with_places(lots: DataFrame, stretch_rows: int) -> DataFrame:
+    """Add ``until``, the units of the lot's side up to its end, and ``width``,
+    the units in a stretch of its material.
 
-    Sums are taken per day first, so a task orders one day of a material at a time.
+    Both are taken from sums per day, so a task orders one day of a material at a
+    time, and none receives all lots of a busy material.
     Opening stock has no time and comes first."""
     side = ["material_id", "used"]
     dated = lots.withColumn("day", F.coalesce(F.to_date("event_ts"), F.lit("0001-01-01").cast("date")))
     earlier = Window.partitionBy(*side).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = dated.groupBy(*side, "day").agg(F.sum("size").alias("units"))
-    days = days.select(*side, "day", F.coalesce(F.sum("units").over(earlier), F.lit(0)).alias("before"))
+    material = Window.partitionBy("material_id")
+    days = dated.groupBy(*side, "day").agg(F.sum("size").alias("units"), F.count(F.lit(1)).alias("lots"))
+    # Dealt by material once, for both windows.
+    days = days.repartition("material_id").withColumn("before", F.coalesce(F.sum("units").over(earlier), F.lit(0)))
+    stretches = F.ceil(F.sum("lots").over(material) / F.lit(stretch_rows))
+    width = F.ceil(F.max(F.col("before") + F.col("units")).over(material) / stretches)
+    days = days.select(*side, "day", "before", width.alias("width"))
     same_day = Window.partitionBy(*side, "day").orderBy("event_ts", source_rank(), "source_seq")
     summed = dated.withColumn("within", F.sum("size").over(same_day))
     return summed.join(days, [*side, "day"]).withColumn("until", F.col("before") + F.col("within")).drop("day", "before", "within")
@@ -73,14 +81,13 @@ def trace_material_lots(
     busy material is spread over tasks.  Lots that lie in several stretches add
     at most one row for each stretch and side.
     """
-    lots = with_places(material_lots(t, ledger, events, purchase_requests))
-    widths = lots.groupBy("material_id").agg(
-        F.ceil(F.max("until") / F.ceil(F.count(F.lit(1)) / F.lit(stretch_rows))).alias("width")
-    )
+    # Written once, as both the lots and their sums per day are read from them.
+    lots = stored(material_lots(t, ledger, events, purchase_requests), "material_lots")
+    lots = with_places(lots, stretch_rows)
     start = F.col("until") - F.col("size")
     stretches = F.sequence(F.floor(start / F.col("width")), F.floor((F.col("until") - 1) / F.col("width")))
     lot = F.struct("source", "source_seq", "order_id", "supplier_id")
-    pieces = lots.join(widths, "material_id").select(
+    pieces = lots.select(
         "material_id",
         "width",
         F.when(F.col("used"), lot).alias("use"),

@@ -1,13 +1,17 @@
 """Tracing material lots against a plain queue of supplies."""
 
+import datetime as dt
 from collections import Counter, defaultdict, deque
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators import lots, posting
+from millrace.schema import ALL_SCHEMAS
 from millrace.session import stored
 from millrace.tables import read_table, read_tables
+from tests.edge_tables import edge_tables
 
 
 def traced_in_python(t, ledger, orders, suppliers):
@@ -54,3 +58,24 @@ def test_uses_take_the_oldest_supplies(spark, sf0001, stretch_rows):
     # Without movements, only negative opening stock counts as used.
     still = lots.trace_material_lots(t, ledger.limit(0), events, bought, stretch_rows)
     assert still.count() == t.materials.filter("stock_quantity < 0").count()
+
+
+def test_busy_material_is_spread_over_tasks(spark):
+    """Also if the tables are too large to be broadcast."""
+    rows = [("completion", n, dt.datetime(2026, 3, 1) + dt.timedelta(hours=n), "material", 1, Decimal(-3)) for n in range(1, 201)]
+    ledger = spark.createDataFrame(
+        rows, "source string, source_seq bigint, event_ts timestamp, item_type string, item_id bigint, delta decimal(21,2)"
+    )
+    events, bought = (spark.createDataFrame([], ALL_SCHEMAS[f]) for f in ("status_events", "purchase_requests"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        traced = lots.trace_material_lots(edge_tables(spark), ledger, events, bought, stretch_rows=10)
+        found = traced.filter("material_id = 1").select("quantity", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r.quantity for r in found) == 600
+    assert len({r.task for r in found}) > 1
